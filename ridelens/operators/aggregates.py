@@ -1,0 +1,75 @@
+"""Grouped aggregations used across the reports.
+
+Each is one ``groupBy().agg()``, so Spark combines partial results on the map
+side before the shuffle; a key holding a third of all rows costs one partial
+row per task, not a third of the data in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def count_rows(df: DataFrame, name: str = "num_rows") -> DataFrame:
+    """One row holding the row count; 0 for an empty table."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def count_by(df: DataFrame, keys, name: str = "count") -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def sum_by(df: DataFrame, keys, expr: Column, name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum(expr).alias(name))
+
+
+def measures_by(df: DataFrame, keys, *measures: Column) -> DataFrame:
+    """Several measures in one pass over the data."""
+    return df.groupBy(*keys).agg(*measures)
+
+
+def count_distinct_by(df: DataFrame, keys, col: str, name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.countDistinct(col).alias(name))
+
+
+def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
+    """Distinct projected rows; nulls compare equal."""
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def filter_groups(df: DataFrame, keys, min_count: int, name: str = "count") -> DataFrame:
+    """Groups with at least ``min_count`` rows (SQL ``HAVING``)."""
+    return count_by(df, keys, name).where(F.col(name) >= min_count)
+
+
+def count_if_by(df: DataFrame, keys, predicate: Column, name: str) -> DataFrame:
+    """Matching rows per key, with 0 for keys that have none."""
+    return df.groupBy(*keys).agg(F.count_if(predicate).alias(name))
+
+
+def reaggregate_counts(counts: DataFrame, predicate: Column, count_col: str = "count",
+                       name: str = "num_rows") -> DataFrame:
+    """Sum a frequency table over the values that satisfy ``predicate``."""
+    return counts.where(predicate).agg(F.coalesce(F.sum(count_col), F.lit(0)).alias(name))
+
+
+def ratio_by(df: DataFrame, keys, num: Column, den: Column, scale: float = 1.0,
+             name: str = "ratio") -> DataFrame:
+    """scale * num / den per key as a double; null for a zero or null divisor."""
+    return df.groupBy(*keys).agg(
+        (F.lit(float(scale)) * F.try_divide(num.cast("double"), den.cast("double"))).alias(name))
+
+
+def top_k(df: DataFrame, orders, k: int) -> DataFrame:
+    """First ``k`` rows of an ordering; planned as a top-k, without a full sort."""
+    return df.orderBy(*orders).limit(k)
+
+
+def union_all(frames) -> DataFrame:
+    """Append tables by column name, keeping duplicates."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
