@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import audits, enrich, profiles, revenue
+from ridelens.plans import approx, audits, enrich, geo, licensing, profiles, quality, revenue, trends
 from ridelens.session import fresh_folder
-from ridelens.sources import tables
+from ridelens.sources import landing, tables
 from ridelens.sources.sinks import stage_table
 
 
@@ -105,3 +105,187 @@ def top_agents(spark, folder):
 
 def top_agents_by_number(spark, folder):
     return revenue.top_agents_by_number(fare_licenses(spark, folder))
+
+
+# -- raw-record quality -----------------------------------------------------------
+
+def unmatched_trips(spark, folder):
+    return quality.unmatched_trips(tables.trips(spark, folder), tables.fares(spark, folder))
+
+
+def unmatched_fares(spark, folder):
+    return quality.unmatched_fares(tables.trips(spark, folder), tables.fares(spark, folder))
+
+
+def repeated_trip_keys(spark, folder):
+    return quality.repeated_trip_keys(tables.trips(spark, folder), tables.fares(spark, folder))
+
+
+def dedupe_trips(spark, folder):
+    """Store the ride records without exact repeats and return the stored table."""
+    return stage_table(quality.dedupe_trips(tables.trips(spark, folder)), fresh_folder(spark, "trips_deduped"))
+
+
+def trip_time_anomalies(spark, folder):
+    return quality.trip_time_anomalies(tables.trips(spark, folder))
+
+
+def total_amount_mismatch(spark, folder):
+    return quality.total_amount_mismatch(tables.fares(spark, folder))
+
+
+def implausible_speed(spark, folder):
+    return quality.implausible_speed(tables.trips(spark, folder))
+
+
+def passenger_count_out_of_range(spark, folder):
+    return quality.passenger_count_out_of_range(tables.trips(spark, folder))
+
+
+def coordinates_out_of_area(spark, folder):
+    return quality.coordinates_out_of_area(tables.trips(spark, folder))
+
+
+def medallions_without_license(spark, folder):
+    return quality.medallions_without_license(tables.trips(spark, folder), tables.licenses(spark, folder))
+
+
+def daily_quality_scorecard(spark, folder):
+    return quality.daily_quality_scorecard(tables.trips(spark, folder), tables.fares(spark, folder))
+
+
+def zero_distance_charged(spark, folder):
+    return quality.zero_distance_charged(trip_fares(spark, folder))
+
+
+# -- trends -----------------------------------------------------------------------
+
+def hourly_trip_profile(spark, folder):
+    return trends.hourly_trip_profile(trip_fares(spark, folder))
+
+
+def monthly_revenue_by_payment_type(spark, folder):
+    return trends.monthly_revenue_by_payment_type(tables.fares(spark, folder))
+
+
+def driver_earnings(spark, folder):
+    return trends.driver_earnings(trip_fares(spark, folder))
+
+
+def top_drivers_per_month(spark, folder):
+    return trends.top_drivers_per_month(trip_fares(spark, folder))
+
+
+def tip_rate_by_payment_type(spark, folder):
+    return trends.tip_rate_by_payment_type(tables.fares(spark, folder))
+
+
+def revenue_rollup_vendor_payment(spark, folder):
+    return trends.revenue_rollup_vendor_payment(tables.fares(spark, folder))
+
+
+def monthly_payment_pivot(spark, folder):
+    return trends.monthly_payment_pivot(tables.fares(spark, folder))
+
+
+def rolling_7day_revenue(spark, folder):
+    return trends.rolling_revenue(profiles.daily_revenue(trip_fares(spark, folder)))
+
+
+def daily_revenue_change(spark, folder):
+    return trends.daily_revenue_change(profiles.daily_revenue(trip_fares(spark, folder)))
+
+
+def fare_per_mile_by_rate_code(spark, folder):
+    return trends.fare_per_mile_by_rate_code(trip_fares(spark, folder))
+
+
+def drivers_per_medallion_day(spark, folder):
+    return trends.drivers_per_medallion_day(tables.trips(spark, folder))
+
+
+# -- positions --------------------------------------------------------------------
+
+def pickup_grid_counts(spark, folder):
+    return geo.pickup_grid_counts(tables.trips(spark, folder))
+
+
+def origin_destination_flows(spark, folder):
+    return geo.origin_destination_flows(tables.trips(spark, folder))
+
+
+# -- licence register -------------------------------------------------------------
+
+def latest_license_per_medallion(spark, folder):
+    """Store the current licence snapshot and return it."""
+    snapshot = licensing.latest_per_medallion(tables.licenses(spark, folder))
+    return stage_table(snapshot, fresh_folder(spark, "license_snapshot"))
+
+
+def license_fleet_summary(spark, folder):
+    return licensing.license_fleet_summary(tables.licenses(spark, folder))
+
+
+def agent_name_variants(spark, folder):
+    return licensing.agent_name_variants(tables.licenses(spark, folder))
+
+
+def license_snapshot_upsert(spark, folder):
+    """Merge the delivered licence lines into the register and store the new register."""
+    delivered = landing.parse_source(tables.landing_lines(spark, folder), "licenses")
+    merged = licensing.merge_license_records(tables.licenses(spark, folder), delivered)
+    return stage_table(merged, fresh_folder(spark, "license_register"))
+
+
+# -- approximate statistics -------------------------------------------------------
+
+def approx_fare_quantiles_by_vehicle_type(spark, folder):
+    return approx.approx_fare_quantiles_by_vehicle_type(fare_licenses(spark, folder))
+
+
+def approx_distinct_drivers_per_day(spark, folder):
+    return approx.approx_distinct_drivers_per_day(tables.trips(spark, folder))
+
+
+def approx_median_trip_time_by_hour(spark, folder):
+    return approx.approx_median_trip_time_by_hour(tables.trips(spark, folder))
+
+
+def sampled_fare_mean_by_payment_type(spark, folder):
+    return approx.sampled_fare_mean_by_payment_type(tables.fares(spark, folder))
+
+
+# -- delivered CSV lines ----------------------------------------------------------
+
+def _ingest(spark, folder, source):
+    typed = landing.parse_source(tables.landing_lines(spark, folder), source)
+    return stage_table(typed, fresh_folder(spark, f"ingested_{source}"))
+
+
+def ingest_trip_lines(spark, folder):
+    """Parse delivered ride lines, store the typed rows and return them."""
+    return _ingest(spark, folder, "trips")
+
+
+def ingest_fare_lines(spark, folder):
+    """Parse delivered payment lines, store the typed rows and return them."""
+    return _ingest(spark, folder, "fares")
+
+
+def ingest_license_lines(spark, folder):
+    """Parse delivered licence lines, store the typed rows and return them."""
+    return _ingest(spark, folder, "licenses")
+
+
+def quarantine_bad_lines(spark, folder):
+    """Store every bad delivered line in a quarantine table and return it."""
+    bad = landing.bad_lines(tables.landing_lines(spark, folder))
+    return stage_table(bad, fresh_folder(spark, "quarantine"))
+
+
+def landing_file_summary(spark, folder):
+    return landing.file_summary(tables.landing_lines(spark, folder))
+
+
+def infer_landing_schema(spark, folder):
+    return landing.infer_schema(tables.landing_lines(spark, folder))

@@ -37,5 +37,5 @@ def inside_area(lon: str, lat: str) -> Column:
 def grid_cell(col: str, cells_per_degree: int = 100) -> Column:
     """floor(coordinate * cells_per_degree), computed on the coordinate rounded to
     six decimals as an exact decimal, so 40.75 lands in cell 4075, not 4074."""
-    exact = F.col(col).cast("decimal(12,6)")
+    exact = F.col(col).try_cast("decimal(38,6)")
     return F.floor(exact * F.lit(cells_per_degree)).cast("bigint")
