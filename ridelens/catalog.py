@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import approx, audits, enrich, geo, licensing, profiles, quality, revenue, trends
+from ridelens.plans import approx, audits, drivers, enrich, geo, licensing, profiles, quality, revenue, trends
 from ridelens.session import fresh_folder
 from ridelens.sources import landing, tables
 from ridelens.sources.sinks import stage_table
@@ -289,3 +289,17 @@ def landing_file_summary(spark, folder):
 
 def infer_landing_schema(spark, folder):
     return landing.infer_schema(tables.landing_lines(spark, folder))
+
+
+# -- drivers and taxis over time --------------------------------------------------
+
+def overlapping_trips(spark, folder):
+    return drivers.overlapping_trips(tables.trips(spark, folder))
+
+
+def driver_shifts(spark, folder):
+    return drivers.driver_shifts(tables.trips(spark, folder))
+
+
+def driver_vehicle_components(spark, folder):
+    return drivers.driver_vehicle_components(tables.trips(spark, folder))
