@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import approx, audits, drivers, enrich, geo, licensing, profiles, quality, revenue, trends
+from ridelens import schemas
 from ridelens.session import fresh_folder
+from ridelens.streaming import jobs as stream_jobs
 from ridelens.sources import landing, tables
 from ridelens.sources.sinks import stage_table
 
@@ -303,3 +305,58 @@ def driver_shifts(spark, folder):
 
 def driver_vehicle_components(spark, folder):
     return drivers.driver_vehicle_components(tables.trips(spark, folder))
+
+
+# -- streaming --------------------------------------------------------------------
+# Each job streams the folder's tables through a checkpointed query until all
+# available input is processed, then returns what the sink holds.
+
+def _table_stream(spark, folder, name, schema):
+    return stream_jobs.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+
+
+def streaming_trip_lines_ingest(spark, folder):
+    root = fresh_folder(spark, "stream_trip_lines")
+    lines = _table_stream(spark, folder, "landing_lines", schemas.LANDING_LINES)
+    stream_jobs.trip_lines_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
+    return stream_jobs.read_batches(spark, f"{root}/trips", stream_jobs.INGESTED_TRIPS)
+
+
+def _stream_trip_fares(spark, folder, root):
+    trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
+    fares = _table_stream(spark, folder, "fares", schemas.FARES)
+    stream_jobs.trip_fares_join(trips, fares, f"{root}/joined", f"{root}/join_checkpoint").awaitTermination()
+    return f"{root}/joined"
+
+
+def streaming_trip_fares_join(spark, folder):
+    root = fresh_folder(spark, "stream_trip_fares")
+    return spark.read.schema(schemas.TRIP_FARES).parquet(_stream_trip_fares(spark, folder, root))
+
+
+def streaming_daily_revenue(spark, folder):
+    root = fresh_folder(spark, "stream_daily_revenue")
+    joined = stream_jobs.read_stream(spark, _stream_trip_fares(spark, folder, root), schemas.TRIP_FARES)
+    stream_jobs.daily_revenue_updates(joined, f"{root}/daily", f"{root}/daily_checkpoint").awaitTermination()
+    return stream_jobs.latest_daily_revenue(spark, f"{root}/daily")
+
+
+def streaming_dedupe_trips(spark, folder):
+    root = fresh_folder(spark, "stream_dedupe_trips")
+    trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
+    stream_jobs.dedupe_trips(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(schemas.TRIPS).parquet(f"{root}/out")
+
+
+def streaming_negative_fare_alerts(spark, folder):
+    root = fresh_folder(spark, "stream_negative_fares")
+    fares = _table_stream(spark, folder, "fares", schemas.FARES)
+    stream_jobs.negative_fare_alerts(fares, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(schemas.FARES).parquet(f"{root}/out")
+
+
+def streaming_hourly_pickups_watermark(spark, folder):
+    root = fresh_folder(spark, "stream_hourly_pickups")
+    trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
+    stream_jobs.hourly_pickups(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out")

@@ -51,3 +51,19 @@ def format_timestamp(col, pattern: str = TIMESTAMP_TEXT) -> Column:
 def epoch_round_trip(col, pattern: str = TIMESTAMP_TEXT) -> Column:
     """Text form of a timestamp after a trip through epoch seconds."""
     return F.from_unixtime(F.unix_timestamp(_c(col).cast("timestamp")), pattern)
+
+
+def event_time(col) -> Column:
+    """A ``timestamp`` for watermarks: the wall-clock value read as UTC.
+
+    Streaming watermarks need ``timestamp``, not ``timestamp_ntz``.  Reading
+    the wall clock as UTC keeps the order of the values exactly and cannot be
+    shifted by a daylight-saving change.
+    """
+    return F.timestamp_seconds(epoch_seconds(col))
+
+
+def wall_clock(col) -> Column:
+    """Back from :func:`event_time` to the ``timestamp_ntz`` wall-clock value."""
+    return F.timestamp_add("SECOND", F.unix_seconds(_c(col)),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

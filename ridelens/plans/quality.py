@@ -183,6 +183,8 @@ GROUP BY medallion, hack_license, vendor_id, pickup_datetime HAVING sum(copies)
 
 DEDUPE_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
 
+NEGATIVE_FARES_SQL = "SELECT * FROM fares WHERE CAST(fare_amount AS DECIMAL(18,2)) < 0"
+
 TRIP_TIME_ANOMALIES_SQL = """
 SELECT medallion, hack_license, vendor_id, pickup_datetime, dropoff_datetime, trip_time_in_secs,
        CAST(epoch(dropoff_datetime) - epoch(pickup_datetime) AS BIGINT) AS elapsed_secs,
