@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import approx, audits, drivers, enrich, geo, licensing, profiles, quality, revenue, trends
+from ridelens.plans import (approx, audits, drivers, enrich, exports, geo, licensing, profiles, quality, reports,
+                           revenue, trends)
 from ridelens import schemas
 from ridelens.session import fresh_folder
 from ridelens.streaming import jobs as stream_jobs
 from ridelens.sources import landing, tables
-from ridelens.sources.sinks import stage_table
+from ridelens.sources.sinks import read_delimited, stage_table, write_delimited, write_lines
 
 
 def trip_fares(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,3 +361,24 @@ def streaming_hourly_pickups_watermark(spark, folder):
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.hourly_pickups(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/out")
+
+
+# -- exports and the all-reports run ----------------------------------------------
+
+def export_trip_fares_text(spark, folder):
+    """Write the joined trips as text lines and return the lines in ``trip_fares`` order."""
+    lines = exports.trip_fares_lines(enrich.ordered(trip_fares(spark, folder)))
+    write_lines(lines, fresh_folder(spark, "trip_fares_text"))
+    return lines
+
+
+def export_fare_licenses_csv(spark, folder):
+    """Write the payment-licence join as quoted CSV and return the files read back."""
+    path = fresh_folder(spark, "fare_licenses_csv")
+    write_delimited(enrich.ordered(fare_licenses(spark, folder)), path)
+    return read_delimited(spark, path, schemas.FARE_LICENSES)
+
+
+def run_all_reports(spark, folder):
+    return reports.run_all_reports(spark, tables.trips(spark, folder), tables.fares(spark, folder),
+                                   tables.licenses(spark, folder), fresh_folder(spark, "reports"))

@@ -36,6 +36,14 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     lines.write.mode(mode).text(path)
 
 
+# Rows per written CSV file: files that may hold line breaks inside quotes are
+# read whole by one task, so their size is kept bounded.
+MAX_ROWS_PER_CSV_FILE = 2_000_000
+# Read-side null marker that no delivered text contains, so that only an
+# unquoted empty field reads as null and a quoted "" stays an empty string.
+_NO_NULL_TEXT = "\u0000"
+
+
 def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headerless comma-separated files that read back without shifting columns.
 
@@ -44,13 +52,14 @@ def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     (df.write.mode(mode).options(**CSV_DIALECT)
        .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false")
+       .option("maxRecordsPerFile", MAX_ROWS_PER_CSV_FILE)
        .csv(path, header=False))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_delimited` back into typed columns."""
     return (spark.read.schema(schema).options(**CSV_DIALECT)
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", _NO_NULL_TEXT).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path, header=False))
 
 
@@ -70,3 +79,30 @@ def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFr
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def publish(spark: SparkSession, written: str, final: str) -> None:
+    """Move a completely written folder to its final name in one rename.
+
+    Readers of ``final`` see either nothing or the whole output, never part of it.
+    """
+    fs, src = _fs(spark, written)
+    _, dst = _fs(spark, final)
+    if fs.exists(dst):
+        raise FileExistsError(final)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {written} to {final}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
