@@ -1,7 +1,7 @@
 """Approximate and sampled statistics: sketches that merge across tasks.
 
 Quantiles use Spark's mergeable quantile summaries and distinct counts use
-HyperLogLog++, so a group holding a third of all rows costs one small sketch
+HyperLogLog sketches, so a group holding a third of all rows costs one small sketch
 per task, never the group's values in one place.
 """
 
@@ -14,8 +14,10 @@ from ridelens.functions.time import calendar_date, hour_of_day
 
 # Rank error of the quantile summaries is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: about 0.8% relative standard error
+# once the sketch is dense; below ~1,500 distinct values it holds exact 26-bit
+# hash coupons, so small daily counts are exact with near certainty.
+DISTINCT_LG_K = 14
 
 
 def approx_fare_quantiles_by_vehicle_type(fare_licenses: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
@@ -31,7 +33,7 @@ def approx_distinct_drivers_per_day(trips: DataFrame) -> DataFrame:
     """Per pickup date: exact rides and an approximate count of distinct drivers."""
     return (trips.groupBy(calendar_date("pickup_datetime").alias("date"))
             .agg(F.count(F.lit(1)).alias("num_trips"),
-                 F.approx_count_distinct("hack_license", DISTINCT_RSD).alias("approx_drivers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("hack_license", DISTINCT_LG_K)).alias("approx_drivers")))
 
 
 def approx_median_trip_time_by_hour(trips: DataFrame) -> DataFrame:
