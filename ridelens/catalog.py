@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import (approx, audits, drivers, enrich, exports, geo, licensing, profiles, quality, reports,
-                           revenue, trends)
 from ridelens import schemas
+from ridelens.plans import (approx, audits, drivers, enrich, exports, forecast, geo, licensing, models, outliers,
+                           profiles, quality, reports, revenue, trends)
 from ridelens.session import fresh_folder
-from ridelens.streaming import jobs as stream_jobs
 from ridelens.sources import landing, tables
 from ridelens.sources.sinks import read_delimited, stage_table, write_delimited, write_lines
+from ridelens.streaming import jobs as stream_jobs
 
 
 def trip_fares(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,3 +382,29 @@ def export_fare_licenses_csv(spark, folder):
 def run_all_reports(spark, folder):
     return reports.run_all_reports(spark, tables.trips(spark, folder), tables.fares(spark, folder),
                                    tables.licenses(spark, folder), fresh_folder(spark, "reports"))
+
+
+# -- learned models ---------------------------------------------------------------
+
+def fare_prediction(spark, folder):
+    return models.fare_prediction(trip_fares(spark, folder), fresh_folder(spark, "model_fare"))
+
+
+def tip_amount_prediction(spark, folder):
+    return models.tip_amount_prediction(trip_fares(spark, folder), fresh_folder(spark, "model_tip"))
+
+
+def trip_duration_prediction(spark, folder):
+    return models.trip_duration_prediction(tables.trips(spark, folder), fresh_folder(spark, "model_duration"))
+
+
+def pickup_location_clusters(spark, folder):
+    return models.pickup_location_clusters(tables.trips(spark, folder), fresh_folder(spark, "model_hot_spots"))
+
+
+def fare_outlier_scores(spark, folder):
+    return outliers.fare_outlier_scores(trip_fares(spark, folder))
+
+
+def hourly_demand_forecast(spark, folder):
+    return forecast.hourly_demand_forecast(tables.trips(spark, folder))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_composite(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -39,3 +40,15 @@ def join_chain(frames, key, how: str = "inner") -> DataFrame:
 def without_match(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` with no equal key in ``right`` (a null part never matches)."""
     return left.join(right.select(*keys), on=list(keys), how="left_anti")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join where a null key equals a null key (SQL ``<=>``); the key columns appear once.
+
+    Spark still plans ``<=>`` keys as hash or sort-merge join keys.
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in keys])
