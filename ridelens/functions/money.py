@@ -37,3 +37,9 @@ def sum_of_parts(*cols) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; null for a zero or null divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def rounded(col, places: int = 2, half_even: bool = False) -> Column:
+    """Round to ``places``: half away from zero by default, half to even on request."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.bround(c, places) if half_even else F.round(c, places)
