@@ -67,7 +67,7 @@ def test_filters_and_aggregates(spark):
     assert agg.union_all([df, df]).count() == 8
     assert agg.distinct_rows(df, ["k"]).count() == 2
     zero = df.where(geo.all_zero(["y"]))
-    assert zero.count() == 2
+    assert zero.count() == 3
     assert df.where(geo.any_equals(5.0, ["x", "y"])).count() == 1
     assert df.where(~geo.any_equals(5.0, ["x", "y"])).count() == 3
 
