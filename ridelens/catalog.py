@@ -33,14 +33,18 @@ def fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
 # -- the two joined tables, stored for later jobs ---------------------------------
 
 def join_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
-    """Join rides to payments, store the ordered table, return it read back in order."""
-    staged = stage_table(enrich.ordered(trip_fares(spark, folder)), fresh_folder(spark, "trip_fares"))
+    """Join rides to payments, store the table for later jobs, return it read back in order.
+
+    The stored table is written as the join produces it; the one global sort is
+    applied when reading it back, so the rows are sorted once, not twice.
+    """
+    staged = stage_table(trip_fares(spark, folder), fresh_folder(spark, "trip_fares"))
     return enrich.ordered(staged)
 
 
 def join_fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Join payments to licences, store the ordered table, return it read back in order."""
-    staged = stage_table(enrich.ordered(fare_licenses(spark, folder)), fresh_folder(spark, "fare_licenses"))
+    """Join payments to licences, store the table for later jobs, return it read back in order."""
+    staged = stage_table(fare_licenses(spark, folder), fresh_folder(spark, "fare_licenses"))
     return enrich.ordered(staged)
 
 
@@ -366,8 +370,13 @@ def streaming_hourly_pickups_watermark(spark, folder):
 # -- exports and the all-reports run ----------------------------------------------
 
 def export_trip_fares_text(spark, folder):
-    """Write the joined trips as text lines and return the lines in ``trip_fares`` order."""
-    lines = exports.trip_fares_lines(enrich.ordered(trip_fares(spark, folder)))
+    """Write the joined trips as text lines and return the lines in ``trip_fares`` order.
+
+    The join is staged once; both the written files and the returned lines are
+    formatted from the staged table.
+    """
+    staged = stage_table(trip_fares(spark, folder), fresh_folder(spark, "trip_fares"))
+    lines = exports.trip_fares_lines(enrich.ordered(staged))
     write_lines(lines, fresh_folder(spark, "trip_fares_text"))
     return lines
 

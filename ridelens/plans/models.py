@@ -41,7 +41,7 @@ def _is_train() -> F.Column:
 
 
 def fit_and_score(rows: DataFrame, label: str, numeric_features, model_path: str, prediction: str,
-                  max_iter: int = 40, max_depth: int = 6, seed: int = 17) -> DataFrame:
+                  max_iter: int = 20, max_depth: int = 5, seed: int = 17) -> DataFrame:
     """Fit gradient-boosted trees on the training rows, save, reload and score the test rows.
 
     ``vendor_id`` enters as an indexed category (unseen values get their own
