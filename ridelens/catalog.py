@@ -16,7 +16,7 @@ from ridelens.plans import (approx, audits, drivers, enrich, exports, forecast,
                            profiles, quality, reports, revenue, trends)
 from ridelens.session import fresh_folder
 from ridelens.sources import landing, tables
-from ridelens.sources.sinks import read_delimited, stage_table, write_delimited, write_lines
+from ridelens.sources.sinks import read_delimited, stage_table, write_delimited, write_lines, write_scalar
 from ridelens.streaming import jobs as stream_jobs
 
 
@@ -69,7 +69,10 @@ def medallion_activity(spark, folder):
 # -- audits -----------------------------------------------------------------------
 
 def negative_fare_count(spark, folder):
-    return audits.negative_fare_count(trip_fares(spark, folder))
+    """Count negative fares, write the count as a one-line text output, return it."""
+    count = audits.negative_fare_count(trip_fares(spark, folder))
+    write_scalar(count, fresh_folder(spark, "negative_fare_count"))
+    return count
 
 
 def duplicate_pickups(spark, folder):

@@ -49,3 +49,14 @@ def test_run_all_reports_counts_each_report(spark, sf001):
     assert sorted(got) == sorted(names)
     for name in names:
         assert got[name] == getattr(catalog, name)(spark, sf001).count(), name
+
+
+def test_negative_fare_count_writes_one_line(spark, sf001):
+    import glob
+
+    from ridelens.session import work_root
+    count = catalog.negative_fare_count(spark, sf001).collect()[0][0]
+    folders = sorted(glob.glob(os.path.join(work_root(spark), "ridelens", "negative_fare_count", "*")),
+                     key=os.path.getmtime)
+    lines = spark.read.text(folders[-1]).collect()
+    assert [r[0] for r in lines] == [str(count)]
