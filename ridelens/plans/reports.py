@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,40 +53,45 @@ def _write_report(spark: SparkSession, df: DataFrame, out_root: str, name: str,
 
 
 def run_all_reports(spark: SparkSession, trips: DataFrame, fares: DataFrame, licenses: DataFrame,
-                    out_root: str) -> DataFrame:
+                    out_root: str, parallelism: int = 4) -> DataFrame:
     """Write both joins and every report to its own folder; return each report's row count.
 
     Each join is computed once and written, ordered, as its own report; every
     later report reads those files, so the joins are not recomputed per report
     and a lost executor re-reads written files instead of re-running the joins.
-    Each output is written to a scratch folder of this run and moved into
-    place only when complete; a failed report leaves nothing under its name
-    and is named in the error raised after the other reports finish.
+    The two joins run as concurrent Spark jobs, then the reports do, up to
+    ``parallelism`` at a time, so small reports fill the cluster together
+    instead of queueing.  Each output is written to a scratch folder of this
+    run and moved into place only when complete; a failed report leaves
+    nothing under its name and is named in the error raised after the other
+    reports finish.
     """
     attempt = os.path.join(out_root, f"_attempt-{uuid.uuid4().hex}")
-    counts, failures = [], []
+    counts, failures = {}, []
 
-    def run(name, build) -> bool:
+    def run(name, build) -> None:
         try:
-            counts.append((name, _write_report(spark, build(), out_root, name, attempt)))
-            return True
+            counts[name] = _write_report(spark, build(), out_root, name, attempt)
         except Exception as err:
             failures.append(f"{name}: {err}")
-            return False
 
-    joins = [
-        ("join_trip_fares", lambda: enrich.ordered(enrich.join_trip_fares(trips, fares)), TRIP_FARE_REPORTS),
-        ("join_fare_licenses", lambda: enrich.ordered(enrich.join_fare_licenses(fares, licenses)),
-         FARE_LICENSE_REPORTS),
-    ]
-    for join_name, build_join, reports in joins:
-        if not run(join_name, build_join):
-            failures.extend(f"{n}: {join_name} unavailable" for n in reports)
-            continue
-        joined = spark.read.parquet(os.path.join(out_root, join_name))
-        for name, build in reports.items():
-            run(name, lambda b=build: b(joined))
+    joins = {
+        "join_trip_fares": (lambda: enrich.ordered(enrich.join_trip_fares(trips, fares)), TRIP_FARE_REPORTS),
+        "join_fare_licenses": (lambda: enrich.ordered(enrich.join_fare_licenses(fares, licenses)),
+                               FARE_LICENSE_REPORTS),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda item: run(item[0], item[1][0]), joins.items()))
+        tasks = []
+        for join_name, (_, reports) in joins.items():
+            if join_name not in counts:
+                failures.extend(f"{n}: {join_name} unavailable" for n in reports)
+                continue
+            joined = spark.read.parquet(os.path.join(out_root, join_name))
+            tasks.extend((name, lambda b=build, j=joined: b(j)) for name, build in reports.items())
+        list(pool.map(lambda t: run(*t), tasks))
     remove_own_folder(spark, attempt)
     if failures:
-        raise RuntimeError("reports failed: " + "; ".join(failures))
-    return spark.createDataFrame(counts, RESULT)
+        raise RuntimeError("reports failed: " + "; ".join(sorted(failures)))
+    order = list(joins) + list(TRIP_FARE_REPORTS) + list(FARE_LICENSE_REPORTS)
+    return spark.createDataFrame([(n, counts[n]) for n in order], RESULT)
