@@ -241,10 +241,11 @@ def agent_name_variants(spark, folder):
 
 
 def license_snapshot_upsert(spark, folder):
-    """Merge the delivered licence lines into the register and store the new register."""
+    """Start a register from the licence table, merge the delivered licence lines into it, return it."""
+    register = fresh_folder(spark, "license_register")
+    licensing.upsert_register(spark, register, tables.licenses(spark, folder))
     delivered = landing.parse_source(tables.landing_lines(spark, folder), "licenses")
-    merged = licensing.merge_license_records(tables.licenses(spark, folder), delivered)
-    return stage_table(merged, fresh_folder(spark, "license_register"))
+    return licensing.upsert_register(spark, register, delivered)
 
 
 # -- approximate statistics -------------------------------------------------------
@@ -420,3 +421,13 @@ def fare_outlier_scores(spark, folder):
 
 def hourly_demand_forecast(spark, folder):
     return forecast.hourly_demand_forecast(tables.trips(spark, folder))
+
+
+# -- further audits ---------------------------------------------------------------
+
+def invalid_rate_codes(spark, folder):
+    return quality.invalid_rate_codes(tables.trips(spark, folder))
+
+
+def suspended_medallion_trips(spark, folder):
+    return licensing.suspended_medallion_trips(tables.trips(spark, folder), tables.licenses(spark, folder))

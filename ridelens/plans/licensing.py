@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.functions.text import canonical_name
+from ridelens.sources.sinks import exists, publish, remove_own_folder
 
 LICENSE_COLS = [n for n, _ in schemas.LICENSE_COLUMNS]
 VERSION = ["last_updated_date", "last_updated_time"]
@@ -59,8 +62,65 @@ SELECT vehicle_type, model_year, count(DISTINCT medallion) AS num_medallions
 FROM licenses GROUP BY 1, 2
 """
 
+def suspended_medallion_trips(trips: DataFrame, licenses: DataFrame) -> DataFrame:
+    """Taxis whose newest licence version is suspended, with their rides in the ride records.
+
+    Rides are first reduced to one row per taxi (partial counts per task), so
+    the join with the suspended taxis is between two tables of at most one row
+    per taxi.
+    """
+    suspended = latest_per_medallion(licenses).where(F.col("current_status") == "SUS").select(
+        "medallion", "last_updated_date", "last_updated_time")
+    per_taxi = trips.groupBy("medallion").agg(F.count(F.lit(1)).alias("num_trips"),
+                                              F.min("pickup_datetime").alias("first_pickup"),
+                                              F.max("pickup_datetime").alias("last_pickup"))
+    return suspended.join(per_taxi, "medallion").select(
+        "medallion", "last_updated_date", "last_updated_time", "num_trips", "first_pickup", "last_pickup")
+
+
+SUSPENDED_MEDALLION_TRIPS_SQL = """
+WITH newest AS (
+  SELECT medallion, max(last_updated_date || ' ' || last_updated_time) AS version FROM licenses GROUP BY 1),
+  latest AS (
+    SELECT l.medallion, l.last_updated_date, l.last_updated_time,
+           min(CASE WHEN l.current_status = 'SUS' THEN 1 ELSE 0 END) AS all_suspended
+    FROM licenses l JOIN newest n
+      ON l.medallion = n.medallion AND l.last_updated_date || ' ' || l.last_updated_time = n.version
+    GROUP BY 1, 2, 3)
+SELECT s.medallion, s.last_updated_date, s.last_updated_time, count(*) AS num_trips,
+       min(t.pickup_datetime) AS first_pickup, max(t.pickup_datetime) AS last_pickup
+FROM latest s JOIN trips t ON t.medallion = s.medallion
+WHERE s.all_suspended = 1
+GROUP BY 1, 2, 3
+"""
+
 AGENT_NAME_VARIANTS_SQL = r"""
 SELECT upper(trim(regexp_replace(agent_name, '\s+', ' ', 'g'))) AS canonical_name,
        count(DISTINCT agent_name) AS num_spellings, count(*) AS num_rows
 FROM licenses WHERE agent_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT agent_name) >= 2
 """
+
+
+def upsert_register(spark, register_path: str, delivered: DataFrame) -> DataFrame:
+    """Merge delivered licence rows into the register stored at ``register_path``.
+
+    The merged register is written beside the current one and swapped in by
+    renames, so readers never see a half-written register; the replaced
+    version, which this call moved aside itself, is then deleted.  Merging
+    keeps the newest version per medallion, so rerunning with the same
+    delivery writes the same rows.  A missing register starts empty.
+    """
+    token = uuid.uuid4().hex
+    current = (spark.read.parquet(register_path).select(*LICENSE_COLS) if exists(spark, register_path)
+               else spark.createDataFrame([], schemas.LICENSES))
+    merged = merge_license_records(current, delivered)
+    staged = f"{register_path.rstrip('/')}-next-{token}"
+    merged.write.parquet(staged)
+    if exists(spark, register_path):
+        previous = f"{register_path.rstrip('/')}-previous-{token}"
+        publish(spark, register_path, previous)
+        publish(spark, staged, register_path)
+        remove_own_folder(spark, previous)
+    else:
+        publish(spark, staged, register_path)
+    return spark.read.parquet(register_path)

@@ -105,6 +105,18 @@ def passenger_count_out_of_range(trips: DataFrame, low: int = 1, high: int = 6)
             .groupBy("passenger_count").agg(F.count(F.lit(1)).alias("num_trips")))
 
 
+# Rate codes in use: 1 standard, 2 airport flat, 3 to 6 other tariffs.
+VALID_RATE_CODES = (1, 6)
+
+
+def invalid_rate_codes(trips: DataFrame, valid=VALID_RATE_CODES) -> DataFrame:
+    """Rides per rate code that is missing or outside the tariffs in use, and how many taxis keyed it."""
+    rc = F.col("rate_code")
+    return (trips.where(rc.isNull() | (rc < valid[0]) | (rc > valid[1]))
+            .groupBy("rate_code").agg(F.count(F.lit(1)).alias("num_trips"),
+                                      F.countDistinct("medallion").alias("num_medallions")))
+
+
 def _outside_area() -> F.Column:
     ends = [("pickup_longitude", "pickup_latitude"), ("dropoff_longitude", "dropoff_latitude")]
     checks = [geo.recorded(lon, lat) & ~geo.inside_area(lon, lat) for lon, lat in ends]
@@ -225,6 +237,11 @@ WHERE passenger_count IS NULL OR passenger_count < 1 OR passenger_count > 6
 GROUP BY passenger_count
 """
 
+INVALID_RATE_CODES_SQL = """
+SELECT rate_code, count(*) AS num_trips, count(DISTINCT medallion) AS num_medallions FROM trips
+WHERE rate_code IS NULL OR rate_code < 1 OR rate_code > 6 GROUP BY rate_code
+"""
+
 _OUT = """((pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
             AND NOT (pickup_longitude = 0 AND pickup_latitude = 0)
             AND NOT (pickup_longitude BETWEEN CAST(-74.30 AS DOUBLE) AND CAST(-73.65 AS DOUBLE)

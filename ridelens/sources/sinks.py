@@ -87,6 +87,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def publish(spark: SparkSession, written: str, final: str) -> None:
     """Move a completely written folder to its final name in one rename.
 

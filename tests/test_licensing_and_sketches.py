@@ -121,3 +121,14 @@ def test_sampled_mean_close_on_a_large_group(spark, sf001):
         if n >= 200_000:
             assert abs(got[ptype].mean_fare - mean) <= 0.05 * abs(mean)
             assert abs(got[ptype].sample_rows - 0.01 * n) <= 0.1 * 0.01 * n
+
+
+def test_register_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
+    register = str(tmp_path / "register")
+    licensing.upsert_register(spark, register, tables.licenses(spark, sf001))
+    delivered = landing.parse_source(tables.landing_lines(spark, sf001), "licenses")
+    first = Counter(map(tuple, licensing.upsert_register(spark, register, delivered).collect()))
+    second = Counter(map(tuple, licensing.upsert_register(spark, register, delivered).collect()))
+    assert first == second
+    assert sum(first.values()) == len({m for m, *_ in first})
+    assert Counter(map(tuple, catalog.license_snapshot_upsert(spark, sf001).collect())) == first

@@ -35,6 +35,8 @@ CASES = {
     "origin_destination_flows": (catalog.origin_destination_flows, geo.ORIGIN_DESTINATION_FLOWS_SQL),
     "license_fleet_summary": (catalog.license_fleet_summary, licensing.LICENSE_FLEET_SUMMARY_SQL),
     "agent_name_variants": (catalog.agent_name_variants, licensing.AGENT_NAME_VARIANTS_SQL),
+    "invalid_rate_codes": (catalog.invalid_rate_codes, quality.INVALID_RATE_CODES_SQL),
+    "suspended_medallion_trips": (catalog.suspended_medallion_trips, licensing.SUSPENDED_MEDALLION_TRIPS_SQL),
 }
 
 
