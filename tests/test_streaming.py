@@ -91,10 +91,13 @@ def test_daily_revenue_stream_equals_batch(spark, sf001, work):
     catalog.trip_fares(spark, sf001).orderBy("pickup_datetime").coalesce(1).write.parquet(f"{work}/tf")
     single = [f for f in os.listdir(f"{work}/tf") if f.endswith(".parquet")][0]
     chunks = _arrivals(None, "trip_fares", f"{work}/src", source_file=os.path.join(work, "tf", single))
-    _stage(chunks, f"{work}/inbox", CHUNKS)
     out, cp = f"{work}/daily", f"{work}/cp"
-    stream = jobs.read_stream(spark, f"{work}/inbox", schemas.TRIP_FARES, max_files_per_trigger=1)
-    jobs.daily_revenue_updates(stream, out, cp).awaitTermination()
+
+    def start():
+        stream = jobs.read_stream(spark, f"{work}/inbox", schemas.TRIP_FARES, max_files_per_trigger=1)
+        return jobs.daily_revenue_updates(stream, out, cp)
+
+    _run_twice(start, [chunks], [f"{work}/inbox"], first=2)
     got = jobs.latest_daily_revenue(spark, out).collect()
     want = profiles.daily_revenue(catalog.trip_fares(spark, sf001)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
