@@ -4,13 +4,10 @@ import os
 from collections import Counter
 from datetime import datetime
 
-import pytest
-
 from ridelens import catalog, schemas
 from ridelens.plans import exports
 from ridelens.plans.reports import FARE_LICENSE_REPORTS, TRIP_FARE_REPORTS
 from ridelens.sources.sinks import read_delimited, write_delimited
-from tests.compare import assert_rows_match
 
 
 def test_text_lines_match_sql(spark, sf001, duck001):
