@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +14,41 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     """Label every ``left`` node with the smallest ``left`` id of its connected component.
 
     ``edges`` holds (left, right) pairs.  Each round sends the current labels
-    from left nodes to right nodes and back, taking the minimum on each side;
-    both steps are a join of distinct edges with a label table and a grouped
-    ``min``, which combines partially per task, so a right node with
-    thousands of edges costs no single task more than its share.  Labels only
-    decrease, and the loop stops when a round changes none (one small count
-    per round).  The label table is checkpointed to the shared checkpoint
-    folder every few rounds, so the plan does not grow with the rounds and a
+    from left nodes to right nodes and back, taking the minimum on each side.
+    The distinct edges are checkpointed once (a lost executor re-reads them
+    instead of rescanning the rides), then hash-partitioned by each side and
+    kept in executor memory and disk with that partitioning, so a round joins
+    them with the label tables without shuffling the edges again; the only
+    shuffles per round are
+    the grouped ``min`` steps, which combine partially per task first, so a
+    right node with thousands of edges costs no single task more than its
+    share.  Labels only decrease, and the loop stops when a round changes none
+    (one small count per round).  The label table is checkpointed to the
+    shared checkpoint folder, so the plan does not grow with the rounds and a
     lost executor does not replay them.
 
     Returns ``(left, component)`` pairs.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    e = e.checkpoint()
-    labels = e.select(left).distinct().withColumn("component", F.col(left))
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
+    by_left = e.repartition(parts, left).persist(StorageLevel.MEMORY_AND_DISK)
+    by_right = e.repartition(parts, right).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _propagate(by_left, by_right, left, right, max_iterations, checkpoint_every)
+    finally:
+        by_left.unpersist()
+        by_right.unpersist()
+
+
+def _propagate(by_left, by_right, left, right, max_iterations, checkpoint_every):
+    labels = by_left.select(left).distinct().withColumn("component", F.col(left))
     for i in range(max_iterations):
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        new_labels = (e.join(right_labels, right).groupBy(left).agg(F.min("component").alias("component")))
+        right_labels = (by_left.join(labels, left).groupBy(right)
+                        .agg(F.min("component").alias("component")))
+        new_labels = (by_right.join(right_labels, right).groupBy(left)
+                      .agg(F.min("component").alias("component")))
         if (i + 1) % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         changed = (new_labels.alias("n").join(labels.alias("o"), left)

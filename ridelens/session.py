@@ -8,12 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Keeps streaming state (31 days of unmatched or seen records) in RocksDB on
+# executor disk instead of on the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every job benefits from; none changes a result.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.ui.enabled": "false",
 }
 

@@ -86,10 +86,13 @@ def trip_fares_join(trips: DataFrame, fares: DataFrame, output: str, checkpoint:
                     lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
     """Inner join of arriving rides and payments on the trip key.
 
-    Both sides keep unmatched records in state until the watermark, ``lateness``
+    Both sides keep their records in state until the watermark, ``lateness``
     behind the latest pickup seen, passes their pickup time; the pickup time is
     part of the key, so state is evicted per key and stays bounded by the
-    lateness window.  Null key parts never match.
+    lateness window.  That window holds about a month of records, so run it
+    with the RocksDB state store (``ridelens.session.RECOMMENDED_CONF``), which
+    keeps state on executor disk rather than on the heap.  Null key parts
+    never match.
     """
     t = _with_event_time(trips, lateness)
     f = _with_event_time(fares, lateness)
