@@ -31,26 +31,51 @@ def hour_of_day(col) -> Column:
     return F.hour(_c(col)).cast("int")
 
 
-def seconds_between(start, end) -> Column:
-    """Whole wall-clock seconds from ``start`` to ``end``; negative when reversed.
+def epoch_seconds(col) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock timestamp.
 
-    No time zone is involved, so a daylight-saving change cannot add an hour."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    Built from the value's own date and clock fields, which Spark reads from a
+    ``timestamp_ntz`` without any time zone; a daylight-saving gap or overlap in
+    the session zone cannot move it.
+    """
+    c = _c(col)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.floor(F.second(c)).cast("bigint")
 
 
-def epoch_seconds(col) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, zone-free."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
+def seconds_between(start, end) -> Column:
+    """Whole wall-clock seconds from ``start`` to ``end``; negative when reversed."""
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def format_timestamp(col, pattern: str = TIMESTAMP_TEXT) -> Column:
-    """Render a timestamp as text; ``HH:mm:ss`` are hours, minutes, seconds."""
-    return F.date_format(_c(col), pattern)
+    """Render a wall-clock timestamp as text; ``HH:mm:ss`` are hours, minutes, seconds.
+
+    The default pattern is assembled from the timestamp's own fields, so no
+    time zone is involved: ``date_format`` would pass a ``timestamp_ntz``
+    through the session zone and move a time inside a daylight-saving gap by an
+    hour.  Other patterns use ``date_format``.
+    """
+    c = _c(col)
+    if pattern == TIMESTAMP_TEXT:
+        return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(c), F.month(c), F.dayofmonth(c),
+                               F.hour(c), F.minute(c), F.floor(F.second(c)).cast("int"))
+    return F.date_format(c, pattern)
+
+
+def from_epoch_seconds(seconds) -> Column:
+    """The wall-clock ``timestamp_ntz`` that is ``seconds`` after 1970-01-01 00:00:00."""
+    return F.timestamp_add("SECOND", _c(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def epoch_round_trip(col, pattern: str = TIMESTAMP_TEXT) -> Column:
-    """Text form of a timestamp after a trip through epoch seconds."""
-    return F.from_unixtime(F.unix_timestamp(_c(col).cast("timestamp")), pattern)
+    """Text form of a timestamp after a trip through epoch seconds, with no time zone involved."""
+    return format_timestamp(from_epoch_seconds(epoch_seconds(col)), pattern)
+
+
+def hour_start(col) -> Column:
+    """The wall-clock timestamp truncated to its hour, with no time zone involved."""
+    return from_epoch_seconds(F.floor(epoch_seconds(col) / 3600) * 3600)
 
 
 def event_time(col) -> Column:
@@ -65,5 +90,4 @@ def event_time(col) -> Column:
 
 def wall_clock(col) -> Column:
     """Back from :func:`event_time` to the ``timestamp_ntz`` wall-clock value."""
-    return F.timestamp_add("SECOND", F.unix_seconds(_c(col)),
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return from_epoch_seconds(F.unix_seconds(_c(col)))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.time import epoch_seconds
+from ridelens.functions.time import epoch_seconds, seconds_between
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -80,6 +80,6 @@ def sessions(points: DataFrame, keys, ts: str, gap_seconds: int, name: str = "se
     starts = gaps.withColumn(
         "_start_ts",
         F.when(F.col("prev_ts").isNull()
-               | (F.timestamp_diff("SECOND", F.col("prev_ts"), F.col(ts)) > gap_seconds), F.col(ts)))
+               | (seconds_between("prev_ts", ts) > gap_seconds), F.col(ts)))
     return running_max(starts.select(*keys, ts, "_start_ts"), keys, ts, "_start_ts", name,
                        bucket_seconds).select(*keys, ts, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens import schemas
-from ridelens.functions.time import TIMESTAMP_TEXT
+from ridelens.functions.time import format_timestamp
 from ridelens.plans.enrich import TRIP_FARES_CTE
 
 TWO_DECIMALS = schemas.MONEY_COLUMNS + ["trip_distance"]
@@ -27,7 +27,7 @@ def field_text(name: str, kind: T.DataType) -> Column:
     elif name in SIX_DECIMALS:
         text = _fixed(name, 6)
     elif isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
-        text = F.date_format(F.col(name), TIMESTAMP_TEXT)
+        text = format_timestamp(name)
     else:
         text = F.col(name).cast("string")
     return F.when(F.col(name).isNotNull(), text).otherwise(F.lit(""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.time import hour_of_day, iso_weekday
+from ridelens.functions.time import hour_of_day, hour_start, iso_weekday
 
 HOURS_AHEAD = 7 * 24
 WEEKS_OF_HISTORY = 8
@@ -21,7 +21,7 @@ def hourly_demand_forecast(trips: DataFrame, weeks: int = WEEKS_OF_HISTORY, hour
     expressions and joined to the hourly counts, so nothing but one timestamp
     per row leaves the executors.
     """
-    hour = F.date_trunc("HOUR", F.col("pickup_datetime")).cast("timestamp_ntz")
+    hour = hour_start("pickup_datetime")
     hourly = trips.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("pickups"))
     last = trips.agg(F.max(hour).alias("last_hour"))
     grid = (last.select(F.explode(F.sequence(F.lit(1), F.lit(hours_ahead))).alias("step"), "last_hour")

@@ -97,6 +97,22 @@ def test_scalar_helpers(spark):
     assert r.canon == "ABC CAB"
 
 
+def test_time_helpers_ignore_daylight_saving(spark):
+    # 02:30 on 2024-03-10 does not exist in New York, the test session's zone
+    df = spark.createDataFrame([(datetime(2024, 3, 10, 1, 30, 0), datetime(2024, 3, 10, 3, 30, 0))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    r = df.select(time.seconds_between("a", "b").alias("secs"),
+                  time.epoch_round_trip(F.lit("2024-03-10 02:30:00").cast("timestamp_ntz")).alias("text"),
+                  time.wall_clock(time.event_time("a")).alias("back"),
+                  time.hour_start(F.lit("2024-03-10 02:30:05").cast("timestamp_ntz")).alias("hour"),
+                  time.hour_of_day(F.lit("2024-03-10 02:30:05").cast("timestamp_ntz")).alias("h"),
+                  time.format_timestamp(F.lit("2024-03-10 02:30:05").cast("timestamp_ntz")).alias("fmt"),
+                  time.calendar_date(F.lit("2024-03-10 02:30:05").cast("timestamp_ntz")).alias("day")).collect()[0]
+    assert r.secs == 7200 and r.text == "2024-03-10 02:30:00" and r.back == datetime(2024, 3, 10, 1, 30)
+    assert r.hour == datetime(2024, 3, 10, 2, 0) and r.h == 2 and r.fmt == "2024-03-10 02:30:05"
+    assert r.day == date(2024, 3, 10)
+
+
 def _trip_fare(spark, rows):
     """Joined trips made up for the test: (medallion, hack, pickup, passengers, fare, surcharge, tip, tolls)."""
     full = [(m, h, "VTS", p, 1, None, p, n, 60, 1.0, -73.9, 40.7, -73.9, 40.7, "CRD", fare, s, 0.5, tip, tolls, None)
