@@ -165,3 +165,44 @@ def test_joins_and_key_rules(spark):
     assert chained.count() == 2
     ordered = enrich.ordered(t).collect()
     assert [r.medallion for r in ordered][0] == "AAAZ"
+
+
+def _rides(spark, rows):
+    """Joined trips made up for the test: (medallion, hack, pickup, four coordinates)."""
+    full = [(m, h, "VTS", p, 1, None, p, 1, 60, 1.0, *coords, "CRD", 5.0, 0.0, 0.5, 0.0, 0.0, 5.5)
+            for m, h, p, coords in rows]
+    return spark.createDataFrame(full, schemas.TRIP_FARES)
+
+
+CLEAN = (-73.9, 40.7, -73.95, 40.75)
+
+
+def test_days_driven_use_calendar_years(spark):
+    tf = _rides(spark, [("X", "H", datetime(2012, 12, 30, 9), CLEAN), ("X", "H", datetime(2012, 12, 30, 10), CLEAN),
+                        ("X", "H", datetime(2013, 12, 30, 9), CLEAN),
+                        ("Y", "H", datetime(2015, 12, 29, 9), CLEAN), ("Y", "H", datetime(2016, 12, 29, 9), CLEAN)])
+    got = {r.medallion: (r.total_trips, r.days_driven, r.average) for r in profiles.medallion_activity(tf).collect()}
+    assert got == {"X": (3, 2, 1.5), "Y": (2, 2, 1.0)}
+
+
+def test_duplicate_pickups_regardless_of_driver(spark):
+    t = datetime(2024, 2, 1, 10, 5, 7)
+    tf = _rides(spark, [("X", "H1", t, CLEAN), ("X", "H2", t, CLEAN), ("X", "H2", t, CLEAN),
+                        ("X", "H1", datetime(2024, 2, 1, 10, 6, 7), CLEAN)])
+    assert [tuple(r) for r in audits.duplicate_pickups(tf).collect()] == [("X", t)]
+
+
+def test_missing_gps_rules(spark):
+    d = datetime(2024, 2, 1)
+    tf = _rides(spark, [("X", "H", d, (0.0, 0.0, 0.0, 0.0)), ("X", "H", d, (0.0, 40.7, -73.95, 40.75)),
+                        ("X", "H", d, CLEAN), ("X", "H", d, CLEAN), ("Y", "H", d, CLEAN),
+                        ("Z", "H", d, (None, None, None, None))])
+    assert [tuple(r) for r in audits.missing_gps_rate(tf).collect()] == [("X", 25.0)]
+    pickup = audits.missing_gps_rate(tf, rule="pickup_longitude", keep_clean=True).collect()
+    assert [tuple(r) for r in pickup] == [("X", 50.0), ("Y", 0.0), ("Z", 0.0)]
+
+
+def test_taxis_per_driver_counts_distinct_taxis(spark):
+    d = datetime(2024, 2, 1)
+    tf = _rides(spark, [("X", "H", d, CLEAN), ("X", "H", d, CLEAN), ("Y", "H", d, CLEAN)])
+    assert [tuple(r) for r in audits.taxis_per_driver(tf).collect()] == [("H", 2)]
