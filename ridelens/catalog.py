@@ -16,7 +16,8 @@ from ridelens.plans import (approx, audits, drivers, enrich, exports, forecast,
                            profiles, quality, reports, revenue, trends)
 from ridelens.session import fresh_folder
 from ridelens.sources import landing, tables
-from ridelens.sources.sinks import read_delimited, stage_table, write_delimited, write_lines, write_scalar
+from ridelens.sources.sinks import (is_folder, read_delimited, stage_table, write_delimited, write_lines,
+                                    write_scalar)
 from ridelens.streaming import jobs as stream_jobs
 
 
@@ -321,6 +322,10 @@ def driver_vehicle_components(spark, folder):
 # available input is processed, then returns what the sink holds.
 
 def _table_stream(spark, folder, name, schema):
+    """Stream a table stored either as a folder of Parquet files or as one Parquet file."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return stream_jobs.read_stream(spark, path, schema)
     return stream_jobs.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
 
 

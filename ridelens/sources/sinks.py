@@ -92,6 +92,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def publish(spark: SparkSession, written: str, final: str) -> None:
     """Move a completely written folder to its final name in one rename.
 

@@ -142,3 +142,12 @@ def test_hourly_pickups_close_only_finished_hours(spark, sf001):
     closed = {r.hour_start: r.num_pickups for r in rows}
     horizon = max(pickups) - timedelta(hours=2)
     assert closed == {h: n for h, n in exact.items() if h + timedelta(hours=1) <= horizon}
+
+
+def test_tables_stored_as_folders_stream_too(spark, sf001, work):
+    # the same tables, each written as a folder of several Parquet files
+    for name in ("trips", "fares"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    got = catalog.streaming_trip_fares_join(spark, work).collect()
+    want = catalog.trip_fares(spark, sf001).collect()
+    assert _bag(got) == _bag(want)
