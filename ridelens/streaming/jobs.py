@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -62,10 +62,12 @@ def trip_lines_ingest(lines: DataFrame, output: str, quarantine: str, checkpoint
     rows and a restart continues from the checkpoint without losing lines.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = landing.parse_source(batch, "trips")
-        bad = landing.bad_lines(batch.where(F.col("source") == "trips"))
-        typed.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
-        bad.write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        lines = batch.where(F.col("source") == "trips").persist()
+        try:
+            landing.parse_source(lines, "trips").write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+            landing.bad_lines(lines).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        finally:
+            lines.unpersist()
 
     return _start(lines, checkpoint, available_now, batch_writer=write_batch)
 
