@@ -56,3 +56,4 @@ def test_exact_under_skew(job, sql, spark, skewed):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert_rows_match(rows, con.execute(sql).fetchall(), columns=df.columns)
+
