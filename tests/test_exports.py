@@ -17,6 +17,7 @@ def test_text_lines_match_sql(spark, sf001, duck001):
 
 
 def test_text_line_format(spark):
+    # one joined trip made up for the test
     row = ("M", "H", None, datetime(2024, 3, 5, 7, 8, 9), 1, None, datetime(2024, 3, 5, 7, 18, 9), 2, 600, 1.5,
            -73.9812345, 40.7500004, 0.0, None, "CRD", 12.5, 0.5, 0.5, 2.0, 0.0, 15.5)
     df = spark.createDataFrame([row], schemas.TRIP_FARES)

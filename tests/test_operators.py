@@ -51,6 +51,7 @@ def test_sinks_round_trip(spark, tmp_path):
 
 
 def test_filters_and_aggregates(spark):
+    # values made up for the test
     df = spark.createDataFrame([("a", 1.0, 0.0), ("a", 5.0, 0.0), ("b", 5.5, None), ("b", None, 0.0)],
                                "k string, x double, y double")
     assert agg.count_rows(df).collect()[0][0] == 4
@@ -73,6 +74,7 @@ def test_filters_and_aggregates(spark):
 
 
 def test_scalar_helpers(spark):
+    # values made up for the test
     row = spark.createDataFrame([("a,b(c)'", datetime(2015, 12, 29, 10, 5, 7), 2.675, 0.125)],
                                 "s string, ts timestamp_ntz, v double, w double")
     r = row.select(
@@ -136,6 +138,7 @@ def test_hand_computed_reports(spark):
 
 
 def test_hand_computed_revenue(spark):
+    # payments with licences made up for the test: (medallion, fare, tip, vehicle type)
     rows = [("M1", 10.0, 1.0, "HYB"), ("M1", 30.0, 3.0, "HYB"), ("M2", 10.0, 0.0, None)]
     fl = spark.createDataFrame(
         [(m, "H", "VTS", datetime(2024, 1, 1), "CRD", f, 0.0, 0.5, t, 0.0, None, "N", "MEDALLION", "CUR", None, None,
@@ -146,11 +149,13 @@ def test_hand_computed_revenue(spark):
     assert by_type[None].avg_tip_percentage is None
     flipped = {r.vehicle_type: r for r in revenue.revenue_by_vehicle_type(fl, "tip_over_fare").collect()}
     assert flipped["HYB"].avg_tip_percentage == pytest.approx(5.0) and flipped[None].avg_tip_percentage == 0.0
+    # eleven agents made up for the test, one equal fare each
     agents = spark.createDataFrame([(f"agent {i:02d}", 1.0) for i in range(11)], "agent_name string, fare_amount double")
     assert [r.agent_name for r in revenue.top_agents(agents).collect()] == [f"agent {i:02d}" for i in range(10)]
 
 
 def test_joins_and_key_rules(spark):
+    # ride keys made up for the test
     t = spark.createDataFrame([("AAZA", "H", None, datetime(2024, 1, 1)), ("AAAZ", "H", "V", datetime(2024, 1, 1)),
                                ("AAAZ", "H", "V", datetime(2024, 1, 1))], "medallion string, hack_license string, "
                               "vendor_id string, pickup_datetime timestamp_ntz")
