@@ -101,8 +101,13 @@ def trip_duration_prediction(trips: DataFrame, model_path: str) -> DataFrame:
 
 
 def mean_absolute_error_ratio(scored: DataFrame, label: str, prediction: str, train_rows: DataFrame) -> float:
-    """MAE of the predictions over MAE of always predicting the training median (below 1 is better)."""
-    median = train_rows.where(_is_train()).agg(F.percentile(F.col(label).cast("double"), 0.5)).first()[0]
+    """MAE of the predictions over MAE of always predicting the training median (below 1 is better).
+
+    The median comes from a mergeable quantile sketch (rank error at most
+    1/10,000 of the rows), so the evaluation stays one pass at any size.
+    """
+    median = (train_rows.where(_is_train())
+              .agg(F.percentile_approx(F.col(label).cast("double"), 0.5, 10_000)).first()[0])
     row = scored.agg(F.avg(F.abs(F.col(label) - F.col(prediction))).alias("model"),
                      F.avg(F.abs(F.col(label) - F.lit(median))).alias("baseline")).first()
     return row["model"] / row["baseline"]
