@@ -321,12 +321,18 @@ def driver_vehicle_components(spark, folder):
 # Each job streams the folder's tables through a checkpointed query until all
 # available input is processed, then returns what the sink holds.
 
+# New files taken per micro-batch: a large backlog is processed in several
+# batches, so watermarks advance and old state is evicted between them.
+FILES_PER_BATCH = 64
+
+
 def _table_stream(spark, folder, name, schema):
     """Stream a table stored either as a folder of Parquet files or as one Parquet file."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if is_folder(spark, path):
-        return stream_jobs.read_stream(spark, path, schema)
-    return stream_jobs.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+        return stream_jobs.read_stream(spark, path, schema, max_files_per_trigger=FILES_PER_BATCH)
+    return stream_jobs.read_stream(spark, folder, schema, file_glob=f"{name}.parquet",
+                                   max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_trip_lines_ingest(spark, folder):
@@ -350,7 +356,8 @@ def streaming_trip_fares_join(spark, folder):
 
 def streaming_daily_revenue(spark, folder):
     root = fresh_folder(spark, "stream_daily_revenue")
-    joined = stream_jobs.read_stream(spark, _stream_trip_fares(spark, folder, root), schemas.TRIP_FARES)
+    joined = stream_jobs.read_stream(spark, _stream_trip_fares(spark, folder, root), schemas.TRIP_FARES,
+                                     max_files_per_trigger=FILES_PER_BATCH)
     stream_jobs.daily_revenue_updates(joined, f"{root}/daily", f"{root}/daily_checkpoint").awaitTermination()
     return stream_jobs.latest_daily_revenue(spark, f"{root}/daily")
 

@@ -38,7 +38,7 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 # Rows per written CSV file: files that may hold line breaks inside quotes are
 # read whole by one task, so their size is kept bounded.
-MAX_ROWS_PER_CSV_FILE = 2_000_000
+MAX_ROWS_PER_CSV_FILE = 500_000
 # Read-side null marker that no delivered text contains, so that only an
 # unquoted empty field reads as null and a quoted "" stays an empty string.
 _NO_NULL_TEXT = "\u0000"
