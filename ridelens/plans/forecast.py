@@ -35,3 +35,17 @@ def hourly_demand_forecast(trips: DataFrame, weeks: int = WEEKS_OF_HISTORY, hour
                  F.count(F.lit(1)).cast("int").alias("weeks_used"))
             .select("forecast_hour", iso_weekday("forecast_hour").alias("weekday"),
                     hour_of_day("forecast_hour").alias("hour"), "predicted_pickups", "weeks_used"))
+
+
+HOURLY_DEMAND_FORECAST_SQL = """
+WITH hourly AS (SELECT date_trunc('hour', pickup_datetime) AS hour, count(*) AS pickups FROM trips GROUP BY 1),
+     last AS (SELECT max(hour) AS last_hour FROM hourly),
+     grid AS (SELECT last_hour + to_hours(CAST(s AS BIGINT)) AS forecast_hour FROM last, range(1, 169) t(s)),
+     look AS (SELECT forecast_hour, forecast_hour - to_hours(CAST(168 * w AS BIGINT)) AS hour
+              FROM grid, range(1, 9) k(w))
+SELECT forecast_hour, CAST(isodow(forecast_hour) AS INTEGER) AS weekday,
+       CAST(hour(forecast_hour) AS INTEGER) AS hour,
+       avg(coalesce(pickups, 0)) AS predicted_pickups, CAST(count(*) AS INTEGER) AS weeks_used
+FROM look LEFT JOIN hourly USING (hour)
+GROUP BY forecast_hour
+"""

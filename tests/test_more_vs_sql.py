@@ -3,7 +3,8 @@
 import pytest
 
 from ridelens import catalog
-from ridelens.plans import geo, licensing, quality, trends
+from ridelens.plans import forecast, geo, licensing, quality, trends
+from ridelens.streaming import jobs as stream_jobs
 from tests.compare import assert_rows_match
 
 CASES = {
@@ -37,6 +38,9 @@ CASES = {
     "agent_name_variants": (catalog.agent_name_variants, licensing.AGENT_NAME_VARIANTS_SQL),
     "invalid_rate_codes": (catalog.invalid_rate_codes, quality.INVALID_RATE_CODES_SQL),
     "suspended_medallion_trips": (catalog.suspended_medallion_trips, licensing.SUSPENDED_MEDALLION_TRIPS_SQL),
+    "hourly_demand_forecast": (catalog.hourly_demand_forecast, forecast.HOURLY_DEMAND_FORECAST_SQL),
+    "streaming_hourly_pickups_watermark": (catalog.streaming_hourly_pickups_watermark,
+                                           stream_jobs.CLOSED_HOURLY_PICKUPS_SQL),
 }
 
 
