@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_null_safe
+from ridelens.plans.enrich import TRIP_FARES_CTE
 
 # Rides are compared with others of the same rate code and of similar distance
 # and duration: bins are quarter-octaves of (1 + miles) and (1 + minutes).
@@ -50,3 +51,33 @@ def fare_outlier_scores(trip_fares: DataFrame) -> DataFrame:
         "medallion", "hack_license", "vendor_id", "pickup_datetime", "rate_code", "trip_distance",
         "trip_time_in_secs", "fare_amount", "peer_trips", "peer_median_fare",
         ((F.col("fare_amount") - F.col("peer_median_fare")) / sigma).alias("fare_score"))
+
+
+def _sql_bin(expr: str) -> str:
+    return (f"CASE WHEN {expr} IS NULL OR {expr} < 0 THEN -1 "
+            f"ELSE CAST(floor(log2(1.0 + {expr}) * {BINS_PER_OCTAVE}) AS INTEGER) END")
+
+
+FARE_OUTLIER_SCORES_SQL = TRIP_FARES_CTE + f"""
+, rides AS (
+  SELECT *, {_sql_bin('trip_distance')} AS distance_bin, {_sql_bin('trip_time_in_secs / 60.0')} AS duration_bin
+  FROM trip_fares),
+  medians AS (
+  SELECT rate_code, distance_bin, duration_bin, quantile_disc(fare_amount, 0.5) AS peer_median_fare,
+         count(*) AS peer_trips
+  FROM rides WHERE fare_amount IS NOT NULL GROUP BY ALL),
+  spread AS (
+  SELECT r.rate_code, r.distance_bin, r.duration_bin,
+         quantile_disc(abs(r.fare_amount - m.peer_median_fare), 0.5) AS peer_mad
+  FROM rides r JOIN medians m ON r.rate_code IS NOT DISTINCT FROM m.rate_code
+   AND r.distance_bin = m.distance_bin AND r.duration_bin = m.duration_bin
+  WHERE r.fare_amount IS NOT NULL GROUP BY ALL)
+SELECT r.medallion, r.hack_license, r.vendor_id, r.pickup_datetime, r.rate_code, r.trip_distance,
+       r.trip_time_in_secs, r.fare_amount, m.peer_trips, m.peer_median_fare,
+       (r.fare_amount - m.peer_median_fare) / greatest(s.peer_mad * {MAD_TO_SIGMA}, {MIN_SPREAD}) AS fare_score
+FROM rides r
+LEFT JOIN medians m ON r.rate_code IS NOT DISTINCT FROM m.rate_code
+ AND r.distance_bin = m.distance_bin AND r.duration_bin = m.duration_bin
+LEFT JOIN spread s ON r.rate_code IS NOT DISTINCT FROM s.rate_code
+ AND r.distance_bin = s.distance_bin AND r.duration_bin = s.duration_bin
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from ridelens import catalog
-from ridelens.plans import forecast, geo, licensing, quality, trends
+from ridelens.plans import forecast, geo, licensing, outliers, quality, trends
 from ridelens.streaming import jobs as stream_jobs
 from tests.compare import assert_rows_match
 
@@ -39,6 +39,7 @@ CASES = {
     "invalid_rate_codes": (catalog.invalid_rate_codes, quality.INVALID_RATE_CODES_SQL),
     "suspended_medallion_trips": (catalog.suspended_medallion_trips, licensing.SUSPENDED_MEDALLION_TRIPS_SQL),
     "hourly_demand_forecast": (catalog.hourly_demand_forecast, forecast.HOURLY_DEMAND_FORECAST_SQL),
+    "fare_outlier_scores": (catalog.fare_outlier_scores, outliers.FARE_OUTLIER_SCORES_SQL),
     "streaming_hourly_pickups_watermark": (catalog.streaming_hourly_pickups_watermark,
                                            stream_jobs.CLOSED_HOURLY_PICKUPS_SQL),
 }
