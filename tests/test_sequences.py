@@ -10,7 +10,8 @@ from tests.compare import assert_rows_match
 
 
 @pytest.mark.parametrize("job,sql", [(catalog.overlapping_trips, drivers.OVERLAPPING_TRIPS_SQL),
-                                     (catalog.driver_shifts, drivers.DRIVER_SHIFTS_SQL)])
+                                     (catalog.driver_shifts, drivers.DRIVER_SHIFTS_SQL),
+                                     (catalog.driver_vehicle_components, drivers.DRIVER_VEHICLE_COMPONENTS_SQL)])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_sql(job, sql, which, spark, sf001, odd, duck001, duck_odd):
     folder, duck = (sf001, duck001) if which == "sf001" else (odd, duck_odd)
