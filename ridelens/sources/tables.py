@@ -5,27 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelens import schemas
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet`` and bind it to the declared schema.
+    """Scan ``<folder>/<name>.parquet`` (one file or a folder of files) with its declared schema.
 
-    Columns are selected by name and cast only where the stored type differs,
-    so the scan keeps column pruning and filter pushdown.
+    Declaring the schema spares the driver from reading file footers to infer
+    it, and binds columns by name (case-insensitively) with the declared
+    types; the scan keeps column pruning and filter pushdown.
     """
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    stored = {f.name.lower(): f for f in df.schema.fields}
-    cols = []
-    for field in schemas.SCHEMAS[name].fields:
-        have = stored[field.name.lower()]
-        col = F.col(have.name)
-        if have.dataType != field.dataType:
-            col = col.cast(field.dataType)
-        cols.append(col.alias(field.name))
-    return df.select(*cols)
+    return spark.read.schema(schemas.SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def trips(spark: SparkSession, folder: str) -> DataFrame:
