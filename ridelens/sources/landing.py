@@ -147,3 +147,18 @@ def infer_schema(lines: DataFrame) -> DataFrame:
                                 inferred.alias("inferred_type"), F.col(f"n{i}").alias("non_empty_values")))
     return (per_source.select("source", F.inline(F.array(*entries)))
             .where(F.col("column_name").isNotNull()))
+
+
+def read_with_inferred_schema(lines: DataFrame, source: str) -> DataFrame:
+    """One source's data lines as rows typed by :func:`infer_schema`, named by its header.
+
+    The inferred layout is one small row per column and is collected to the
+    driver to build the projection; the rows themselves stay distributed.
+    """
+    layout = (infer_schema(lines.where(F.col("source") == source))
+              .orderBy("position").select("position", "column_name", "inferred_type").collect())
+    kinds = {"int": schemas.I, "bigint": schemas.L, "double": schemas.D, "timestamp_ntz": schemas.TS,
+             "string": schemas.S}
+    prepared = prepare(lines.where(F.col("source") == source)).where(F.col("kind") == "data")
+    return prepared.select(*[parse_value(field(r.position), kinds[r.inferred_type]).alias(r.column_name)
+                             for r in layout])

@@ -113,3 +113,12 @@ def test_repeated_lines_counted_against_previous_line(spark):
     df = _lines(spark, [HEADER, GOOD, GOOD, GOOD, HEADER, GOOD])
     summary = landing.file_summary(df).collect()[0]
     assert summary.repeated_lines == 2
+
+
+def test_lines_read_with_inferred_types(spark):
+    df = _lines(spark, [HEADER, GOOD, GOOD.replace(",1,600,", ",NA,600,")])
+    typed = landing.read_with_inferred_schema(df, "trips")
+    kinds = dict((f.name, f.dataType.simpleString()) for f in typed.schema.fields)
+    assert kinds["rate_code"] == "int" and kinds["passenger_count"] == "string"
+    assert kinds["pickup_datetime"] == "timestamp_ntz" and kinds["trip_distance"] == "double"
+    assert typed.count() == 2

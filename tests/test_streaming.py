@@ -54,17 +54,21 @@ def _run_twice(start_query, source_paths, inbox, first):
         start_query().awaitTermination()
 
 
-def test_dedupe_restart_emits_each_row_once(spark, sf001, work):
-    src = _arrivals(sf001, "trips", f"{work}/src")
+# The odd-rows copy keeps its rows in no arrival order (some are a year behind
+# newer ones), beyond the lateness the streams allow, so it arrives as one file.
+@pytest.mark.parametrize("which,chunks,first", [("sf001", CHUNKS, 2), ("odd", 1, 1)])
+def test_dedupe_restart_emits_each_row_once(which, chunks, first, spark, sf001, odd, work):
+    folder = sf001 if which == "sf001" else odd
+    src = _arrivals(folder, "trips", f"{work}/src", chunks=chunks)
     inbox, out, cp = f"{work}/inbox", f"{work}/out", f"{work}/cp"
 
     def start():
         stream = jobs.read_stream(spark, inbox, schemas.TRIPS, max_files_per_trigger=1)
         return jobs.dedupe_trips(stream, out, cp)
 
-    _run_twice(start, [src], [inbox], first=2)
+    _run_twice(start, [src], [inbox], first=first)
     got = spark.read.schema(schemas.TRIPS).parquet(out).collect()
-    want = catalog.dedupe_trips(spark, sf001).collect()
+    want = catalog.dedupe_trips(spark, folder).collect()
     assert _bag(got) == _bag(want)
     assert max(_bag(got).values()) == 1
 
