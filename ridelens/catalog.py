@@ -269,24 +269,27 @@ def sampled_fare_mean_by_payment_type(spark, folder):
 
 # -- delivered CSV lines ----------------------------------------------------------
 
-def _ingest(spark, folder, source):
-    typed = landing.parse_source(tables.landing_lines(spark, folder), source)
+def _ingest(spark, folder, source, fail_fast):
+    typed = landing.parse_source(tables.landing_lines(spark, folder), source, fail_fast=fail_fast)
     return stage_table(typed, fresh_folder(spark, f"ingested_{source}"))
 
 
-def ingest_trip_lines(spark, folder):
-    """Parse delivered ride lines, store the typed rows and return them."""
-    return _ingest(spark, folder, "trips")
+def ingest_trip_lines(spark, folder, fail_fast: bool = False):
+    """Parse delivered ride lines, store the typed rows and return them.
+
+    With ``fail_fast`` the job stops at the first bad line instead of nulling its values.
+    """
+    return _ingest(spark, folder, "trips", fail_fast)
 
 
-def ingest_fare_lines(spark, folder):
-    """Parse delivered payment lines, store the typed rows and return them."""
-    return _ingest(spark, folder, "fares")
+def ingest_fare_lines(spark, folder, fail_fast: bool = False):
+    """Parse delivered payment lines, store the typed rows and return them (see ``ingest_trip_lines``)."""
+    return _ingest(spark, folder, "fares", fail_fast)
 
 
-def ingest_license_lines(spark, folder):
-    """Parse delivered licence lines, store the typed rows and return them."""
-    return _ingest(spark, folder, "licenses")
+def ingest_license_lines(spark, folder, fail_fast: bool = False):
+    """Parse delivered licence lines, store the typed rows and return them (see ``ingest_trip_lines``)."""
+    return _ingest(spark, folder, "licenses", fail_fast)
 
 
 def quarantine_bad_lines(spark, folder):

@@ -122,3 +122,9 @@ def test_lines_read_with_inferred_types(spark):
     assert kinds["rate_code"] == "int" and kinds["passenger_count"] == "string"
     assert kinds["pickup_datetime"] == "timestamp_ntz" and kinds["trip_distance"] == "double"
     assert typed.count() == 2
+
+
+def test_ingest_job_fail_fast_stops_on_delivered_bad_line(spark, sf001):
+    with pytest.raises(Exception, match="bad line"):
+        catalog.ingest_trip_lines(spark, sf001, fail_fast=True)
+    assert catalog.ingest_license_lines(spark, sf001, fail_fast=True).count() > 0
