@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.geo import inside_area, recorded
 from ridelens.functions.time import hour_of_day, iso_weekday
+from ridelens.sources.sinks import stage_table
 
 TEST_FROM = "2024-11-01 00:00:00"
 MISSING = -1.0
@@ -44,10 +45,14 @@ def fit_and_score(rows: DataFrame, label: str, numeric_features, model_path: str
                   max_iter: int = 20, max_depth: int = 5, seed: int = 17) -> DataFrame:
     """Fit gradient-boosted trees on the training rows, save, reload and score the test rows.
 
+    The prepared rows are written once beside the model and read back, so the
+    joins behind them run once for the indexer, the trees and the scoring,
+    and a lost executor re-reads files instead of re-running them.
     ``vendor_id`` enters as an indexed category (unseen values get their own
     index).  Returns the test rows with ``prediction`` added.
     """
     data = _numeric(_with_time_features(rows), list(numeric_features) + ["pickup_hour", "pickup_weekday"])
+    data = stage_table(data, f"{model_path.rstrip('/')}-input")
     features = [f"_f_{c}" for c in list(numeric_features) + ["pickup_hour", "pickup_weekday"]]
     indexer = StringIndexer(inputCol="vendor_id", outputCol="_vendor_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=features + ["_vendor_index"], outputCol="_features")
