@@ -17,9 +17,12 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
     Over distinct whole rides.  The next pickup of a taxi is the smallest later
     pickup time of any of its rides, found with the bucketed sequence operator
-    so a busy placeholder taxi is spread over many tasks.
+    so a busy placeholder taxi is spread over many tasks.  The rides are
+    hash-partitioned once on (taxi, pickup second): that one shuffle serves the
+    whole-row dedupe, the distinct pickup points and the final join, and still
+    spreads a busy taxi by time.
     """
-    rides = trips.dropDuplicates()
+    rides = trips.repartition("medallion", "pickup_datetime").dropDuplicates()
     nexts = neighbour_times(rides, ["medallion"], "pickup_datetime", next_name="next_pickup_datetime")
     return (rides.where(F.col("dropoff_datetime").isNotNull())
             .join(nexts.select("medallion", "pickup_datetime", "next_pickup_datetime"),
@@ -34,11 +37,14 @@ def driver_shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) ->
 
     Shift boundaries come from the distinct pickup times; every ride then
     joins to its shift start, and one grouping per shift counts rides
-    (repeats included) and distinct taxis with partial aggregation.
+    (repeats included) and distinct taxis with partial aggregation.  The rides
+    are hash-partitioned once on (driver, pickup second), which serves both the
+    distinct pickup points and the join back.
     """
-    starts = sessions(trips, ["hack_license"], "pickup_datetime", break_seconds, name="shift_start")
-    return (trips.select("hack_license", "pickup_datetime", "medallion")
-            .join(starts, ["hack_license", "pickup_datetime"])
+    rides = trips.select("hack_license", "pickup_datetime", "medallion").repartition("hack_license",
+                                                                                    "pickup_datetime")
+    starts = sessions(rides, ["hack_license"], "pickup_datetime", break_seconds, name="shift_start")
+    return (rides.join(starts, ["hack_license", "pickup_datetime"])
             .groupBy("hack_license", "shift_start")
             .agg(F.max("pickup_datetime").alias("last_pickup"), F.count(F.lit(1)).alias("num_trips"),
                  F.countDistinct("medallion").alias("num_medallions")))
