@@ -38,9 +38,12 @@ def read_csv_positional(spark: SparkSession, path, **options) -> DataFrame:
 def drop_header_rows(df: DataFrame, header_values=None) -> DataFrame:
     """Remove every row equal to the header, including copies in the middle of a file.
 
-    ``header_values`` defaults to the column names; comparison is null-safe so a
-    data row with an empty field is never mistaken for a header.
+    ``header_values`` defaults to the column names; ``"first"`` takes the first
+    row of the scan (one row fetched to the driver).  Comparison is null-safe,
+    so a data row with an empty field is never mistaken for a header.
     """
+    if header_values == "first":
+        header_values = list(df.first())
     values = list(header_values) if header_values is not None else df.columns
     is_header = reduce(lambda a, b: a & b,
                        [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(df.columns, values)])

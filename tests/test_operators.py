@@ -28,6 +28,8 @@ def test_csv_scans_and_repeated_headers(spark, tmp_path):
     positional = csv_src.read_csv_positional(spark, path)
     cleaned = csv_src.drop_header_rows(positional, ["id", "name", "amount"])
     assert [tuple(r) for r in cleaned.collect()] == [("1", "a, b", "2.5"), ("2", None, "x")]
+    assert [tuple(r) for r in csv_src.drop_header_rows(positional, "first").collect()] == [
+        ("1", "a, b", "2.5"), ("2", None, "x")]
     typed = csv_src.read_csv_typed(spark, path, "id int, name string, amount double", header=True)
     rows = typed.where("id IS NOT NULL").collect()
     assert [(r.id, r.name, r.amount) for r in rows] == [(1, "a, b", 2.5), (2, None, None)]
