@@ -444,5 +444,9 @@ def invalid_rate_codes(spark, folder):
     return quality.invalid_rate_codes(tables.trips(spark, folder))
 
 
+def surcharge_rule_mismatch(spark, folder):
+    return quality.surcharge_rule_mismatch(tables.fares(spark, folder))
+
+
 def suspended_medallion_trips(spark, folder):
     return licensing.suspended_medallion_trips(tables.trips(spark, folder), tables.licenses(spark, folder))

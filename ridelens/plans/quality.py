@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelens import schemas
 from ridelens.functions import geo
 from ridelens.functions.money import TOTAL_CENTS, cents, sum_cents, sum_of_parts
-from ridelens.functions.time import calendar_date, seconds_between
+from ridelens.functions.time import calendar_date, hour_of_day, iso_weekday, seconds_between
 from ridelens.operators.joins import without_match
 from ridelens.plans.enrich import TRIP_FARES_CTE
 
@@ -117,6 +117,28 @@ def invalid_rate_codes(trips: DataFrame, valid=VALID_RATE_CODES) -> DataFrame:
                                       F.countDistinct("medallion").alias("num_medallions")))
 
 
+# Surcharge tariff by pickup time: a night extra from 20:00 to 06:00 and a
+# rush-hour extra on weekdays from 16:00 to 20:00, otherwise none.
+NIGHT_SURCHARGE, NIGHT_FROM_HOUR, NIGHT_TO_HOUR = "0.50", 20, 6
+RUSH_SURCHARGE, RUSH_FROM_HOUR, RUSH_TO_HOUR = "1.00", 16, 20
+
+
+def expected_surcharge() -> F.Column:
+    """The surcharge the tariff sets for a payment's pickup time, as exact cents."""
+    hour, weekday = hour_of_day("pickup_datetime"), iso_weekday("pickup_datetime")
+    return (F.when((hour >= NIGHT_FROM_HOUR) | (hour < NIGHT_TO_HOUR), F.lit(NIGHT_SURCHARGE))
+            .when((weekday <= 5) & (hour >= RUSH_FROM_HOUR) & (hour < RUSH_TO_HOUR), F.lit(RUSH_SURCHARGE))
+            .otherwise(F.lit("0.00")).cast(TOTAL_CENTS))
+
+
+def surcharge_rule_mismatch(fares: DataFrame) -> DataFrame:
+    """Payments whose recorded surcharge differs from the tariff for their pickup time."""
+    return (fares.where(F.col("surcharge").isNotNull())
+            .select(*schemas.TRIP_KEY, "payment_type", cents("surcharge").cast(TOTAL_CENTS).alias("surcharge"),
+                    expected_surcharge().alias("expected_surcharge"))
+            .where(F.col("surcharge") != F.col("expected_surcharge")))
+
+
 def _outside_area() -> F.Column:
     ends = [("pickup_longitude", "pickup_latitude"), ("dropoff_longitude", "dropoff_latitude")]
     checks = [geo.recorded(lon, lat) & ~geo.inside_area(lon, lat) for lon, lat in ends]
@@ -237,6 +259,17 @@ WHERE passenger_count IS NULL OR passenger_count < 1 OR passenger_count > 6
 GROUP BY passenger_count
 """
 
+SURCHARGE_RULE_MISMATCH_SQL = """
+WITH e AS (
+  SELECT medallion, hack_license, vendor_id, pickup_datetime, payment_type,
+         CAST(CAST(surcharge AS DECIMAL(18,2)) AS DECIMAL(20,2)) AS surcharge,
+         CAST(CASE WHEN hour(pickup_datetime) >= 20 OR hour(pickup_datetime) < 6 THEN 0.50
+                   WHEN isodow(pickup_datetime) <= 5 AND hour(pickup_datetime) >= 16 AND hour(pickup_datetime) < 20
+                   THEN 1.00 ELSE 0.00 END AS DECIMAL(20,2)) AS expected_surcharge
+  FROM fares WHERE surcharge IS NOT NULL)
+SELECT * FROM e WHERE surcharge <> expected_surcharge
+"""
+
 INVALID_RATE_CODES_SQL = """
 SELECT rate_code, count(*) AS num_trips, count(DISTINCT medallion) AS num_medallions FROM trips
 WHERE rate_code IS NULL OR rate_code < 1 OR rate_code > 6 GROUP BY rate_code

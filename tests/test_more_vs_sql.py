@@ -37,6 +37,7 @@ CASES = {
     "license_fleet_summary": (catalog.license_fleet_summary, licensing.LICENSE_FLEET_SUMMARY_SQL),
     "agent_name_variants": (catalog.agent_name_variants, licensing.AGENT_NAME_VARIANTS_SQL),
     "invalid_rate_codes": (catalog.invalid_rate_codes, quality.INVALID_RATE_CODES_SQL),
+    "surcharge_rule_mismatch": (catalog.surcharge_rule_mismatch, quality.SURCHARGE_RULE_MISMATCH_SQL),
     "suspended_medallion_trips": (catalog.suspended_medallion_trips, licensing.SUSPENDED_MEDALLION_TRIPS_SQL),
     "hourly_demand_forecast": (catalog.hourly_demand_forecast, forecast.HOURLY_DEMAND_FORECAST_SQL),
     "fare_outlier_scores": (catalog.fare_outlier_scores, outliers.FARE_OUTLIER_SCORES_SQL),
