@@ -155,3 +155,12 @@ def test_tables_stored_as_folders_stream_too(spark, sf001, work):
     got = catalog.streaming_trip_fares_join(spark, work).collect()
     want = catalog.trip_fares(spark, sf001).collect()
     assert _bag(got) == _bag(want)
+
+
+def test_registered_streams_are_exact_on_odd_rows(spark, odd):
+    joined = catalog.streaming_trip_fares_join(spark, odd).collect()
+    assert _bag(joined) == _bag(catalog.trip_fares(spark, odd).collect())
+    daily = catalog.streaming_daily_revenue(spark, odd).collect()
+    assert sorted(map(tuple, daily)) == sorted(map(tuple, catalog.daily_revenue(spark, odd).collect()))
+    dedupe = catalog.streaming_dedupe_trips(spark, odd).collect()
+    assert _bag(dedupe) == _bag(catalog.dedupe_trips(spark, odd).collect())
