@@ -60,3 +60,22 @@ def test_odd_rows_match_sql(name, spark, odd, duck_odd):
     job, sql = CASES[name]
     df = job(spark, odd)
     assert_rows_match(df.collect(), duck_odd.execute(sql).fetchall(), rel=1e-9, columns=df.columns)
+
+
+STREAM_CASES = {
+    "streaming_trip_fares_join": (catalog.streaming_trip_fares_join, "JOIN_TRIP_FARES_SQL"),
+    "streaming_daily_revenue": (catalog.streaming_daily_revenue, "DAILY_REVENUE_SQL"),
+    "streaming_dedupe_trips": (catalog.streaming_dedupe_trips, "DEDUPE_TRIPS_SQL"),
+    "streaming_negative_fare_alerts": (catalog.streaming_negative_fare_alerts, "NEGATIVE_FARES_SQL"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_streams_match_sql(name, spark, sf001, duck001):
+    from ridelens.plans import enrich, profiles
+    job, const = STREAM_CASES[name]
+    sql = next(getattr(m, const) for m in (enrich, profiles, quality) if hasattr(m, const))
+    df = job(spark, sf001)
+    want = duck001.execute(sql)
+    assert df.columns == [d[0] for d in want.description]
+    assert_rows_match(df.collect(), want.fetchall(), columns=df.columns)
