@@ -22,7 +22,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     shuffles per round are
     the grouped ``min`` steps, which combine partially per task first, so a
     right node with thousands of edges costs no single task more than its
-    share.  Labels only decrease, and the loop stops when a round changes none
+    share.  Each round also lets every left node take its label's label
+    (pointer jumping), so rounds grow with the logarithm of the graph's
+    diameter.  Labels only decrease, and the loop stops when a round changes none
     (one small count per round).  The label table is checkpointed to the
     shared checkpoint folder, so the plan does not grow with the rounds and a
     lost executor does not replay them.
@@ -42,6 +44,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
         by_right.unpersist()
 
 
+def _jump(labels: DataFrame, left: str) -> DataFrame:
+    """Replace each label by the smaller of it and its own label.
+
+    A label is a left node of the same component, so its label is too; taking
+    it halves the distance labels still have to travel, and a long chain of
+    shared taxis settles in a number of rounds that grows with the logarithm
+    of its length rather than with its length.
+    """
+    of_label = labels.select(F.col(left).alias("component"), F.col("component").alias("_next"))
+    return (labels.join(of_label, "component", "left")
+            .select(left, F.least("component", F.coalesce("_next", "component")).alias("component")))
+
+
 def _propagate(by_left, by_right, left, right, max_iterations, checkpoint_every):
     labels = by_left.select(left).distinct().withColumn("component", F.col(left))
     for i in range(max_iterations):
@@ -49,6 +64,7 @@ def _propagate(by_left, by_right, left, right, max_iterations, checkpoint_every)
                         .agg(F.min("component").alias("component")))
         new_labels = (by_right.join(right_labels, right).groupBy(left)
                       .agg(F.min("component").alias("component")))
+        new_labels = _jump(new_labels, left)
         if (i + 1) % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         changed = (new_labels.alias("n").join(labels.alias("o"), left)

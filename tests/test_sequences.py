@@ -86,3 +86,13 @@ def test_components_match_union_find(which, spark, sf001, odd):
     edges = [tuple(r) for r in spark.read.parquet(f"{folder}/trips.parquet")
              .select("hack_license", "medallion").distinct().collect()]
     assert sorted(tuple(r) for r in got) == sorted(_components_by_union_find(edges))
+
+
+def test_long_chain_of_shared_taxis_settles_in_few_rounds(spark):
+    from ridelens.operators.graph import bipartite_components
+    # a chain made up for the test: driver i and driver i+1 share taxi i
+    n = 64
+    edges = [(f"D{i:03d}", f"T{i:03d}") for i in range(n)] + [(f"D{i + 1:03d}", f"T{i:03d}") for i in range(n)]
+    df = spark.createDataFrame(edges, "hack_license string, medallion string")
+    labels = bipartite_components(df, "hack_license", "medallion", max_iterations=12).collect()
+    assert len(labels) == n + 1 and {r.component for r in labels} == {"D000"}
