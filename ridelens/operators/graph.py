@@ -50,7 +50,11 @@ def _jump(labels: DataFrame, left: str) -> DataFrame:
     A label is a left node of the same component, so its label is too; taking
     it halves the distance labels still have to travel, and a long chain of
     shared taxis settles in a number of rounds that grows with the logarithm
-    of its length rather than with its length.
+    of its length rather than with its length.  The join is keyed by label, so
+    in one large component all its nodes meet one key; the table holds one row
+    per left node (a driver population, not a ride count), its other side one
+    row per key, and it is broadcast when small or split by adaptive skew
+    handling when not.
     """
     of_label = labels.select(F.col(left).alias("component"), F.col("component").alias("_next"))
     return (labels.join(of_label, "component", "left")
