@@ -52,18 +52,22 @@ def join_fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
 # -- profiles ---------------------------------------------------------------------
 
 def fare_distribution(spark, folder):
+    """Trips per fare band, always one row per band and in band order."""
     return profiles.fare_distribution(trip_fares(spark, folder))
 
 
 def passenger_distribution(spark, folder):
+    """Trips per passenger count, every value kept, in numeric order with null first."""
     return profiles.passenger_distribution(trip_fares(spark, folder))
 
 
 def daily_revenue(spark, folder):
+    """Per pickup date: sum of fare + surcharge + tip, and sum of tolls, in exact cents."""
     return profiles.daily_revenue(trip_fares(spark, folder))
 
 
 def medallion_activity(spark, folder):
+    """Per taxi: trips, distinct calendar days driven, and trips per day driven."""
     return profiles.medallion_activity(trip_fares(spark, folder))
 
 
@@ -77,58 +81,71 @@ def negative_fare_count(spark, folder):
 
 
 def duplicate_pickups(spark, folder):
+    """Each (taxi, pickup second) with two or more joined trips, whoever drove, listed once."""
     return audits.duplicate_pickups(trip_fares(spark, folder))
 
 
 def missing_gps_rate(spark, folder):
+    """Per taxi: 100 * trips missing GPS / all its trips."""
     return audits.missing_gps_rate(trip_fares(spark, folder))
 
 
 def missing_gps_rate_pickup_longitude(spark, folder):
+    """Per taxi: 100 * trips with pickup longitude 0 / all its trips, clean taxis kept at 0."""
     return audits.missing_gps_rate(trip_fares(spark, folder), rule="pickup_longitude", keep_clean=True)
 
 
 def taxis_per_driver(spark, folder):
+    """Distinct taxis per driver, to find drivers who use several vehicles."""
     return audits.taxis_per_driver(trip_fares(spark, folder))
 
 
 # -- revenue ----------------------------------------------------------------------
 
 def revenue_by_vehicle_type(spark, folder):
+    """Per vehicle type: trips, fare revenue, the tip ratio and total tips."""
     return revenue.revenue_by_vehicle_type(fare_licenses(spark, folder))
 
 
 def revenue_by_vehicle_type_tip_over_fare(spark, folder):
+    """Per vehicle type: trips, fare revenue, the tip-over-fare ratio and total tips."""
     return revenue.revenue_by_vehicle_type(fare_licenses(spark, folder), tip_metric="tip_over_fare")
 
 
 def revenue_by_medallion_type(spark, folder):
+    """Per medallion type: trips, fare revenue and the tip ratio (see :func:`_tip_metric`)."""
     return revenue.revenue_by_medallion_type(fare_licenses(spark, folder))
 
 
 def revenue_by_medallion_type_fare_over_tip(spark, folder):
+    """Per medallion type: trips, fare revenue and the fare-over-tip ratio."""
     return revenue.revenue_by_medallion_type(fare_licenses(spark, folder), tip_metric="fare_over_tip")
 
 
 def top_agents(spark, folder):
+    """The ``k`` agents, grouped by name exactly as stored, with the most fare revenue."""
     return revenue.top_agents(fare_licenses(spark, folder))
 
 
 def top_agents_by_number(spark, folder):
+    """The ``k`` agent codes with the most fare revenue, with how many name spellings each has."""
     return revenue.top_agents_by_number(fare_licenses(spark, folder))
 
 
 # -- raw-record quality -----------------------------------------------------------
 
 def unmatched_trips(spark, folder):
+    """Trip keys of rides with no payment record; the inner join drops them silently."""
     return quality.unmatched_trips(tables.trips(spark, folder), tables.fares(spark, folder))
 
 
 def unmatched_fares(spark, folder):
+    """Trip keys of payment records with no ride record."""
     return quality.unmatched_fares(tables.trips(spark, folder), tables.fares(spark, folder))
 
 
 def repeated_trip_keys(spark, folder):
+    """Trip keys held by two or more rows of the rides or of the payments."""
     return quality.repeated_trip_keys(tables.trips(spark, folder), tables.fares(spark, folder))
 
 
@@ -138,90 +155,111 @@ def dedupe_trips(spark, folder):
 
 
 def trip_time_anomalies(spark, folder):
+    """Rides whose dropoff precedes pickup, or whose clock time and meter time differ by over 60 s."""
     return quality.trip_time_anomalies(tables.trips(spark, folder))
 
 
 def total_amount_mismatch(spark, folder):
+    """Payments whose charged total differs from fare + surcharge + tax + tip + tolls, in exact cents."""
     return quality.total_amount_mismatch(tables.fares(spark, folder))
 
 
 def implausible_speed(spark, folder):
+    """Rides whose distance over metered time means an average above ``max_mph``."""
     return quality.implausible_speed(tables.trips(spark, folder))
 
 
 def passenger_count_out_of_range(spark, folder):
+    """Rides per passenger count that is missing or outside ``low``..``high``."""
     return quality.passenger_count_out_of_range(tables.trips(spark, folder))
 
 
 def coordinates_out_of_area(spark, folder):
+    """Per taxi: rides, and rides with a recorded end outside the service area."""
     return quality.coordinates_out_of_area(tables.trips(spark, folder))
 
 
 def medallions_without_license(spark, folder):
+    """Taxis seen in rides with no licence record, and how many rides each has."""
     return quality.medallions_without_license(tables.trips(spark, folder), tables.licenses(spark, folder))
 
 
 def daily_quality_scorecard(spark, folder):
+    """Per pickup date: rides and counts of the main faults."""
     return quality.daily_quality_scorecard(tables.trips(spark, folder), tables.fares(spark, folder))
 
 
 def zero_distance_charged(spark, folder):
+    """Per taxi: joined trips of zero distance that still charged a positive fare."""
     return quality.zero_distance_charged(trip_fares(spark, folder))
 
 
 # -- trends -----------------------------------------------------------------------
 
 def hourly_trip_profile(spark, folder):
+    """Per (ISO weekday, hour of pickup): trips, fare revenue and mean distance."""
     return trends.hourly_trip_profile(trip_fares(spark, folder))
 
 
 def monthly_revenue_by_payment_type(spark, folder):
+    """Per (month, payment type): payments, fares, tips and totals charged, in exact cents."""
     return trends.monthly_revenue_by_payment_type(tables.fares(spark, folder))
 
 
 def driver_earnings(spark, folder):
+    """Per driver: joined trips, distinct days worked, fares, tips and totals charged."""
     return trends.driver_earnings(trip_fares(spark, folder))
 
 
 def top_drivers_per_month(spark, folder):
+    """For each month, the ``k`` drivers with the most fare + tip, ranked 1..k without gaps."""
     return trends.top_drivers_per_month(trip_fares(spark, folder))
 
 
 def tip_rate_by_payment_type(spark, folder):
+    """Per payment type: payments, how many tipped, and tips as a share of fares."""
     return trends.tip_rate_by_payment_type(tables.fares(spark, folder))
 
 
 def revenue_rollup_vendor_payment(spark, folder):
+    """Fare revenue per (vendor, payment type), per vendor, and in total."""
     return trends.revenue_rollup_vendor_payment(tables.fares(spark, folder))
 
 
 def monthly_payment_pivot(spark, folder):
+    """One row per month, fare revenue in one column per payment type plus ``other``."""
     return trends.monthly_payment_pivot(tables.fares(spark, folder))
 
 
 def rolling_7day_revenue(spark, folder):
+    """Per pickup date: revenue over that date and the six calendar days before it."""
     return trends.rolling_revenue(profiles.daily_revenue(trip_fares(spark, folder)))
 
 
 def daily_revenue_change(spark, folder):
+    """Change in revenue against the previous date present."""
     return trends.daily_revenue_change(profiles.daily_revenue(trip_fares(spark, folder)))
 
 
 def fare_per_mile_by_rate_code(spark, folder):
+    """Per rate code, over trips with distance and a fare: trips, miles and fare per mile."""
     return trends.fare_per_mile_by_rate_code(trip_fares(spark, folder))
 
 
 def drivers_per_medallion_day(spark, folder):
+    """Per taxi and pickup date: rides and distinct drivers sharing the taxi."""
     return trends.drivers_per_medallion_day(tables.trips(spark, folder))
 
 
 # -- positions --------------------------------------------------------------------
 
 def pickup_grid_counts(spark, folder):
+    """Rides and distinct taxis per pickup cell, over rides with a recorded pickup."""
     return geo.pickup_grid_counts(tables.trips(spark, folder))
 
 
 def origin_destination_flows(spark, folder):
+    """Rides between pickup and dropoff cells, with mean distance and duration."""
     return geo.origin_destination_flows(tables.trips(spark, folder))
 
 
@@ -234,10 +272,12 @@ def latest_license_per_medallion(spark, folder):
 
 
 def license_fleet_summary(spark, folder):
+    """Licensed taxis per (vehicle type, model year); a taxi counts in each of its combinations."""
     return licensing.license_fleet_summary(tables.licenses(spark, folder))
 
 
 def agent_name_variants(spark, folder):
+    """Agent names stored in several spellings that differ only in case or spacing."""
     return licensing.agent_name_variants(tables.licenses(spark, folder))
 
 
@@ -252,18 +292,22 @@ def license_snapshot_upsert(spark, folder):
 # -- approximate statistics -------------------------------------------------------
 
 def approx_fare_quantiles_by_vehicle_type(spark, folder):
+    """Per vehicle type: non-null fares and approximate fare quantiles (median, 90th, 99th)."""
     return approx.approx_fare_quantiles_by_vehicle_type(fare_licenses(spark, folder))
 
 
 def approx_distinct_drivers_per_day(spark, folder):
+    """Per pickup date: exact rides and an approximate count of distinct drivers."""
     return approx.approx_distinct_drivers_per_day(tables.trips(spark, folder))
 
 
 def approx_median_trip_time_by_hour(spark, folder):
+    """Per hour of pickup: rides with a metered time and its approximate median."""
     return approx.approx_median_trip_time_by_hour(tables.trips(spark, folder))
 
 
 def sampled_fare_mean_by_payment_type(spark, folder):
+    """Mean fare per payment type estimated from an independent per-row sample."""
     return approx.sampled_fare_mean_by_payment_type(tables.fares(spark, folder))
 
 
@@ -299,24 +343,29 @@ def quarantine_bad_lines(spark, folder):
 
 
 def landing_file_summary(spark, folder):
+    """Per delivered file: lines by kind, bad lines and lines repeating the one before."""
     return landing.file_summary(tables.landing_lines(spark, folder))
 
 
 def infer_landing_schema(spark, folder):
+    """Per source and column position: the header's name and a type inferred from the data."""
     return landing.infer_schema(tables.landing_lines(spark, folder))
 
 
 # -- drivers and taxis over time --------------------------------------------------
 
 def overlapping_trips(spark, folder):
+    """Rides whose taxi starts its next ride before this one has ended."""
     return drivers.overlapping_trips(tables.trips(spark, folder))
 
 
 def driver_shifts(spark, folder):
+    """Split each driver's rides into shifts separated by breaks longer than ``break_seconds``."""
     return drivers.driver_shifts(tables.trips(spark, folder))
 
 
 def driver_vehicle_components(spark, folder):
+    """Networks of drivers linked by the taxis they share."""
     return drivers.driver_vehicle_components(tables.trips(spark, folder))
 
 
@@ -339,6 +388,7 @@ def _table_stream(spark, folder, name, schema):
 
 
 def streaming_trip_lines_ingest(spark, folder):
+    """Stream delivered ride lines into a typed table and a quarantine table; return the typed rows."""
     root = fresh_folder(spark, "stream_trip_lines")
     lines = _table_stream(spark, folder, "landing_lines", schemas.LANDING_LINES)
     stream_jobs.trip_lines_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
@@ -353,11 +403,13 @@ def _stream_trip_fares(spark, folder, root):
 
 
 def streaming_trip_fares_join(spark, folder):
+    """Join rides and payments as both arrive; return the joined rows written."""
     root = fresh_folder(spark, "stream_trip_fares")
     return spark.read.schema(schemas.TRIP_FARES).parquet(_stream_trip_fares(spark, folder, root))
 
 
 def streaming_daily_revenue(spark, folder):
+    """Keep daily revenue and tolls up to date from the streamed join; return the newest value per date."""
     root = fresh_folder(spark, "stream_daily_revenue")
     joined = stream_jobs.read_stream(spark, _stream_trip_fares(spark, folder, root), schemas.TRIP_FARES,
                                      max_files_per_trigger=FILES_PER_BATCH)
@@ -366,6 +418,7 @@ def streaming_daily_revenue(spark, folder):
 
 
 def streaming_dedupe_trips(spark, folder):
+    """Emit each whole ride record once as rides arrive; return what was emitted."""
     root = fresh_folder(spark, "stream_dedupe_trips")
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.dedupe_trips(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -373,6 +426,7 @@ def streaming_dedupe_trips(spark, folder):
 
 
 def streaming_negative_fare_alerts(spark, folder):
+    """Append an alert for every arriving payment with a negative fare; return the alerts."""
     root = fresh_folder(spark, "stream_negative_fares")
     fares = _table_stream(spark, folder, "fares", schemas.FARES)
     stream_jobs.negative_fare_alerts(fares, f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -380,6 +434,7 @@ def streaming_negative_fare_alerts(spark, folder):
 
 
 def streaming_hourly_pickups_watermark(spark, folder):
+    """Count pickups per clock hour as rides arrive, each hour written once closed; return the closed hours."""
     root = fresh_folder(spark, "stream_hourly_pickups")
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.hourly_pickups(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -408,6 +463,7 @@ def export_fare_licenses_csv(spark, folder):
 
 
 def run_all_reports(spark, folder):
+    """Write both joins and every report to its own folder; return each report's row count."""
     return reports.run_all_reports(spark, tables.trips(spark, folder), tables.fares(spark, folder),
                                    tables.licenses(spark, folder), fresh_folder(spark, "reports"))
 
@@ -415,38 +471,47 @@ def run_all_reports(spark, folder):
 # -- learned models ---------------------------------------------------------------
 
 def fare_prediction(spark, folder):
+    """Predict the metered fare of November and December rides from distance, time and when."""
     return models.fare_prediction(trip_fares(spark, folder), fresh_folder(spark, "model_fare"))
 
 
 def tip_amount_prediction(spark, folder):
+    """Predict the tip of November and December card payments from the fare and the ride."""
     return models.tip_amount_prediction(trip_fares(spark, folder), fresh_folder(spark, "model_tip"))
 
 
 def trip_duration_prediction(spark, folder):
+    """Predict the metered duration of November and December rides from distance, place and time."""
     return models.trip_duration_prediction(tables.trips(spark, folder), fresh_folder(spark, "model_duration"))
 
 
 def pickup_location_clusters(spark, folder):
+    """Cluster recorded pickups inside the service area into ``k`` hot spots; assign each ride."""
     return models.pickup_location_clusters(tables.trips(spark, folder), fresh_folder(spark, "model_hot_spots"))
 
 
 def fare_outlier_scores(spark, folder):
+    """A robust z-score of every joined trip's fare within its peer group."""
     return outliers.fare_outlier_scores(trip_fares(spark, folder))
 
 
 def hourly_demand_forecast(spark, folder):
+    """Seasonal forecast: each future hour gets the mean pickups of the same weekday-hour"""
     return forecast.hourly_demand_forecast(tables.trips(spark, folder))
 
 
 # -- further audits ---------------------------------------------------------------
 
 def invalid_rate_codes(spark, folder):
+    """Rides per rate code that is missing or outside the tariffs in use, and how many taxis keyed it."""
     return quality.invalid_rate_codes(tables.trips(spark, folder))
 
 
 def surcharge_rule_mismatch(spark, folder):
+    """Payments whose recorded surcharge differs from the tariff for their pickup time."""
     return quality.surcharge_rule_mismatch(tables.fares(spark, folder))
 
 
 def suspended_medallion_trips(spark, folder):
+    """Taxis whose newest licence version is suspended, with their rides in the ride records."""
     return licensing.suspended_medallion_trips(tables.trips(spark, folder), tables.licenses(spark, folder))
