@@ -128,3 +128,44 @@ def test_ingest_job_fail_fast_stops_on_delivered_bad_line(spark, sf001):
     with pytest.raises(Exception, match="bad line"):
         catalog.ingest_trip_lines(spark, sf001, fail_fast=True)
     assert catalog.ingest_license_lines(spark, sf001, fail_fast=True).count() > 0
+
+
+def _infer_brute_force(rows):
+    """Per (source, position): header name and narrowest type of all non-empty data values."""
+    values, names = {}, {}
+    for r in sorted(rows, key=lambda r: r.line_id):
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if text == "":
+            continue
+        fields = next(csv.reader([text], quotechar='"', doublequote=True))
+        if fields and fields[0].strip(" ").lower() == "medallion":
+            for i, f in enumerate(fields[:landing.MAX_FIELDS]):
+                names.setdefault((r.source, i), f.strip(" "))
+            continue
+        for i, f in enumerate(fields[:landing.MAX_FIELDS]):
+            if f != "":
+                values.setdefault((r.source, i), []).append(f)
+
+    def kind(vals):
+        if not vals:
+            return "string"
+        if all(INT.match(v) and -2**31 <= int(v) < 2**31 for v in vals):
+            return "int"
+        if all(INT.match(v) and -2**63 <= int(v) < 2**63 for v in vals):
+            return "bigint"
+        if all(DOUBLE.match(v) for v in vals):
+            return "double"
+        if all(TS.match(v) and _value(v, schemas.TS)[0] is not None for v in vals):
+            return "timestamp_ntz"
+        return "string"
+
+    return {key: (name, kind(values.get(key, []))) for key, name in names.items()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_inferred_layout_matches_brute_force(which, spark, sf001, odd):
+    folder = sf001 if which == "sf001" else odd
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    got = {(r.source, r.position): (r.column_name, r.inferred_type)
+           for r in landing.infer_schema(lines).collect()}
+    assert got == _infer_brute_force(lines.collect())
