@@ -88,17 +88,3 @@ FROM trips t JOIN s USING (hack_license, pickup_datetime)
 GROUP BY t.hack_license, s.shift_start
 """
 
-DRIVER_VEHICLE_COMPONENTS_SQL = """
-WITH RECURSIVE
-  e AS (SELECT DISTINCT hack_license AS h, medallion AS m FROM trips),
-  shared AS (SELECT DISTINCT a.h AS a, b.h AS b FROM e a JOIN e b ON a.m = b.m),
-  reach(a, b) AS (SELECT a, b FROM shared
-                  UNION
-                  SELECT r.a, s.b FROM reach r JOIN shared s ON r.b = s.a),
-  comp AS (SELECT a AS hack_license, min(b) AS component_id, count(DISTINCT b) AS component_drivers
-           FROM reach GROUP BY a),
-  taxis AS (SELECT c.component_id, count(DISTINCT e.m) AS component_medallions
-            FROM comp c JOIN e ON e.h = c.hack_license GROUP BY c.component_id)
-SELECT c.hack_license, c.component_id, c.component_drivers, t.component_medallions
-FROM comp c JOIN taxis t ON c.component_id = t.component_id
-"""

@@ -39,10 +39,10 @@ def hourly_demand_forecast(trips: DataFrame, weeks: int = WEEKS_OF_HISTORY, hour
 
 HOURLY_DEMAND_FORECAST_SQL = """
 WITH hourly AS (SELECT date_trunc('hour', pickup_datetime) AS hour, count(*) AS pickups FROM trips GROUP BY 1),
-     last AS (SELECT max(hour) AS last_hour FROM hourly),
-     grid AS (SELECT last_hour + to_hours(CAST(s AS BIGINT)) AS forecast_hour FROM last, range(1, 169) t(s)),
-     look AS (SELECT forecast_hour, forecast_hour - to_hours(CAST(168 * w AS BIGINT)) AS hour
-              FROM grid, range(1, 9) k(w))
+     grid AS (SELECT (SELECT max(hour) FROM hourly) + to_hours(CAST(s AS BIGINT)) AS forecast_hour
+              FROM range(1, 169) t(s)),
+     offsets AS (SELECT forecast_hour, unnest(range(168, 168 * 9, 168)) AS back FROM grid),
+     look AS (SELECT forecast_hour, forecast_hour - to_hours(CAST(back AS BIGINT)) AS hour FROM offsets)
 SELECT forecast_hour, CAST(isodow(forecast_hour) AS INTEGER) AS weekday,
        CAST(hour(forecast_hour) AS INTEGER) AS hour,
        avg(coalesce(pickups, 0)) AS predicted_pickups, CAST(count(*) AS INTEGER) AS weeks_used

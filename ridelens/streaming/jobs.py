@@ -184,8 +184,9 @@ def hourly_pickups(trips: DataFrame, output: str, checkpoint: str, allowance: st
 
 # Reference SQL (DuckDB) for the hours a run over one batch of rides closes.
 CLOSED_HOURLY_PICKUPS_SQL = """
-WITH h AS (SELECT date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS num_pickups FROM trips GROUP BY 1),
-     m AS (SELECT max(pickup_datetime) AS newest FROM trips)
-SELECT hour_start, hour_start + INTERVAL 1 HOUR AS hour_end, num_pickups
-FROM h JOIN m ON hour_start + INTERVAL 1 HOUR <= newest - INTERVAL 2 HOUR
+SELECT date_trunc('hour', pickup_datetime) AS hour_start,
+       date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR AS hour_end, count(*) AS num_pickups
+FROM trips GROUP BY 1, 2
+HAVING date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR
+       <= (SELECT max(pickup_datetime) FROM trips) - INTERVAL 2 HOUR
 """
