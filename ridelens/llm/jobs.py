@@ -47,11 +47,12 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat an earlier document's, with their text."""
     docs = table(spark, folder, "documents")
-    found = passages.repeated_passages(docs)
-    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"), "text").distinct()
-    body = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    return found.join(texts, same).select("doc_id", "start", "end", "words", "first_doc_id", body.cast("string").alias("passage"))
+    found = passages.repeated_passages(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.collect_set(F.struct("start", "end", "words", "first_doc_id")).alias("found"))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash"))
+    each = docs.select("doc_id", "text").join(found, same).select("doc_id", F.col("text").cast("binary").alias("text"), F.inline("found"))
+    passage = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
+    return each.select("doc_id", "start", "end", "words", "first_doc_id", passage.cast("string").alias("passage"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,9 @@ from ridelens.llm.common import join_small, pack, stage, text_bytes, unpack
 # One random 16-bit number per byte value; the hash at a byte then depends on the last 16 bytes.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) & 0xFFFF for i in range(256)], np.uint16)
 
-# A chunk ends after a word in which the hash's five highest bits are zero: about every 32 bytes.
-MASK_SHIFT = 11
+# A chunk ends after a word in which the hash's four highest bits are zero: about every 16 bytes.
+# Up to two chunks and the hash's window are lost at the edges of a passage, some ten words.
+MASK_SHIFT = 12
 
 BLOCK_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
@@ -88,7 +89,7 @@ BLOCK = ("block long, n_keys long, keys binary, first binary, chunk_keys binary,
 REPEATS = "doc_id long, text_hash long, start long, end long, words long, first_doc_id long"
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 28) -> DataFrame:
     """Passages of ``min_words`` words or more that an earlier place already holds.
 
     A rolling hash over the last 16 bytes decides where chunks end, so chunks
@@ -140,7 +141,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     return answered.mapInArrow(passages, REPEATS)
 
 
-def cut_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def cut_passages(docs: DataFrame, min_words: int = 28) -> DataFrame:
     """The documents without their repeated passages (see :func:`repeated_passages`).
 
     All rows and columns stay; only ``text`` changes, and ``n_chars`` with it

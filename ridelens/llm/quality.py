@@ -16,10 +16,10 @@ WHITE = b" \t\n\r\x0b\x0c"
 # Rates that the adaptive limits judge, and the least distance of a limit from
 # the 90th (or 10th) percentile, for groups in which nearly all texts agree.
 RATES = {
-    "word_length": ("word_chars / n_words", 1.0),
+    "word_length": ("word_chars / n_words", 1.5),
     "symbol_rate": ("n_symbols / word_chars", 0.02),
-    "dup_line_rate": ("n_dup_lines / n_lines", 0.2),
-    "repeat_rate": ("n_repeat_words / n_words", 0.1),
+    "dup_line_rate": ("n_dup_lines / n_lines", 0.4),
+    "repeat_rate": ("n_repeat_words / n_words", 0.3),
 }
 TWO_SIDED = {"word_length"}
 

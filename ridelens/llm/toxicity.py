@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.common import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-EDGES = b".,;:!?\"'()[]{}<>|*_-#"
+EDGES = ".,;:!?\"'()[]{}<>|*_-#"
 
 # Features are hashed to this many weights.
 FEATURES = 1 << 18
@@ -32,7 +32,7 @@ WORDS_AT_ONCE = 1 << 21
 
 def word_features(word: bytes) -> tuple[int, int, int, int]:
     """Hashed features of a word: itself and its first letters."""
-    core = word.lower().strip(EDGES)
+    core = word.decode().lower().strip(EDGES)
     return tuple(xxhash.xxh32_intdigest(f, i) % FEATURES for i, f in enumerate((core, core[:4], core[:5], core[:6])))
 
 
@@ -87,6 +87,20 @@ def evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
     return 2 * float(term(toxic, all_toxic) + term(clean, all_clean))
 
 
+def _distinct(texts: list[bytes]) -> np.ndarray:
+    """Which texts are no near copy of an earlier one, by the smallest hash of their 3-word runs.
+
+    Copies of one toxic text would make all of its rare words look toxic.
+    """
+    seen, fresh = set(), np.zeros(len(texts), bool)
+    for i, text in enumerate(texts):
+        words = text.split()
+        least = min((xxhash.xxh64_intdigest(b" ".join(words[j:j + 3])) for j in range(max(1, len(words) - 2))))
+        fresh[i] = least not in seen
+        seen.add(least)
+    return fresh
+
+
 class ToxicityModel:
     """Feature weights, transitions and the step from marked words to a document score."""
 
@@ -105,13 +119,15 @@ class ToxicityModel:
         toxic = np.array(toxic, bool)
         if not toxic.any() or toxic.all():
             return self
+        fresh = _distinct(texts)
         numbers: dict[bytes, int] = {}
         texts = [[numbers.setdefault(w, len(numbers)) for w in t.split()] for t in texts]
         features = np.array([word_features(w) for w in numbers] or [(0,) * 4])
         seen = (Counter(), Counter())
-        for words, label in zip(texts, toxic):
-            seen[int(label)].update(np.unique(features[list(set(words))]).tolist() if words else ())
-        n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
+        for words, label, new in zip(texts, toxic, fresh):
+            if words and new:
+                seen[int(label)].update(np.unique(features[list(set(words))]).tolist())
+        n_toxic, n_clean = int((toxic & fresh).sum()), int((~toxic & fresh).sum())
         marks = np.array([f for f, n in seen[1].items() if evidence(n, seen[0][f], n_toxic, n_clean) >= EVIDENCE], int)
         marked = np.isin(features, marks).any(axis=1)
 
@@ -142,8 +158,8 @@ class ToxicityModel:
             step_square += slope ** 2
             self.transitions += 0.3 * slope / np.sqrt(step_square)
 
-        amount = np.log1p([p.sum() for p in self.words([self._emissions(features)[t] for t in texts])])
-        weight = np.where(toxic, 1 / n_toxic, 1 / n_clean)
+        amount = np.log1p([(p ** 2).sum() for p in self.words([self._emissions(features)[t] for t in texts])])
+        weight = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
         for _ in range(2000):
             error = weight * (toxic - _sigmoid(self.document[0] + self.document[1] * amount))
             self.document += 0.5 * np.array([error.sum(), (error * amount).sum()])
@@ -165,8 +181,8 @@ class ToxicityModel:
         return np.split(out, np.cumsum(lengths)[:-1])
 
     def score(self, chances: np.ndarray) -> float:
-        """Probability that a text is toxic, from the expected number of toxic words."""
-        return float(_sigmoid(self.document[0] + self.document[1] * np.log1p(chances.sum())))
+        """Probability that a text is toxic, from the number of likely toxic words."""
+        return float(_sigmoid(self.document[0] + self.document[1] * np.log1p((chances ** 2).sum())))
 
 
 class Emissions(dict):
