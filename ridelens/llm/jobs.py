@@ -102,8 +102,7 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model, learned from labelled documents outside the held-out fold."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(fold() != 0)
-    return toxicity.fit_toxicity(labelled)
+    return toxicity.fit_toxicity(docs, labels.where(fold() != 0))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from ridelens.llm.blocks import answers, corpus_totals, range_count, unpack_all
 from ridelens.llm.common import pack, stage, text_bytes, unpack
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 END, START = b"", b"\n"  # neither can be a word
 
 # Held-out tokens are counted per context frequency (powers of two) and per
 # quarter power of two of each estimate, so the weights are learned from a
 # table whose size doesn't depend on the corpus.
 GRID_STEPS = 4
-GRID_ZERO = -1000
+WIDTH = 1024  # positions on the grid; 0 stands for an estimate of 0
 EM_ROUNDS = 60
 
 BLOCK = ("block long, n_keys long, n_tokens long, train_tokens long, train_docs long, doc_ids array<long>, "
@@ -121,20 +121,20 @@ class Corpus:
         if held_out:
             kept = np.repeat(unpack(row["training"], np.uint8), counts) > 0
             word, pair, context, total = word[kept] - 1, pair[kept] - 1, context[kept] - 1, total - 1
-        bucket = np.frexp(context)[1]  # 0 for a context never seen
+        bucket = np.frexp(context)[1].astype(np.int64)  # 0 for a context never seen
         size = self.distinct + 1.0
         return bucket, pair * size / np.maximum(context, 1), word * size / max(total, 1)
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
     """Position on the logarithmic grid."""
-    with np.errstate(divide="ignore"):
-        return np.where(values > 0, np.round(GRID_STEPS * np.log2(values)), GRID_ZERO).astype(np.int32)
+    steps = np.round(GRID_STEPS * np.log2(np.maximum(values, 1e-30))).astype(np.int64)
+    return np.where(values > 0, steps + WIDTH // 2, 0)
 
 
 def mixture_weights(buckets, pair_cells, word_cells, tokens) -> np.ndarray:
     """Weights of pair, word and uniform estimate per context bucket, by expectation-maximisation."""
-    value = lambda c: np.where(c == GRID_ZERO, 0.0, np.exp2(c / GRID_STEPS))
+    value = lambda c: np.where(c == 0, 0.0, np.exp2((c - WIDTH // 2) / GRID_STEPS))
     parts = np.stack([value(pair_cells), value(word_cells), np.ones(len(tokens))], axis=1)
     weights = np.full((65, 3), 1 / 3)
     weights[0] = [0.0, 0.5, 0.5]  # an unseen context has no pairs
@@ -184,12 +184,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 bucket, pair, word = corpus.estimates(row, held_out=True)
-                cells, n = np.unique(np.stack([bucket, _cells(pair), _cells(word)]), axis=1, return_counts=True)
-                yield pa.record_batch([*map(pa.array, cells.astype(np.int32)), pa.array(n)], ["bucket", "pair", "word", "n"])
+                cells, n = np.unique((bucket * WIDTH + _cells(pair)) * WIDTH + _cells(word), return_counts=True)
+                yield pa.record_batch({"cell": pa.array(cells), "n": pa.array(n)})
 
-    held_out = counted.mapInArrow(held_out_cells, "bucket int, pair int, word int, n long")
-    cells = held_out.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
-    weights = mixture_weights(*(cells[c].to_numpy() for c in ("bucket", "pair", "word", "n")))
+    held_out = counted.mapInArrow(held_out_cells, "cell long, n long")
+    cells = held_out.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cell = cells["cell"].to_numpy()
+    weights = mixture_weights(cell // WIDTH ** 2, cell // WIDTH % WIDTH, cell % WIDTH, cells["n"].to_numpy())
 
     def scores(batches):
         for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -20,13 +21,13 @@ EDGES = ".,;:!?\"'()[]{}<>|*_-#"
 FEATURES = 1 << 18
 
 # The training sample: labelled texts of each kind, and the longest text taken (in characters).
-SAMPLE_DOCS = 1500
-SAMPLE_CHARS = 12_000
+SAMPLE_DOCS = 1000
+SAMPLE_CHARS = 8_000
 
 # Log-likelihood ratio from which a word or stem counts as a mark of toxic texts.
 EVIDENCE = 30.0
 
-ROUNDS = 30
+ROUNDS = 20
 WORDS_AT_ONCE = 1 << 21
 
 
@@ -82,9 +83,9 @@ def evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
     if toxic * all_clean <= clean * all_toxic:
         return 0.0
     rate = (toxic + clean) / (all_toxic + all_clean)
-    term = lambda seen, total: (seen * np.log(seen / (total * rate)) if seen else 0) + (
-        (total - seen) * np.log((total - seen) / (total * (1 - rate))) if total > seen else 0)
-    return 2 * float(term(toxic, all_toxic) + term(clean, all_clean))
+    term = lambda seen, total: (seen * log(seen / (total * rate)) if seen else 0) + (
+        (total - seen) * log((total - seen) / (total * (1 - rate))) if total > seen else 0)
+    return 2 * (term(toxic, all_toxic) + term(clean, all_clean))
 
 
 def _distinct(texts: list[bytes]) -> np.ndarray:
@@ -158,7 +159,8 @@ class ToxicityModel:
             step_square += slope ** 2
             self.transitions += 0.3 * slope / np.sqrt(step_square)
 
-        amount = np.log1p([(p ** 2).sum() for p in self.words([self._emissions(features)[t] for t in texts])])
+        odds = self._emissions(features)
+        amount = np.log1p([(p ** 2).sum() for p in self.words([odds[t] for t in texts])])
         weight = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
         for _ in range(2000):
             error = weight * (toxic - _sigmoid(self.document[0] + self.document[1] * amount))
@@ -215,19 +217,24 @@ def toxic_spans(text: str, chances: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, float(p)) for a, b, p, _ in spans]
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
-    """Fit the model on a bounded sample of ``text, toxic`` rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
+                 sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
+    """Fit the model on a bounded sample of labelled documents.
 
-    At most ``sample_docs`` texts of each label, none longer than
-    ``sample_chars``, are drawn by a hash of the text, so a rerun draws the
-    same; rows without a label or text take no part.  Without both labels the
-    model calls nothing toxic.
+    ``docs`` has ``doc_id, text`` and ``labels`` ``doc_id, toxic`` (0 or 1; other
+    rows take no part).  For each label, ``2 * sample_docs`` ids are drawn by
+    their hash, so a rerun draws the same, and sent to the tasks that read the
+    texts: no text is shuffled.  Of the texts up to ``sample_chars`` characters
+    at most ``sample_docs`` per label are used.  Without both labels the model
+    calls nothing toxic.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    counts = dict(rows.groupBy("toxic").count().collect())
-    short = rows.where(F.length("text") <= sample_chars).select("text", "toxic")
-    sample = [r for label in (0, 1) for r in
-              short.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()]
+    rows = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    sample = []
+    for label in (0, 1):
+        drawn = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample_docs)
+        texts = docs.select("doc_id", "text").where(F.length("text") <= sample_chars).join(F.broadcast(drawn), "doc_id")
+        sample += texts.orderBy(F.xxhash64("doc_id"), "text").limit(sample_docs).select("text", "toxic").collect()
     prior = np.log(max(counts.get(1, 0), 1) / max(counts.get(0, 0), 1))
     return ToxicityModel().fit([r.text.encode() for r in sample], [r.toxic for r in sample], prior)
 
