@@ -13,7 +13,7 @@ import inspect
 import sys
 
 from ridelens import catalog
-from ridelens.session import build_session
+from ridelens.session import STORE, build_session
 
 _HELPERS = {"trip_fares", "fare_licenses"}
 
@@ -28,6 +28,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("--data", help="folder holding trips, fares, licenses and landing_lines Parquet tables")
     parser.add_argument("--out", help="folder to write the result to (Parquet); prints it when omitted")
+    parser.add_argument("--store", help="folder where joined tables, models, the register and stream progress are kept")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
@@ -39,6 +40,8 @@ def main(argv=None) -> int:
     if not args.data:
         parser.error("--data is required")
     spark = build_session(master=args.master, app=f"ridelens {args.job}")
+    if args.store:
+        spark.conf.set(STORE, args.store)
     result = getattr(catalog, args.job)(spark, args.data)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

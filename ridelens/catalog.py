@@ -4,33 +4,53 @@ Every function takes ``(spark, folder)``, where ``folder`` holds
 ``trips.parquet``, ``fares.parquet``, ``licenses.parquet`` and
 ``landing_lines.parquet``.  Jobs that store a table write it under the
 session's shared work folder (``spark.checkpoint.dir``) and return what they
-read back.
+read back.  With ``spark.ridelens.store`` set they write there, under a fixed
+name, and later jobs find the joined tables, models, register and stream
+progress again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.plans import (approx, audits, drivers, enrich, exports, forecast, geo, licensing, models, outliers,
                            profiles, quality, reports, revenue, trends)
-from ridelens.session import fresh_folder
+from ridelens.session import STORE, fresh_folder, stored_folder
 from ridelens.sources import landing, tables
-from ridelens.sources.sinks import (is_folder, read_delimited, stage_table, write_delimited, write_lines,
+from ridelens.sources.sinks import (exists, is_folder, read_delimited, stage_table, write_delimited, write_lines,
                                     write_scalar)
 from ridelens.streaming import jobs as stream_jobs
 
 
-def trip_fares(spark: SparkSession, folder: str) -> DataFrame:
-    """The unordered ride-payment join, as the reports read it."""
+def _stored(spark: SparkSession, name: str, schema) -> DataFrame | None:
+    """A joined table that an earlier job left in the store, if there is one."""
+    if spark.conf.get(STORE, None) and exists(spark, f"{stored_folder(spark, name)}/_SUCCESS"):
+        return spark.read.schema(schema).parquet(stored_folder(spark, name))
+    return None
+
+
+def _join_trip_fares(spark, folder):
     return enrich.join_trip_fares(tables.trips(spark, folder), tables.fares(spark, folder))
 
 
-def fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The unordered payment-licence join, as the revenue reports read it."""
+def _join_fare_licenses(spark, folder):
     return enrich.join_fare_licenses(tables.fares(spark, folder), tables.licenses(spark, folder))
 
 
+def trip_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """The unordered ride-payment join, as the reports read it: the stored one, else joined now."""
+    stored = _stored(spark, "trip_fares", schemas.TRIP_FARES)
+    return _join_trip_fares(spark, folder) if stored is None else stored
+
+
+def fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The unordered payment-licence join, as the revenue reports read it: the stored one, else joined now."""
+    stored = _stored(spark, "fare_licenses", schemas.FARE_LICENSES)
+    return _join_fare_licenses(spark, folder) if stored is None else stored
+
+
 # -- the two joined tables, stored for later jobs ---------------------------------
 
 def join_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,13 +59,13 @@ def join_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
     The stored table is written as the join produces it; the one global sort is
     applied when reading it back, so the rows are sorted once, not twice.
     """
-    staged = stage_table(trip_fares(spark, folder), fresh_folder(spark, "trip_fares"))
+    staged = stage_table(_join_trip_fares(spark, folder), stored_folder(spark, "trip_fares"))
     return enrich.ordered(staged)
 
 
 def join_fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Join payments to licences, store the table for later jobs, return it read back in order."""
-    staged = stage_table(fare_licenses(spark, folder), fresh_folder(spark, "fare_licenses"))
+    staged = stage_table(_join_fare_licenses(spark, folder), stored_folder(spark, "fare_licenses"))
     return enrich.ordered(staged)
 
 
@@ -76,8 +96,9 @@ def medallion_activity(spark, folder):
 def negative_fare_count(spark, folder):
     """Count negative fares, write the count as a one-line text output, return it."""
     count = audits.negative_fare_count(trip_fares(spark, folder))
-    write_scalar(count, fresh_folder(spark, "negative_fare_count"))
-    return count
+    path = fresh_folder(spark, "negative_fare_count")
+    write_scalar(count, path)
+    return spark.read.text(path).select(F.col("value").cast("bigint").alias(count.columns[0]))
 
 
 def duplicate_pickups(spark, folder):
@@ -151,7 +172,7 @@ def repeated_trip_keys(spark, folder):
 
 def dedupe_trips(spark, folder):
     """Store the ride records without exact repeats and return the stored table."""
-    return stage_table(quality.dedupe_trips(tables.trips(spark, folder)), fresh_folder(spark, "trips_deduped"))
+    return stage_table(quality.dedupe_trips(tables.trips(spark, folder)), stored_folder(spark, "trips_deduped"))
 
 
 def trip_time_anomalies(spark, folder):
@@ -268,7 +289,7 @@ def origin_destination_flows(spark, folder):
 def latest_license_per_medallion(spark, folder):
     """Store the current licence snapshot and return it."""
     snapshot = licensing.latest_per_medallion(tables.licenses(spark, folder))
-    return stage_table(snapshot, fresh_folder(spark, "license_snapshot"))
+    return stage_table(snapshot, stored_folder(spark, "license_snapshot"))
 
 
 def license_fleet_summary(spark, folder):
@@ -283,7 +304,7 @@ def agent_name_variants(spark, folder):
 
 def license_snapshot_upsert(spark, folder):
     """Start a register from the licence table, merge the delivered licence lines into it, return it."""
-    register = fresh_folder(spark, "license_register")
+    register = stored_folder(spark, "license_register")
     licensing.upsert_register(spark, register, tables.licenses(spark, folder))
     delivered = landing.parse_source(tables.landing_lines(spark, folder), "licenses")
     return licensing.upsert_register(spark, register, delivered)
@@ -315,7 +336,7 @@ def sampled_fare_mean_by_payment_type(spark, folder):
 
 def _ingest(spark, folder, source, fail_fast):
     typed = landing.parse_source(tables.landing_lines(spark, folder), source, fail_fast=fail_fast)
-    return stage_table(typed, fresh_folder(spark, f"ingested_{source}"))
+    return stage_table(typed, stored_folder(spark, f"ingested_{source}"))
 
 
 def ingest_trip_lines(spark, folder, fail_fast: bool = False):
@@ -339,7 +360,7 @@ def ingest_license_lines(spark, folder, fail_fast: bool = False):
 def quarantine_bad_lines(spark, folder):
     """Store every bad delivered line in a quarantine table and return it."""
     bad = landing.bad_lines(tables.landing_lines(spark, folder))
-    return stage_table(bad, fresh_folder(spark, "quarantine"))
+    return stage_table(bad, stored_folder(spark, "quarantine"))
 
 
 def landing_file_summary(spark, folder):
@@ -389,7 +410,7 @@ def _table_stream(spark, folder, name, schema):
 
 def streaming_trip_lines_ingest(spark, folder):
     """Stream delivered ride lines into a typed table and a quarantine table; return the typed rows."""
-    root = fresh_folder(spark, "stream_trip_lines")
+    root = stored_folder(spark, "stream_trip_lines")
     lines = _table_stream(spark, folder, "landing_lines", schemas.LANDING_LINES)
     stream_jobs.trip_lines_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
     return stream_jobs.read_batches(spark, f"{root}/trips", stream_jobs.INGESTED_TRIPS)
@@ -404,13 +425,13 @@ def _stream_trip_fares(spark, folder, root):
 
 def streaming_trip_fares_join(spark, folder):
     """Join rides and payments as both arrive; return the joined rows written."""
-    root = fresh_folder(spark, "stream_trip_fares")
+    root = stored_folder(spark, "stream_trip_fares")
     return spark.read.schema(schemas.TRIP_FARES).parquet(_stream_trip_fares(spark, folder, root))
 
 
 def streaming_daily_revenue(spark, folder):
     """Keep daily revenue and tolls up to date from the streamed join; return the newest value per date."""
-    root = fresh_folder(spark, "stream_daily_revenue")
+    root = stored_folder(spark, "stream_daily_revenue")
     joined = stream_jobs.read_stream(spark, _stream_trip_fares(spark, folder, root), schemas.TRIP_FARES,
                                      max_files_per_trigger=FILES_PER_BATCH)
     stream_jobs.daily_revenue_updates(joined, f"{root}/daily", f"{root}/daily_checkpoint").awaitTermination()
@@ -419,15 +440,15 @@ def streaming_daily_revenue(spark, folder):
 
 def streaming_dedupe_trips(spark, folder):
     """Emit each whole ride record once as rides arrive; return what was emitted."""
-    root = fresh_folder(spark, "stream_dedupe_trips")
+    root = stored_folder(spark, "stream_dedupe_trips")
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.dedupe_trips(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(schemas.TRIPS).parquet(f"{root}/out")
+    return stream_jobs.read_batches(spark, f"{root}/out", schemas.TRIPS)
 
 
 def streaming_negative_fare_alerts(spark, folder):
     """Append an alert for every arriving payment with a negative fare; return the alerts."""
-    root = fresh_folder(spark, "stream_negative_fares")
+    root = stored_folder(spark, "stream_negative_fares")
     fares = _table_stream(spark, folder, "fares", schemas.FARES)
     stream_jobs.negative_fare_alerts(fares, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.FARES).parquet(f"{root}/out")
@@ -435,7 +456,7 @@ def streaming_negative_fare_alerts(spark, folder):
 
 def streaming_hourly_pickups_watermark(spark, folder):
     """Count pickups per clock hour as rides arrive, each hour written once closed; return the closed hours."""
-    root = fresh_folder(spark, "stream_hourly_pickups")
+    root = stored_folder(spark, "stream_hourly_pickups")
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.hourly_pickups(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/out")
@@ -472,27 +493,28 @@ def run_all_reports(spark, folder):
 
 def fare_prediction(spark, folder):
     """Predict the metered fare of November and December rides from distance, time and when."""
-    return models.fare_prediction(trip_fares(spark, folder), fresh_folder(spark, "model_fare"))
+    return models.fare_prediction(trip_fares(spark, folder), stored_folder(spark, "model_fare"))
 
 
 def tip_amount_prediction(spark, folder):
     """Predict the tip of November and December card payments from the fare and the ride."""
-    return models.tip_amount_prediction(trip_fares(spark, folder), fresh_folder(spark, "model_tip"))
+    return models.tip_amount_prediction(trip_fares(spark, folder), stored_folder(spark, "model_tip"))
 
 
 def trip_duration_prediction(spark, folder):
     """Predict the metered duration of November and December rides from distance, place and time."""
-    return models.trip_duration_prediction(tables.trips(spark, folder), fresh_folder(spark, "model_duration"))
+    return models.trip_duration_prediction(tables.trips(spark, folder), stored_folder(spark, "model_duration"))
 
 
 def pickup_location_clusters(spark, folder):
     """Cluster recorded pickups inside the service area into ``k`` hot spots; assign each ride."""
-    return models.pickup_location_clusters(tables.trips(spark, folder), fresh_folder(spark, "model_hot_spots"))
+    return models.pickup_location_clusters(tables.trips(spark, folder), stored_folder(spark, "model_hot_spots"))
 
 
 def fare_outlier_scores(spark, folder):
     """A robust z-score of every joined trip's fare within its peer group."""
-    return outliers.fare_outlier_scores(trip_fares(spark, folder))
+    rides = trip_fares(spark, folder).select(*outliers.COLUMNS)
+    return outliers.fare_outlier_scores(stage_table(rides, fresh_folder(spark, "scored_rides")))
 
 
 def hourly_demand_forecast(spark, folder):

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from ridelens.session import ensure_checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations: int = 200,
-                         checkpoint_every: int = 1) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` id of its connected component.
 
     ``edges`` holds (left, right) pairs.  Each round sends the current labels
@@ -38,7 +37,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     by_left = e.repartition(parts, left).persist(StorageLevel.MEMORY_AND_DISK)
     by_right = e.repartition(parts, right).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _propagate(by_left, by_right, left, right, max_iterations, checkpoint_every)
+        return _propagate(by_left, by_right, left, right)
     finally:
         by_left.unpersist()
         by_right.unpersist()
@@ -52,28 +51,27 @@ def _jump(labels: DataFrame, left: str) -> DataFrame:
     shared taxis settles in a number of rounds that grows with the logarithm
     of its length rather than with its length.  The join is keyed by label, so
     in one large component all its nodes meet one key; the table holds one row
-    per left node (a driver population, not a ride count), its other side one
-    row per key, and it is broadcast when small or split by adaptive skew
-    handling when not.
+    per left node (a driver population, not a ride count).  Its other side is
+    cut down to the nodes that are still some node's label: few once large
+    components form, so it is broadcast, or else split by adaptive skew handling.
     """
-    of_label = labels.select(F.col(left).alias("component"), F.col("component").alias("_next"))
+    in_use = labels.select("component").distinct()
+    of_label = (labels.select(F.col(left).alias("component"), F.col("component").alias("_next"))
+                .join(in_use, "component", "left_semi"))
     return (labels.join(of_label, "component", "left")
             .select(left, F.least("component", F.coalesce("_next", "component")).alias("component")))
 
 
-def _propagate(by_left, by_right, left, right, max_iterations, checkpoint_every):
+def _propagate(by_left, by_right, left, right):
     labels = by_left.select(left).distinct().withColumn("component", F.col(left))
-    for i in range(max_iterations):
+    while True:
         right_labels = (by_left.join(labels, left).groupBy(right)
                         .agg(F.min("component").alias("component")))
         new_labels = (by_right.join(right_labels, right).groupBy(left)
                       .agg(F.min("component").alias("component")))
-        new_labels = _jump(new_labels, left)
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
+        new_labels = _jump(new_labels, left).checkpoint()
         changed = (new_labels.alias("n").join(labels.alias("o"), left)
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
         labels = new_labels
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")

@@ -51,4 +51,5 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
                      *[c for c in right.columns if c not in keys])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in keys])
+    joined = left.join(r, reduce(lambda a, b: a & b, cond), how)
+    return joined.drop(*[f"_r_{c}" for c in keys])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.functions.text import canonical_name
-from ridelens.sources.sinks import exists, publish, remove_own_folder
+from ridelens.sources.sinks import exists, publish
 
 LICENSE_COLS = [n for n, _ in schemas.LICENSE_COLUMNS]
 VERSION = ["last_updated_date", "last_updated_time"]
@@ -104,23 +104,30 @@ FROM licenses WHERE agent_name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT agen
 def upsert_register(spark, register_path: str, delivered: DataFrame) -> DataFrame:
     """Merge delivered licence rows into the register stored at ``register_path``.
 
-    The merged register is written beside the current one and swapped in by
-    renames, so readers never see a half-written register; the replaced
-    version, which this call moved aside itself, is then deleted.  Merging
-    keeps the newest version per medallion, so rerunning with the same
-    delivery writes the same rows.  A missing register starts empty.
+    The register is a folder of numbered versions, of which the highest holds.
+    A merge writes a new one beside it and gives it its number by one rename,
+    so whenever a run stops, readers find a complete register.  Older versions
+    stay as its history.  Merging keeps the newest record per medallion, so
+    rerunning with the same delivery gives the same rows.  A missing register
+    starts empty.
     """
-    token = uuid.uuid4().hex
-    current = (spark.read.parquet(register_path).select(*LICENSE_COLS) if exists(spark, register_path)
-               else spark.createDataFrame([], schemas.LICENSES))
-    merged = merge_license_records(current, delivered)
-    staged = f"{register_path.rstrip('/')}-next-{token}"
-    merged.write.parquet(staged)
-    if exists(spark, register_path):
-        previous = f"{register_path.rstrip('/')}-previous-{token}"
-        publish(spark, register_path, previous)
-        publish(spark, staged, register_path)
-        remove_own_folder(spark, previous)
-    else:
-        publish(spark, staged, register_path)
-    return spark.read.parquet(register_path)
+    version = latest_version(spark, register_path)
+    current = read_register(spark, register_path) if version else spark.createDataFrame([], schemas.LICENSES)
+    staged = f"{register_path.rstrip('/')}/_next-{uuid.uuid4().hex}"
+    merge_license_records(current, delivered).write.parquet(staged)
+    publish(spark, staged, f"{register_path.rstrip('/')}/v{version + 1}")
+    return read_register(spark, register_path)
+
+
+def latest_version(spark, register_path: str) -> int:
+    """Number of the register's newest complete version; 0 if there is none."""
+    version = 0
+    while exists(spark, f"{register_path.rstrip('/')}/v{version + 1}"):
+        version += 1
+    return version
+
+
+def read_register(spark, register_path: str) -> DataFrame:
+    """The register as it stands now."""
+    path = f"{register_path.rstrip('/')}/v{latest_version(spark, register_path)}"
+    return spark.read.parquet(path).select(*LICENSE_COLS)

@@ -17,6 +17,10 @@ MAD_TO_SIGMA = 1.4826
 MIN_SPREAD = 0.5
 QUANTILE_ACCURACY = 10_000
 
+# What scoring needs of a joined trip; the table is read three times, so callers stage it.
+COLUMNS = ["medallion", "hack_license", "vendor_id", "pickup_datetime", "rate_code", "trip_distance",
+           "trip_time_in_secs", "fare_amount"]
+
 
 def _octave_bin(col: F.Column) -> F.Column:
     return F.when(col.isNull() | (col < 0), F.lit(-1)).otherwise(

@@ -95,14 +95,15 @@ def rolling_revenue(daily: DataFrame, days: int = 7) -> DataFrame:
     """Per date of ``daily``: revenue over that date and the ``days - 1`` calendar days before.
 
     Each date's revenue is sent to the dates it counts toward, then summed
-    there; only dates present in ``daily`` are reported.  This is a join and
-    a grouping, so no single task sees the whole calendar.
+    there; only dates present in ``daily``, which send to themselves, are
+    reported.  One grouping does it, so ``daily`` is computed once and no
+    single task sees the whole calendar.
     """
-    spread = daily.select(F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("date"),
-                          F.col("total_revenue"))
-    windows = spread.groupBy("date").agg(F.sum("total_revenue").cast(TOTAL_CENTS).alias("revenue_7d"),
-                                         F.count(F.lit(1)).cast("int").alias("days_present"))
-    return daily.select("date").join(windows, "date").select("date", "revenue_7d", "days_present")
+    ahead = F.posexplode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("days_ahead", "date")
+    return (daily.select(ahead, "total_revenue").groupBy("date")
+            .agg(F.sum("total_revenue").cast(TOTAL_CENTS).alias("revenue_7d"),
+                 F.count(F.lit(1)).cast("int").alias("days_present"), F.min("days_ahead").alias("nearest"))
+            .where("nearest = 0").select("date", "revenue_7d", "days_present"))
 
 
 def daily_revenue_change(daily: DataFrame) -> DataFrame:

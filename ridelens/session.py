@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # executor disk instead of on the JVM heap.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The setting that names the folder of stored results.
+STORE = "spark.ridelens.store"
+
 # Settings every job benefits from; none changes a result.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +64,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), "ridelens", purpose, uuid.uuid4().hex)
 
 
+def stored_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps what later jobs or later runs of it need.
+
+    With ``spark.ridelens.store`` set, that is a folder named after the purpose
+    in it: joined tables, models, the licence register and the progress of
+    streams are then found again, also by other sessions.  Without it, each
+    run has a folder of its own.
+    """
+    store = spark.conf.get(STORE, None)
+    return os.path.join(store, purpose) if store else fresh_folder(spark, purpose)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared work root."""
     if not spark.sparkContext.getCheckpointDir():

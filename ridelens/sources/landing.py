@@ -33,7 +33,6 @@ LAYOUTS = {
     "licenses": schemas.LICENSE_COLUMNS,
 }
 MAX_FIELDS = max(len(v) for v in LAYOUTS.values())
-_FIELDS_DDL = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -41,15 +40,16 @@ def field(i: int) -> Column:
     return F.col("fields")[f"f{i}"]
 
 
-def prepare(lines: DataFrame) -> DataFrame:
-    """Add ``text`` (carriage return dropped), ``kind``, ``field_count`` and parsed ``fields``."""
+def prepare(lines: DataFrame, fields: int = MAX_FIELDS) -> DataFrame:
+    """Add ``text`` (carriage return dropped), ``kind``, ``field_count`` and the first ``fields`` parsed fields."""
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    # Removing every quoted run leaves exactly the separators outside quotes.
-    unquoted = F.regexp_replace(F.col("text"), '"[^"]*"', "")
+    # Only a quote that opens a field quotes; without such fields, all commas left are separators.
+    unquoted = F.regexp_replace(F.col("text"), '(^|,)"(?:[^"]++|"")*+"', "$1")
+    ddl = ", ".join(f"f{i} STRING" for i in range(fields))
     return (lines.withColumn("text", text)
             .withColumn("field_count", F.size(F.split(unquoted, ",", -1)))
-            .withColumn("fields", F.from_csv(F.col("text"), _FIELDS_DDL, _CSV_OPTIONS))
+            .withColumn("fields", F.from_csv(F.col("text"), ddl, _CSV_OPTIONS))
             .withColumn("kind", F.when(F.col("text") == "", F.lit("blank"))
                         .when(F.lower(F.trim(field(0))) == "medallion", F.lit("header"))
                         .otherwise(F.lit("data"))))
@@ -87,9 +87,13 @@ def parse_source(lines: DataFrame, source: str, fail_fast: bool = False) -> Data
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every bad data line of every source, with its reason and the raw line text."""
-    return (prepare(lines).withColumn("reason", bad_reason()).where(F.col("reason").isNotNull())
-            .select("line_id", "source", "file_name", "line_no", "reason", "line"))
+    """Every bad data line of every source, with its reason and the raw line text.
+
+    The reason comes out of a generator, so the filter on it can't be pushed
+    below the parse, where it would parse each line once per field it tests.
+    """
+    reason = F.explode(F.array_compact(F.array(bad_reason()))).alias("reason")
+    return prepare(lines).select("line_id", "source", "file_name", "line_no", reason, "line")
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
@@ -123,11 +127,13 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     A column is the narrowest of int, bigint, double and timestamp_ntz that
     every non-empty value of the source's data lines parses as, else string.
     One aggregation per source counts, for every position, the values that
-    fail each candidate; the names come from the first header line.
+    fail each candidate; the names come from the first header line.  Lines may
+    have any number of fields; the longest is found first.
     """
-    prepared = prepare(lines)
+    fields = prepare(lines, 1).agg(F.max("field_count")).first()[0] or 1
+    prepared = prepare(lines, fields)
     aggs = []
-    for i in range(MAX_FIELDS):
+    for i in range(fields):
         v = field(i)
         present = v.isNotNull() & (v != "")
         aggs.append(F.count_if((F.col("kind") == "data") & present).alias(f"n{i}"))
@@ -138,7 +144,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
                              F.when(F.col("kind") == "header", F.col("line_id"))).alias(f"h{i}"))
     per_source = prepared.groupBy("source").agg(*aggs)
     entries = []
-    for i in range(MAX_FIELDS):
+    for i in range(fields):
         inferred = F.lit("string")
         for t, _ in reversed(_INFER_ORDER):
             inferred = F.when(F.col(f"x{i}_{t}") == 0, F.lit(t)).otherwise(inferred)
@@ -159,6 +165,7 @@ def read_with_inferred_schema(lines: DataFrame, source: str) -> DataFrame:
               .orderBy("position").select("position", "column_name", "inferred_type").collect())
     kinds = {"int": schemas.I, "bigint": schemas.L, "double": schemas.D, "timestamp_ntz": schemas.TS,
              "string": schemas.S}
-    prepared = prepare(lines.where(F.col("source") == source)).where(F.col("kind") == "data")
+    fields = max([1, *(r.position + 1 for r in layout)])
+    prepared = prepare(lines.where(F.col("source") == source), fields).where(F.col("kind") == "data")
     return prepared.select(*[parse_value(field(r.position), kinds[r.inferred_type]).alias(r.column_name)
                              for r in layout])

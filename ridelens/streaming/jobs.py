@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelens import schemas
 from ridelens.functions.money import TOTAL_CENTS, cents, sum_cents, sum_of_parts
-from ridelens.functions.time import event_time, wall_clock
+from ridelens.functions.time import calendar_date, event_time, wall_clock
+from ridelens.operators.joins import join_null_safe
 from ridelens.sources import landing
+from ridelens.sources.sinks import exists
 
 # Records may arrive this long after records with later pickups.
 LATENESS = "31 days"
@@ -104,21 +106,19 @@ def trip_fares_join(trips: DataFrame, fares: DataFrame, output: str, checkpoint:
 
 # -- daily revenue kept up to date ------------------------------------------------------
 
-def daily_revenue_updates(trip_fares: DataFrame, output: str, checkpoint: str, lateness: str = LATENESS,
+def daily_revenue_updates(trip_fares: DataFrame, output: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Per pickup date, revenue and tolls updated as joined trips arrive.
+    """Per pickup date, revenue and tolls updated as joined trips arrive, however late.
 
-    Dates are one-day event-time windows, so their state is dropped once the
-    watermark passes them.  After each batch the dates it changed are written
-    to a folder named after the batch id; :func:`latest_daily_revenue` reads the
-    newest value of every date.
+    State is one row per calendar date and is never dropped, so no watermark
+    is needed and files may hold any mix of dates.  After each batch the dates
+    it changed are written to a folder named after the batch id;
+    :func:`latest_daily_revenue` reads the newest value of every date.
     """
-    by_day = (_with_event_time(trip_fares, lateness)
-              .groupBy(F.window(EVENT, "1 day"))
+    by_day = (trip_fares.groupBy(calendar_date("pickup_datetime").alias("date"))
               .agg(F.sum(sum_of_parts("fare_amount", "surcharge", "tip_amount")).cast(TOTAL_CENTS)
                    .alias("total_revenue"),
-                   sum_cents("tolls_amount").alias("total_tolls"))
-              .select(F.to_date(wall_clock(F.col("window.start"))).alias("date"), "total_revenue", "total_tolls"))
+                   sum_cents("tolls_amount").alias("total_tolls")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
@@ -147,16 +147,30 @@ def latest_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
 
 # -- repeated rides removed as they arrive ------------------------------------------------
 
-def dedupe_trips(trips: DataFrame, output: str, checkpoint: str, lateness: str = LATENESS,
-                 available_now: bool = True) -> StreamingQuery:
-    """Emit each whole ride record once, the first time it arrives.
+def dedupe_trips(trips: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Emit each whole ride record once, the first time it arrives, however late.
 
-    The seen-set is keyed by the whole row, which includes the pickup time, so
-    entries are dropped once the watermark passes them.
+    A batch's distinct rows are held against what earlier batches wrote for
+    the same pickup dates, so there is no state to expire.  Output lies in one
+    folder per batch, partitioned by pickup date; a replayed batch overwrites
+    its own folder and ignores what that held.  :func:`read_batches` reads it.
     """
     cols = [n for n, _ in schemas.TRIP_COLUMNS]
-    unique = _with_event_time(trips, lateness).dropDuplicates(cols + [EVENT]).select(*cols)
-    return _start(unique, checkpoint, available_now, output=output)
+    spark = trips.sparkSession
+    written = T.StructType(schemas.TRIPS.fields + [T.StructField("batch_id", T.LongType()),
+                                                   T.StructField("pickup_date", T.DateType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*cols).distinct().withColumn("pickup_date", calendar_date("pickup_datetime"))
+        if batch_id and exists(spark, output):
+            # at most one value per calendar date; they select the folders to read
+            dates = [r[0] for r in batch.select(calendar_date("pickup_datetime")).distinct().collect()]
+            before = spark.read.schema(written).parquet(output).where(
+                (F.col("batch_id") < batch_id) & F.col("pickup_date").isin(dates))
+            fresh = join_null_safe(fresh, before.select(*cols), cols, "left_anti")
+        fresh.hint("rebalance", "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(_batch_folder(output, batch_id))
+
+    return _start(trips, checkpoint, available_now, batch_writer=write_batch)
 
 
 # -- alerts -----------------------------------------------------------------------------

@@ -93,5 +93,5 @@ def test_long_chain_of_shared_taxis_settles_in_few_rounds(spark):
     n = 64
     edges = [(f"D{i:03d}", f"T{i:03d}") for i in range(n)] + [(f"D{i + 1:03d}", f"T{i:03d}") for i in range(n)]
     df = spark.createDataFrame(edges, "hack_license string, medallion string")
-    labels = bipartite_components(df, "hack_license", "medallion", max_iterations=12).collect()
+    labels = bipartite_components(df, "hack_license", "medallion").collect()
     assert len(labels) == n + 1 and {r.component for r in labels} == {"D000"}

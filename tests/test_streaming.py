@@ -54,9 +54,8 @@ def _run_twice(start_query, source_paths, inbox, first):
         start_query().awaitTermination()
 
 
-# The odd-rows copy keeps its rows in no arrival order (some are a year behind
-# newer ones), beyond the lateness the streams allow, so it arrives as one file.
-@pytest.mark.parametrize("which,chunks,first", [("sf001", CHUNKS, 2), ("odd", 1, 1)])
+# The odd-rows copy keeps its rows in no arrival order: some are a year behind newer ones.
+@pytest.mark.parametrize("which,chunks,first", [("sf001", CHUNKS, 2), ("odd", 5, 2)])
 def test_dedupe_restart_emits_each_row_once(which, chunks, first, spark, sf001, odd, work):
     folder = sf001 if which == "sf001" else odd
     src = _arrivals(folder, "trips", f"{work}/src", chunks=chunks)
@@ -67,7 +66,7 @@ def test_dedupe_restart_emits_each_row_once(which, chunks, first, spark, sf001,
         return jobs.dedupe_trips(stream, out, cp)
 
     _run_twice(start, [src], [inbox], first=first)
-    got = spark.read.schema(schemas.TRIPS).parquet(out).collect()
+    got = jobs.read_batches(spark, out, schemas.TRIPS).collect()
     want = catalog.dedupe_trips(spark, folder).collect()
     assert _bag(got) == _bag(want)
     assert max(_bag(got).values()) == 1
@@ -107,6 +106,15 @@ def test_daily_revenue_stream_equals_batch(spark, sf001, work):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_daily_revenue_is_exact_when_every_file_spans_the_year(spark, sf001, work):
+    catalog.trip_fares(spark, sf001).repartition(200).write.parquet(f"{work}/tf")
+    stream = jobs.read_stream(spark, f"{work}/tf", schemas.TRIP_FARES, max_files_per_trigger=64)
+    jobs.daily_revenue_updates(stream, f"{work}/daily", f"{work}/cp").awaitTermination()
+    got = jobs.latest_daily_revenue(spark, f"{work}/daily").collect()
+    want = profiles.daily_revenue(catalog.trip_fares(spark, sf001)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_negative_fare_alerts_restart(spark, odd, work):
     src = _arrivals(odd, "fares", f"{work}/src")
     inbox, out, cp = f"{work}/inbox", f"{work}/out", f"{work}/cp"
