@@ -141,7 +141,7 @@ def mixture_weights(buckets, pair_cells, word_cells, tokens) -> np.ndarray:
     for _ in range(EM_ROUNDS):
         share = weights[buckets] * parts
         share *= (tokens / share.sum(axis=1))[:, None]
-        total = np.stack([np.bincount(buckets, share[:, i], 65) for i in range(3)], axis=1)
+        total = np.stack([np.bincount(buckets, share[:, i], 65) for i in range(3)], axis=1).astype(float)
         # one pretended token per estimate keeps every weight positive and sets buckets without tokens
         total += [[0.0, 1.0, 1.0]] + [[1.0, 1.0, 1.0]] * 64
         weights = total / total.sum(axis=1, keepdims=True)

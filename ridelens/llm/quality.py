@@ -73,7 +73,7 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     groups = stage(sketches, "quality-sketches")
     merged = [F.kll_merge_agg_double(r, F.lit(SKETCH_SIZE)).alias(r) for r in RATES]
     languages = groups.groupBy("lang").agg(F.sum("texts").alias("texts"), *merged)
-    everyone = groups.agg(F.sum("texts").alias("texts"), *merged)
+    everyone = groups.agg(F.sum("texts").alias("texts"), *merged).where("texts > 0")
 
     def limits(level: DataFrame, keys) -> DataFrame:
         cols = []
