@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.plans import (approx, audits, drivers, enrich, exports, forecast, geo, licensing, models, outliers,
-                           profiles, quality, reports, revenue, trends)
+                           profiles, quality, reports, revenue, timelines, trends)
 from ridelens.session import STORE, fresh_folder, stored_folder
 from ridelens.sources import landing, tables
 from ridelens.sources.sinks import (exists, is_folder, read_delimited, stage_table, write_delimited, write_lines,
@@ -537,3 +537,21 @@ def surcharge_rule_mismatch(spark, folder):
 def suspended_medallion_trips(spark, folder):
     """Taxis whose newest licence version is suspended, with their rides in the ride records."""
     return licensing.suspended_medallion_trips(tables.trips(spark, folder), tables.licenses(spark, folder))
+
+
+# -- records matched by time -------------------------------------------------------
+
+def fares_with_license_in_force(spark, folder):
+    """Store each payment with the licence version in force at its pickup, for revenue reports; return it."""
+    matched = timelines.fares_with_license_in_force(tables.fares(spark, folder), tables.licenses(spark, folder))
+    return stage_table(matched, stored_folder(spark, "fares_in_force"))
+
+
+def recover_unmatched_payments(spark, folder):
+    """Unmatched rides and payments whose pickup times or vendors differ only slightly."""
+    return timelines.recover_unmatched_payments(tables.trips(spark, folder), tables.fares(spark, folder))
+
+
+def fleet_occupancy_by_hour(spark, folder):
+    """Per clock hour: how many taxis carried passengers, and for how many seconds in all."""
+    return timelines.fleet_occupancy_by_hour(tables.trips(spark, folder))

@@ -3,11 +3,14 @@
 import pytest
 
 from ridelens import catalog
-from ridelens.plans import forecast, geo, licensing, outliers, quality, trends
+from ridelens.plans import forecast, geo, licensing, outliers, quality, timelines, trends
 from ridelens.streaming import jobs as stream_jobs
 from tests.compare import assert_rows_match
 
 CASES = {
+    "fares_with_license_in_force": (catalog.fares_with_license_in_force, timelines.FARES_WITH_LICENSE_IN_FORCE_SQL),
+    "recover_unmatched_payments": (catalog.recover_unmatched_payments, timelines.RECOVER_UNMATCHED_PAYMENTS_SQL),
+    "fleet_occupancy_by_hour": (catalog.fleet_occupancy_by_hour, timelines.FLEET_OCCUPANCY_BY_HOUR_SQL),
     "unmatched_trips": (catalog.unmatched_trips, quality.UNMATCHED_TRIPS_SQL),
     "unmatched_fares": (catalog.unmatched_fares, quality.UNMATCHED_FARES_SQL),
     "repeated_trip_keys": (catalog.repeated_trip_keys, quality.REPEATED_TRIP_KEYS_SQL),
