@@ -190,7 +190,7 @@ class ToxicityModel:
 class Emissions(dict):
     """Log odds of words by their features, computed once each."""
 
-    LIMIT = 1_000_000
+    LIMIT = 250_000
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
