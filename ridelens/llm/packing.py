@@ -40,7 +40,7 @@ class WordIds(dict):
     they are.
     """
 
-    WORDS, PARTS = 250_000, 500_000  # entries held at once; then that cache starts anew
+    WORDS, PARTS = 250_000, 1_000_000  # entries held at once; then that cache starts anew
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, tokenizer_json: str):
