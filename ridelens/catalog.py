@@ -11,15 +11,17 @@ progress again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import schemas
-from ridelens.plans import (approx, audits, drivers, enrich, exports, forecast, geo, licensing, models, outliers,
-                           profiles, quality, reports, revenue, timelines, trends)
+from ridelens.plans import (approx, audits, deliveries, drivers, enrich, exports, forecast, geo, licensing, models,
+                           outliers, profiles, quality, reports, revenue, timelines, trends)
 from ridelens.session import STORE, fresh_folder, stored_folder
 from ridelens.sources import landing, tables
-from ridelens.sources.sinks import (exists, is_folder, read_delimited, stage_table, write_delimited, write_lines,
+from ridelens.sources.sinks import (exists, is_folder, publish, read_delimited, stage_table, write_delimited, write_lines,
                                     write_scalar)
 from ridelens.streaming import jobs as stream_jobs
 
@@ -27,16 +29,27 @@ from ridelens.streaming import jobs as stream_jobs
 def _stored(spark: SparkSession, name: str, schema) -> DataFrame | None:
     """A joined table that an earlier job left in the store, if there is one."""
     if spark.conf.get(STORE, None) and exists(spark, f"{stored_folder(spark, name)}/_SUCCESS"):
-        return spark.read.schema(schema).parquet(stored_folder(spark, name))
+        return _with_loads(spark, spark.read.schema(schema).parquet(stored_folder(spark, name)), name)
     return None
 
 
+def _with_loads(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """A table with the rows that ``load_delivery`` added to it in the store."""
+    if not spark.conf.get(STORE, None):
+        return table
+    loads = stored_folder(spark, "loads")
+    added = [f"{loads}/v{i + 1}/{name}" for i in range(licensing.latest_version(spark, loads))]
+    added = [path for path in added if exists(spark, path)]
+    return table.unionByName(spark.read.schema(table.schema).parquet(*added)) if added else table
+
+
 def _join_trip_fares(spark, folder):
     return enrich.join_trip_fares(tables.trips(spark, folder), tables.fares(spark, folder))
 
 
 def _join_fare_licenses(spark, folder):
-    return enrich.join_fare_licenses(tables.fares(spark, folder), tables.licenses(spark, folder))
+    fares = _with_loads(spark, tables.fares(spark, folder), "fares")
+    return enrich.join_fare_licenses(fares, tables.licenses(spark, folder))
 
 
 def trip_fares(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +376,44 @@ def quarantine_bad_lines(spark, folder):
     return stage_table(bad, stored_folder(spark, "quarantine"))
 
 
+def load_delivery(spark, folder, delivery: str | None = None):
+    """Add delivered rides and payments to the tables and report revenue per date after the load.
+
+    ``delivery`` is a folder with raw ``trips.csv`` and ``fares.csv`` (each a
+    file or a folder of files, with headers); without it the delivered lines
+    table is loaded.  Bad lines go to the quarantine table.  A load stores only
+    the rows that it adds to rides, payments and their join, under a number of
+    its own that it gets by one rename: a run that stops leaves nothing behind,
+    and the same delivery again adds nothing.  With a store, later jobs read
+    the joined table with all loads; rerun ``join_fare_licenses`` to renew that one.
+    """
+    if delivery:
+        found = {s: f"{delivery}/{s}.csv" for s in ("trips", "fares") if exists(spark, f"{delivery}/{s}.csv")}
+        lines = landing.delivered_files(spark, found)
+    else:
+        lines = tables.landing_lines(spark, folder)
+    stage_table(landing.bad_lines(lines), stored_folder(spark, "quarantine"))
+
+    joined = _stored(spark, "trip_fares", schemas.TRIP_FARES)
+    if joined is None:
+        joined = stage_table(_join_trip_fares(spark, folder), stored_folder(spark, "trip_fares"))
+    loads = stored_folder(spark, "loads")
+    version = licensing.latest_version(spark, loads)
+    writing = f"{loads}/_next-{uuid.uuid4().hex}"
+    held, new = {}, {}
+    for name in ("trips", "fares"):
+        held[name] = _with_loads(spark, tables.read_table(spark, folder, name), name)
+        delivered = landing.parse_source(lines, name, skip_bad=True).drop("file_name", "line_no").distinct()
+        delivered = stage_table(delivered, fresh_folder(spark, f"delivered_{name}"))
+        new[name] = stage_table(deliveries.new_rows(held[name], delivered), f"{writing}/{name}")
+    added = stage_table(deliveries.added_trip_fares(held["trips"], held["fares"], new["trips"], new["fares"]),
+                        f"{writing}/trip_fares")
+    if not (new["trips"].isEmpty() and new["fares"].isEmpty()):
+        publish(spark, writing, f"{loads}/v{version + 1}")
+        added = spark.read.schema(schemas.TRIP_FARES).parquet(f"{loads}/v{version + 1}/trip_fares")
+    return deliveries.revenue_after_load(joined, added)
+
+
 def landing_file_summary(spark, folder):
     """Per delivered file: lines by kind, bad lines and lines repeating the one before."""
     return landing.file_summary(tables.landing_lines(spark, folder))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import schemas
@@ -70,11 +70,26 @@ def bad_reason(source: Column | None = None) -> Column:
     return F.when(F.col("kind") == "data", reason)
 
 
-def parse_source(lines: DataFrame, source: str, fail_fast: bool = False) -> DataFrame:
+def delivered_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Raw CSV files as a line table; ``paths`` names a file or folder for each source.
+
+    Lines keep their carriage returns.  Files hold no line numbers or arrival
+    times, so those columns are null.
+    """
+    read = [spark.read.option("lineSep", "\n").text(path)
+            .select(F.lit(source).alias("source"), F.col("_metadata.file_name").alias("file_name"),
+                    F.col("value").alias("line")) for source, path in paths.items()]
+    lines = reduce(DataFrame.unionByName, read).withColumn("line_id", F.monotonically_increasing_id())
+    return lines.select(*[(F.col(n) if n in lines.columns else F.lit(None).cast(t)).alias(n)
+                          for n, t in schemas.LANDING_COLUMNS])
+
+
+def parse_source(lines: DataFrame, source: str, fail_fast: bool = False, skip_bad: bool = False) -> DataFrame:
     """Typed rows of one source's data lines, with ``file_name`` and ``line_no``.
 
     Header copies and blank lines are dropped; bad values become null and the
-    row stays.  With ``fail_fast`` the job stops at the first bad line.
+    row stays.  With ``fail_fast`` the job stops at the first bad line; with
+    ``skip_bad`` bad lines are left out.
     """
     layout = LAYOUTS[source]
     prepared = prepare(lines.where(F.col("source") == source)).where(F.col("kind") == "data")
@@ -82,6 +97,9 @@ def parse_source(lines: DataFrame, source: str, fail_fast: bool = False) -> Data
         bad = (F.col("field_count") != len(layout)) | _bad_value(layout)
         message = F.concat(F.lit("bad line: "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
         prepared = prepared.where(F.when(bad, F.raise_error(message)).isNull())
+    if skip_bad:  # by a generator, as in bad_lines
+        good = F.when(bad_reason().isNull(), F.lit(True))
+        prepared = prepared.withColumn("good", F.explode(F.array_compact(F.array(good))))
     return prepared.select("file_name", "line_no",
                            *[parse_value(field(i), kind).alias(name) for i, (name, kind) in enumerate(layout)])
 
