@@ -42,6 +42,7 @@ class WordIds(dict):
 
     WORDS, PARTS = 250_000, 1_000_000  # entries held at once; then that cache starts anew
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    PLAIN = bytes(range(0x21, 0xC4))  # the UTF-8 bytes of printable Latin-1
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -52,6 +53,7 @@ class WordIds(dict):
         self.letters = {i: byte_level.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
         self.plain = '"use_regex":false' in re.sub(r"\s", "", tokenizer_json) and self._splits_alike()
         self.parts: dict[str, bytes] = {}
+        self.sentence_ends = sentence_ends(self.tokenizer)
 
     def _splits_alike(self) -> bool:
         """Whether the fast way gives this tokenizer's ids on a few telling words."""
@@ -63,22 +65,23 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _fast(self, word: str) -> bytes:
-        found = []
-        for part in self.SPLIT.findall(word.lower()):
-            ids = self.parts.get(part)
-            if ids is None:
-                if len(self.parts) >= self.PARTS:
-                    self.parts.clear()
-                tokens = self.tokenizer.model.tokenize(part.translate(self.letters))
-                ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
-            found.append(ids)
-        return b"".join(found)
+        word = word.lower()
+        if word.isalpha():
+            return self.parts.get(word) or self._part(word)
+        return b"".join([self.parts.get(part) or self._part(part) for part in self.SPLIT.findall(word)])
+
+    def _part(self, part: str) -> bytes:
+        if len(self.parts) >= self.PARTS:
+            self.parts.clear()
+        tokens = self.tokenizer.model.tokenize(part.translate(self.letters))
+        ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.WORDS:
             self.clear()
         text = word.decode("utf-8")
-        plain = self.plain and max(text) < "Ā" and min(text) > " " and "<|" not in text
+        plain = self.plain and not word.translate(None, self.PLAIN) and b"<|" not in word
         ids = self[word] = self._fast(text) if plain else self._slow(text)
         return ids
 
@@ -208,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
     def pack_partition(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         cache = _cached(tokenizer_json)
-        packer = Packer(sentence_ends(cache.tokenizer), max_tokens, TaskContext.get().partitionId() << 36)
+        packer = Packer(cache.sentence_ends, max_tokens, TaskContext.get().partitionId() << 36)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
