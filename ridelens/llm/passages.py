@@ -19,6 +19,10 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) & 0xFFFF for i in range(256)
 # Up to two chunks and the hash's window are lost at the edges of a passage, some ten words.
 MASK_SHIFT = 12
 
+# Text that repeats itself may never meet that condition: past this many bytes without a hit, every
+# word is a chunk, whose digest covers these bytes. Copies are cut alike, as only the bytes just before count.
+QUIET = 48
+
 BLOCK_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
 WHITE = np.zeros(256, bool)
@@ -35,17 +39,20 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunk_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each chunk: whole words, without the white space around them."""
+def chunk_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each chunk, whole words without the white space around them, and where its digest starts."""
     white = WHITE[data]
     step = np.diff(white.astype(np.int8), prepend=1, append=1)
     word_starts, word_ends = np.flatnonzero(step == -1), np.flatnonzero(step == 1)
     if not len(word_starts):
-        return word_starts, word_ends
+        return word_starts, word_ends, word_starts
     hits = np.flatnonzero(gear_hash(data) >> MASK_SHIFT == 0)
     last = np.unique(np.searchsorted(word_ends, hits, "right"))  # the word a hit lies in, or the one after it
-    last = np.union1d(last[last < len(word_ends)], len(word_ends) - 1)
-    return word_starts[np.concatenate([[0], last[:-1] + 1])], word_ends[last]
+    before = np.searchsorted(hits, word_ends)  # hits up to each word's end
+    quiet = word_ends - np.concatenate([[0], hits])[before] > QUIET
+    last = np.unique(np.concatenate([last[last < len(word_ends)], np.flatnonzero(quiet), [len(word_ends) - 1]]))
+    starts, ends = word_starts[np.concatenate([[0], last[:-1] + 1])], word_ends[last]
+    return starts, ends, np.where(quiet[last], np.minimum(starts, ends - QUIET), starts)
 
 
 def _blocks(batches):
@@ -72,10 +79,11 @@ def _blocks(batches):
     for batch in batches:
         for doc_id, digest, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             text = text.as_py()
-            starts, ends = chunk_bounds(np.frombuffer(text, np.uint8))
-            chunks = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks))
-            held.append((doc_id, digest, digests, starts, ends, np.array([len(c.split()) for c in chunks], np.uint32)))
+            starts, ends, reads = chunk_bounds(np.frombuffer(text, np.uint8))
+            stops = ends.tolist()
+            digests = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(reads.tolist(), stops)), np.uint64, len(ends))
+            words = np.array([len(text[a:b].split()) for a, b in zip(starts.tolist(), stops)], np.uint32)
+            held.append((doc_id, digest, digests, starts, ends, words))
             size += len(text)
             if size >= BLOCK_BYTES:
                 yield block()

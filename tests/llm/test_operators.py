@@ -96,9 +96,18 @@ def test_repeated_passages_are_cut_from_later_documents(spark, docs, empty):
     assert passages.cut_passages(empty).count() == 0
 
 
+def test_monotonous_passages_are_found(spark):
+    dull, pairs = "Heti " * 55, "la di " * 40  # the rolling hash stands still or cycles here
+    rows = [(1, prose(1, 90) + " " + dull + prose(2, 40)), (2, prose(3, 61) + " x" + dull + prose(4, 20)),
+            (3, pairs + prose(5, 50)), (4, prose(6, 30) + "\n" + pairs), (5, prose(7, 200))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(2, 1), (4, 3)} <= {(r.doc_id, r.first_doc_id) for r in found}
+    assert 5 not in {r.doc_id for r in found}
+
+
 def test_chunks_survive_insertions():
     text = prose(7, 500).encode()
-    chunks = lambda b: {b[x:y] for x, y in zip(*passages.chunk_bounds(np.frombuffer(b, np.uint8)))}
+    chunks = lambda b: {b[x:y] for x, y in zip(*passages.chunk_bounds(np.frombuffer(b, np.uint8))[:2])}
     before, after = chunks(text), chunks(text[:300] + b" inserted words " + text[300:])
     assert len(before - after) <= 3
     slow, h = [], 0
