@@ -18,6 +18,9 @@ SUBTREE = 1 << 20
 # Two trie nodes are compared leaf by leaf once neither holds more fingerprints than this.
 LEAF = 8
 
+# A group found by one task is returned as a tree in which no fingerprint has more children than this.
+FANOUT = 32
+
 # Node or leaf pairs worked on at once.
 STEP = 1 << 19
 
@@ -134,13 +137,24 @@ def _compare(left, right, ranges, distance, same, link):
             link(x[near], y[near])
 
 
+def group_trees(label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each member of a group of two or more with its parent in the group's tree; parents also with themselves."""
+    order = np.argsort(label, kind="stable")
+    starts, sizes = np.unique(label[order], return_index=True, return_counts=True)[1:]
+    first = np.repeat(starts, sizes)
+    rank = np.arange(len(label)) - first
+    member, center = order[rank > 0], order[(first + (rank - 1) // FANOUT)[rank > 0]]
+    parents = np.unique(center)
+    return np.concatenate([member, parents]), np.concatenate([center, parents])
+
+
 def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Links among distinct fingerprints that keep every group connected: ``member, center``.
 
     The trie is cut at a depth that bounds its subtrees.  Each subtree meets
     those whose prefix is within the error budget, once per pair.  A pair's
-    task unites what it finds and returns each linked fingerprint with one
-    center, so a dense group costs a row per member, not per pair.
+    task unites what it finds and returns each group as a tree, so a dense
+    group costs a row per member, not per pair, and no center has many members.
     """
     spark = prints.sparkSession
     total = prints.count()
@@ -163,10 +177,8 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
             trie_join(low, low, distance, depth, links.add)
         elif len(low) and len(high):
             trie_join(low, high, distance, depth, lambda i, j: links.add(i, j + len(low)))
-        center = links.roots(np.arange(len(everything)))
-        moved = np.flatnonzero(center != np.arange(len(everything)))
-        moved = np.concatenate([moved, np.unique(center[moved])])
-        return pa.table({"member": everything[moved].view(np.int64), "center": everything[center[moved]].view(np.int64)})
+        member, center = group_trees(links.roots(np.arange(len(everything))))
+        return pa.table({"member": everything[member].view(np.int64), "center": everything[center].view(np.int64)})
 
     return sent.groupBy("low", "high").applyInArrow(compare, "member long, center long")
 

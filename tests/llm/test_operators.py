@@ -252,6 +252,18 @@ def test_trie_join_equals_all_pairs():
     assert found == set(zip(i.tolist(), j.tolist()))
 
 
+def test_group_trees_connect_and_stay_narrow():
+    label = np.array([0] * 5000 + [5000] + [5001] * 3)
+    label = label[np.random.default_rng(1).permutation(len(label))]
+    links = near_copies.Links(len(label))
+    member, center = near_copies.group_trees(label)
+    links.add(member, center)
+    roots = links.roots(np.arange(len(label)))
+    assert len(set(zip(label.tolist(), roots.tolist()))) == 3 == len(set(roots.tolist()))
+    assert np.bincount(center).max() <= near_copies.FANOUT + 1
+    assert not np.isin(np.flatnonzero(label == 5000), member).any()
+
+
 def test_near_copies_group_and_one_stays(spark, docs, empty):
     text = prose(50, 400)
     rows = [(9, text), (4, text.upper()), (6, text + " more"), (7, prose(51, 400)), (8, None), (3, " ")]
