@@ -45,6 +45,17 @@ def join_small(big: DataFrame, small: DataFrame, keys, how: str = "left") -> Dat
     return join_null_safe(big, F.broadcast(small) if held <= BROADCAST_BYTES else small, keys, how)
 
 
+_kept: dict[int, object] = {}
+
+
+def kept_in_worker(key: int, make):
+    """What ``make()`` returned for ``key`` in this worker process, which keeps the latest such object for later tasks."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress a numeric array; equal high bytes lie together and nearly vanish."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ridelens.llm.common import text_bytes
+from ridelens.llm.common import kept_in_worker, text_bytes
 
 PIECES = ("sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, "
           "token_ids binary")
@@ -210,7 +210,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
 
     def pack_partition(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        cache = _cached(tokenizer_json)
+        cache = kept_in_worker(hash(tokenizer_json.value), lambda: WordIds(tokenizer_json.value))
         packer = Packer(cache.sentence_ends, max_tokens, TaskContext.get().partitionId() << 36)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
@@ -222,15 +222,3 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
             yield packer.flush(last=True)
 
     return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(pack_partition, PIECES)
-
-
-_words: dict[int, WordIds] = {}
-
-
-def _cached(tokenizer_json) -> WordIds:
-    """This worker process's word cache; it serves all tasks that the process runs."""
-    key = hash(tokenizer_json.value)
-    if key not in _words:
-        _words.clear()
-        _words[key] = WordIds(tokenizer_json.value)
-    return _words[key]

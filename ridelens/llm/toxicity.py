@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import text_bytes
+from ridelens.llm.common import kept_in_worker, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]{}<>|*_-#"
@@ -247,7 +247,7 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     """
     @F.pandas_udf("score double, spans array<struct<start: int, end: int, chance: double>>")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        odds = _emissions_of(model)
+        odds = kept_in_worker(hash(model.weights.tobytes()), lambda: Emissions(model))
         scores, spans, held, size = [], [], [], 0
 
         def judge():
@@ -267,13 +267,3 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
         return pd.DataFrame({"score": scores, "spans": spans})
 
     return judged(text_bytes(text))
-
-
-_emissions: list[Emissions] = []
-
-
-def _emissions_of(model: ToxicityModel) -> Emissions:
-    """This worker process's cache for the model, kept between batches and tasks."""
-    if not _emissions or not np.array_equal(_emissions[0].model.weights, model.weights):
-        _emissions[:] = [Emissions(model)]
-    return _emissions[0]
