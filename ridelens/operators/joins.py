@@ -27,16 +27,6 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key, how: str = "inner") ->
     return fact.join(dim, on=keys, how=how)
 
 
-def join_aggregates(left: DataFrame, right: DataFrame, condition, how: str = "inner") -> DataFrame:
-    """Line up two grouped results on a condition or key list."""
-    return left.join(right, on=condition, how=how)
-
-
-def join_chain(frames, key, how: str = "inner") -> DataFrame:
-    """Join several tables on one shared column, left to right."""
-    return reduce(lambda a, b: a.join(b, on=key, how=how), frames)
-
-
 def without_match(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` with no equal key in ``right`` (a null part never matches)."""
     return left.join(right.select(*keys), on=list(keys), how="left_anti")

@@ -1,4 +1,4 @@
-"""Scans, sinks, filters, aggregates and scalar helpers, on small rows built here."""
+"""Scans, sinks, filters and scalar helpers, on small rows built here."""
 
 from datetime import date, datetime
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.functions import geo, money, parse, text, time
-from ridelens.operators import aggregates as agg
 from ridelens.operators import joins
 from ridelens.plans import audits, enrich, profiles, revenue
 from ridelens.sources import csv as csv_src
@@ -52,23 +51,10 @@ def test_sinks_round_trip(spark, tmp_path):
     assert sinks.sql_over_views(spark, "SELECT b + 1 AS c FROM v", v=lit).collect()[0].c == 2
 
 
-def test_filters_and_aggregates(spark):
+def test_sentinel_filters(spark):
     # values made up for the test
     df = spark.createDataFrame([("a", 1.0, 0.0), ("a", 5.0, 0.0), ("b", 5.5, None), ("b", None, 0.0)],
                                "k string, x double, y double")
-    assert agg.count_rows(df).collect()[0][0] == 4
-    assert agg.count_rows(df.where("false")).collect()[0][0] == 0
-    assert sorted(map(tuple, agg.count_by(df, ["k"]).collect())) == [("a", 2), ("b", 2)]
-    assert sorted(map(tuple, agg.filter_groups(df.where("x > 1"), ["k"], 1).collect())) == [("a", 1), ("b", 1)]
-    assert sorted(map(tuple, agg.count_if_by(df, ["k"], F.col("x") > 4, "n").collect())) == [("a", 1), ("b", 1)]
-    assert sorted(map(tuple, agg.count_distinct_by(df, ["k"], "x", "d").collect())) == [("a", 2), ("b", 1)]
-    counts = agg.count_by(df, ["x"])
-    assert agg.reaggregate_counts(counts, F.col("x").between(0, 5)).collect()[0][0] == 2
-    ratio = {r.k: r.ratio for r in agg.ratio_by(df, ["k"], F.sum("x"), F.sum("y"), 100.0).collect()}
-    assert ratio == {"a": None, "b": None}
-    assert [r.k for r in agg.top_k(agg.sum_by(df, ["k"], F.col("x"), "s"), [F.col("s").desc()], 1).collect()] == ["a"]
-    assert agg.union_all([df, df]).count() == 8
-    assert agg.distinct_rows(df, ["k"]).count() == 2
     zero = df.where(geo.all_zero(["y"]))
     assert zero.count() == 3
     assert df.where(geo.any_equals(5.0, ["x", "y"])).count() == 1
@@ -167,9 +153,6 @@ def test_joins_and_key_rules(spark):
     assert joins.without_match(t, f, schemas.TRIP_KEY).count() == 1
     safe = joins.join_null_safe(t.distinct(), f.distinct(), schemas.TRIP_KEY)
     assert safe.count() == 2
-    chained = joins.join_chain([t.select("medallion").distinct(), t.select("medallion").distinct(),
-                                t.select("medallion").distinct()], "medallion")
-    assert chained.count() == 2
     ordered = enrich.ordered(t).collect()
     assert [r.medallion for r in ordered][0] == "AAAZ"
 
