@@ -34,7 +34,9 @@ def corpus_totals(blocks: DataFrame, keys: str, values: str, ranges: int, how: s
 
     ``blocks`` has ``block`` (unique) and two packed columns of one length:
     sorted distinct ``uint64`` keys and ``int64`` values.  ``how`` is ``sum``
-    or ``min``.  Returns ``block, part, totals, new_keys``: for each key range
+    or ``min``; where the block's own value is the smallest, ``min`` answers with
+    the highest number, so that answers about keys no other block has take no
+    room.  Returns ``block, part, totals, new_keys``: for each key range
     (``part``) the block's packed totals in key order, and how many keys with a
     positive total the block is the first to hold, which add up to the number
     of such keys.
@@ -65,6 +67,8 @@ def corpus_totals(blocks: DataFrame, keys: str, values: str, ranges: int, how: s
         first[order[starts]] = totals > 0
         answer = np.empty(len(k), np.int64)
         answer[order] = np.repeat(totals, np.diff(np.append(starts, len(k))))
+        if how == "min":
+            answer[answer == v] = np.iinfo(np.int64).max
         opens = np.concatenate([[0], ends[:-1]])
         return pa.table({
             "block": rows["block"], "part": rows["part"],

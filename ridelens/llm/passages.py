@@ -23,6 +23,10 @@ MASK_SHIFT = 12
 # word is a chunk, whose digest covers these bytes. Copies are cut alike, as only the bytes just before count.
 QUIET = 48
 
+# Digests of successive chunks are joined as a polynomial in this odd number, whose inverse lets runs slide.
+BASE = 0x9E3779B97F4A7C1B
+UNBASE = pow(BASE, -1, 1 << 64)
+
 BLOCK_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
 WHITE = np.zeros(256, bool)
@@ -55,26 +59,61 @@ def chunk_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.where(quiet[last], np.minimum(starts, ends - QUIET), starts)
 
 
-def _blocks(batches):
-    """Chunk texts and gather them into blocks of distinct digests."""
+def chunk_runs(words: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk of each run that holds ``min_words`` words but wouldn't without its first or its last chunk.
+
+    ``words`` has the words of each chunk and ``counts`` the chunks of each
+    text; no run leaves its text.  Runs that would still hold enough without
+    their last chunk are added where a longer stretch could end with it, so
+    that the runs inside any stretch of enough words cover it whole.
+    """
+    chunks = np.arange(len(words))
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    least = np.searchsorted(before[1:], before[:-1] + max(min_words, 1))  # where a run from each chunk has enough
+    stop = np.repeat(np.cumsum(counts, dtype=np.int64), counts)  # the end of each chunk's text
+    following = np.minimum(np.append(least[1:], len(words)), stop)
+    number = np.where(least < stop, np.maximum(following - least, 1), 0)
+    first = np.repeat(chunks, number)
+    return first, least[first] + np.arange(len(first)) - np.repeat(np.cumsum(number) - number, number)
+
+
+def run_digests(digests: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One digest for each run of chunks, the same wherever the run stands."""
+    power = lambda base: np.cumprod(np.array([1] + [base] * len(digests), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digests * power(BASE)[:-1])])
+    return (sums[last + 1] - sums[first]) * power(UNBASE)[first]
+
+
+class Runs:
+    """The runs of a stored block: their keys, the text each lies in and the smallest id that holds each key."""
+
+    def __init__(self, row: dict, min_words: int):
+        self.keys = unpack(row["run_keys"], np.uint32)
+        self.counts = unpack(row["counts"], np.uint32)
+        self.words = unpack(row["words"], np.uint32)
+        self.opens, self.closes = chunk_runs(self.words, self.counts, min_words)
+        self.owner = np.repeat(np.arange(len(self.counts)), self.counts)[self.opens]
+        self.ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)[self.owner]
+        self.firsts = np.full(row["n_keys"], LAST)
+        np.minimum.at(self.firsts, self.keys, self.ids)
+
+
+def _blocks(batches, min_words: int):
+    """Chunk texts and gather them into blocks of distinct digests of their runs."""
     part, number = TaskContext.get().partitionId(), 0
     held, size = [], 0
 
     def block():
-        ids = np.array([LAST if d[0] is None else d[0] for d in held], np.int64)
         counts = np.array([len(d[2]) for d in held], np.uint32)
-        digests = np.concatenate([d[2] for d in held])
-        keys, where = np.unique(digests, return_inverse=True)
-        first = np.full(len(keys), LAST)
-        np.minimum.at(first, where, np.repeat(ids, counts))
+        words = np.concatenate([d[4] for d in held])
+        opens, closes = chunk_runs(words, counts, min_words)
+        keys, where = np.unique(run_digests(np.concatenate([d[2] for d in held]), opens, closes), return_inverse=True)
         return pa.record_batch({
             "block": pa.array([(part << 32) + number], pa.int64()), "n_keys": pa.array([len(keys)], pa.int64()),
-            "keys": [pack(keys)], "first": [pack(first)], "chunk_keys": [pack(where.astype(np.uint32))],
+            "keys": [pack(keys)], "run_keys": [pack(where.astype(np.uint32))],
             "doc_ids": pa.array([[d[0] for d in held]], pa.list_(pa.int64())),
             "texts": pa.array([[d[1] for d in held]], pa.list_(pa.int64())), "counts": [pack(counts)],
-            "starts": [pack(np.concatenate([d[3] for d in held]).astype(np.uint32))],
-            "ends": [pack(np.concatenate([d[4] for d in held]).astype(np.uint32))],
-            "words": [pack(np.concatenate([d[5] for d in held]).astype(np.uint32))]})
+            "steps": [pack(np.concatenate([d[3] for d in held]))], "words": [pack(words)]})
 
     for batch in batches:
         for doc_id, digest, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -83,7 +122,9 @@ def _blocks(batches):
             stops = ends.tolist()
             digests = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(reads.tolist(), stops)), np.uint64, len(ends))
             words = np.array([len(text[a:b].split()) for a, b in zip(starts.tolist(), stops)], np.uint32)
-            held.append((doc_id, digest, digests, starts, ends, words))
+            # from each start to its end and on to the next start: small numbers, which pack well
+            steps = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0).astype(np.uint32)
+            held.append((doc_id, digest, digests, steps, words))
             size += len(text)
             if size >= BLOCK_BYTES:
                 yield block()
@@ -92,8 +133,8 @@ def _blocks(batches):
         yield block()
 
 
-BLOCK = ("block long, n_keys long, keys binary, first binary, chunk_keys binary, doc_ids array<long>, "
-         "texts array<long>, counts binary, starts binary, ends binary, words binary")
+BLOCK = ("block long, n_keys long, keys binary, run_keys binary, doc_ids array<long>, "
+         "texts array<long>, counts binary, steps binary, words binary")
 REPEATS = "doc_id long, text_hash long, start long, end long, words long, first_doc_id long"
 
 
@@ -101,51 +142,59 @@ def repeated_passages(docs: DataFrame, min_words: int = 28) -> DataFrame:
     """Passages of ``min_words`` words or more that an earlier place already holds.
 
     A rolling hash over the last 16 bytes decides where chunks end, so chunks
-    inside a repeated passage are the same wherever it stands.  A chunk is a
-    repeat if a document with a smaller id holds it, or if it came before in
-    the same document.  Neighbouring repeats form a passage; shorter ones are
-    everyday phrases and stay.  The length limit also makes chance matches of
-    64-bit digests harmless, as several in a row would have to match.
+    inside a repeated passage are the same wherever it stands.  What is looked
+    up are runs of successive chunks that hold ``min_words`` words together: a
+    run is a repeat if a document with a smaller id holds all of it in one
+    place, or if it came before in the same document.  Phrases that are common
+    one by one so never add up to a repeat.  Repeated runs that overlap or
+    touch form one passage.  By chance, 64-bit digests of two runs agree about
+    once in 100 GB of text.
 
     Returns one row per passage: ``doc_id``, ``text_hash`` (xxhash64 of the
     text), ``start`` and ``end`` in bytes of the UTF-8 text, its ``words`` and
-    ``first_doc_id``, the smallest id that holds its first chunk.  The
+    ``first_doc_id``, the smallest id that holds its first run.  The
     document with the smallest id keeps a passage.  Rows that share an id count
     as one document and keep what they have in common; a null id comes last.
     Null and empty texts have no passages.
     """
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), text_bytes().alias("text"))
-    blocks = stage(texts.mapInArrow(_blocks, BLOCK), "passage-chunks")
-    firsts = corpus_totals(blocks, "keys", "first", range_count(blocks, "n_keys"), "min")
+    blocks = stage(texts.mapInArrow(lambda batches: _blocks(batches, min_words), BLOCK), "passage-chunks")
+
+    def with_firsts(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.record_batch({"block": pa.array([row["block"]], pa.int64()), "keys": [row["keys"]],
+                                       "first": [pack(Runs(row, min_words).firsts)]})
+
+    # the ids aren't stored with the block, as they can be worked out from it
+    sent = blocks.drop("texts", "steps").mapInArrow(with_firsts, "block long, keys binary, first binary")
+    firsts = corpus_totals(sent, "keys", "first", range_count(blocks, "n_keys"), "min")
 
     def passages(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                firsts = unpack_all(row["firsts"])
-                keys = unpack(row["chunk_keys"], np.uint32)
-                counts = unpack(row["counts"], np.uint32)
-                starts, ends, words = (unpack(row[c], np.uint32).astype(np.int64) for c in ("starts", "ends", "words"))
-                ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)
-                owner = np.repeat(np.arange(len(counts)), counts)
-                first = firsts[keys] if len(keys) else firsts
-                again = np.ones(len(keys), bool)  # chunks that came before in their own document
+                runs = Runs(row, min_words)
+                keys, owner, opens, closes = runs.keys, runs.owner, runs.opens, runs.closes
+                first = np.minimum(unpack_all(row["firsts"]), runs.firsts)[keys]
+                again = np.ones(len(keys), bool)  # runs that came before in their own document
                 again[np.unique(owner * np.int64(1 << 32) + keys, return_index=True)[1]] = False
-                repeat = (first < ids[owner]) | again
-                # runs of repeats within one document
-                edge = np.concatenate([[True], (repeat[1:] != repeat[:-1]) | (owner[1:] != owner[:-1])]) if len(keys) else again
-                opens = np.flatnonzero(edge)
-                closes = np.append(opens[1:], len(keys)) - 1
-                total = np.add.reduceat(words, opens) if len(opens) else words
-                found = np.flatnonzero(repeat[opens] & (total >= min_words)) if len(opens) else opens
-                a, b = opens[found], closes[found]
-                doc = owner[a]
+                found = np.flatnonzero((first < runs.ids) | again)
+                if not len(found):
+                    continue
+                # repeated runs that overlap or touch within one document
+                edge = (opens[found[1:]] > closes[found[:-1]] + 1) | (owner[found[1:]] != owner[found[:-1]])
+                heads, tails = found[np.append(True, edge)], found[np.append(edge, True)]
+                a, b, doc, first = opens[heads], closes[tails], owner[heads], first[heads]
+                bounds = np.cumsum(unpack(row["steps"], np.uint32), dtype=np.int64)  # of all texts, one after the other
+                base = np.concatenate([[0], bounds[1::2]])[(np.cumsum(runs.counts, dtype=np.int64) - runs.counts)[doc]]
+                total = np.concatenate([[0], np.cumsum(runs.words, dtype=np.int64)])
                 yield pa.record_batch({
                     "doc_id": pa.array([row["doc_ids"][i] for i in doc], pa.int64()),
                     "text_hash": pa.array([row["texts"][i] for i in doc], pa.int64()),
-                    "start": pa.array(starts[a]), "end": pa.array(ends[b]), "words": pa.array(total[found]),
-                    "first_doc_id": pa.array(first[a], mask=first[a] == LAST)})
+                    "start": pa.array(bounds[2 * a] - base), "end": pa.array(bounds[2 * b + 1] - base),
+                    "words": pa.array(total[b + 1] - total[a]), "first_doc_id": pa.array(first, mask=first == LAST)})
 
-    answered = blocks.drop("keys", "first", "n_keys").join(answers(firsts, "firsts"), "block", "left")
+    answered = blocks.drop("keys").join(answers(firsts, "firsts"), "block", "left")
     return answered.mapInArrow(passages, REPEATS)
 
 

@@ -105,6 +105,30 @@ def test_monotonous_passages_are_found(spark):
     assert 5 not in {r.doc_id for r in found}
 
 
+def test_texts_of_common_phrases_stay_whole(spark):
+    phrases = [prose(1000 + i, 12) for i in range(40)]
+    rows = [(i, prose(i, 40) + " " + p + " " + prose(100 + i, 40)) for i, p in enumerate(phrases)]
+    rows += [(50, " ".join(phrases)), (51, prose(51, 30) + " " + " ".join(phrases[5:15]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(51, 50)]  # only there does one place hold it all
+
+
+def test_runs_of_chunks_cover_every_long_stretch():
+    rng = np.random.default_rng(5)
+    counts = np.array([30, 0, 1, 25])
+    words, digests = rng.integers(1, 9, 56), rng.integers(0, 1 << 63, 56, dtype=np.uint64)
+    digests[40:50] = digests[10:20]
+    first, last = passages.chunk_runs(words, counts, 20)
+    assert all(words[a:b + 1].sum() >= 20 for a, b in zip(first, last))
+    for lo, hi in ((0, 30), (30, 31), (31, 56)):
+        for a in range(lo, hi):
+            for b in range(a, hi):
+                inside = {c for x, y in zip(first, last) if a <= x and y <= b for c in range(x, y + 1)}
+                assert inside == (set(range(a, b + 1)) if words[a:b + 1].sum() >= 20 else set())
+    same = passages.run_digests(digests, np.array([10, 40, 11]), np.array([19, 49, 19]))
+    assert same[0] == same[1] != same[2]
+
+
 def test_chunks_survive_insertions():
     text = prose(7, 500).encode()
     chunks = lambda b: {b[x:y] for x, y in zip(*passages.chunk_bounds(np.frombuffer(b, np.uint8))[:2])}
