@@ -13,8 +13,8 @@ from ridelens.llm.common import join_small, stage, text_bytes
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\r\x0b\x0c"
 
-# Rates that the adaptive limits judge, and the least distance of a limit from
-# the 90th (or 10th) percentile, for groups in which nearly all texts agree.
+# Rates that the adaptive limits judge, and what each limit has of room besides
+# the spread, for groups in which nearly all texts agree.
 RATES = {
     "word_length": ("word_chars / n_words", 1.5),
     "symbol_rate": ("n_symbols / word_chars", 0.02),
@@ -23,8 +23,9 @@ RATES = {
 }
 TWO_SIDED = {"word_length"}
 
-# How many times the spread between median and 90th percentile a text may lie beyond the latter.
-REACH = 4.0
+# How many times the width of a group's densest half a text may lie beyond that half.  Rates with a
+# long tail need this much: of exponentially spread ones, 0.2 % lie further out.
+REACH = 8.0
 
 # Texts a group needs for limits of its own; smaller ones use their language's, then everyone's.
 LEAST_TEXTS = 200
@@ -67,6 +68,10 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     before any shuffle, so a hot source is one sketch per task).  Merging the
     group sketches gives those of the languages and of all texts, which stand
     in for groups that are too small.
+
+    The limits start from the densest half of a group: the shortest interval
+    that holds half of its values.  Junk that makes up less than half of the
+    texts, on whichever side, doesn't move it.
     """
     sketches = rated.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *[F.kll_sketch_agg_double(r, F.lit(SKETCH_SIZE)).alias(r) for r in RATES])
@@ -78,9 +83,10 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
     def limits(level: DataFrame, keys) -> DataFrame:
         cols = []
         for rate, (_, margin) in RATES.items():
-            at = lambda q: F.kll_sketch_get_quantile_double(rate, F.lit(q))
-            high = at(0.9) + F.greatest(REACH * (at(0.9) - at(0.5)), F.lit(margin))
-            low = at(0.1) - F.greatest(REACH * (at(0.5) - at(0.1)), F.lit(margin))
+            at = lambda percent: F.kll_sketch_get_quantile_double(rate, F.lit(percent / 100))
+            halves = [F.struct((at(p + 50) - at(p)).alias("width"), at(p).alias("low"), at(p + 50).alias("high")) for p in range(0, 51, 5)]
+            half = F.array_min(F.array(*halves))
+            low, high = half["low"] - REACH * half["width"] - margin, half["high"] + REACH * half["width"] + margin
             cols.append(F.struct((low if rate in TWO_SIDED else F.lit(0.0)).alias("low"), high.alias("high")).alias(rate))
         return level.select(*keys, F.when(F.col("texts") >= LEAST_TEXTS, F.struct(*cols)).alias("limits"))
 

@@ -212,6 +212,15 @@ def test_quality_limits_follow_the_source(spark, docs, empty):
     assert quality.judge_quality(docs).count() == docs.count() and quality.judge_quality(empty).count() == 0
 
 
+def test_much_junk_does_not_widen_quality_limits(spark):
+    # made-up junk: a third of one source is full of symbols, a third of the other is one text over and over
+    tagged = lambda i: prose(i, 90).replace(" ", "# ")
+    rows = [(i, tagged(i) if i % 3 == 0 else prose(i, 90), "en", "mixed") for i in range(300)]
+    rows += [(i, tagged(7) if i % 3 == 0 else prose(i, 90), "en", "copied") for i in range(300, 600)]
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(0, 600, 3))
+
+
 def test_toxicity_generalises_to_held_out_texts(spark, docs, empty):
     rng = random.Random(9)
     rows = []
