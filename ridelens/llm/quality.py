@@ -27,8 +27,9 @@ TWO_SIDED = {"word_length"}
 # long tail need this much: of exponentially spread ones, 0.2 % lie further out.
 REACH = 8.0
 
-# Texts a group needs for limits of its own; smaller ones use their language's, then everyone's.
-LEAST_TEXTS = 200
+# As many texts of its own as this weigh as much in a group's limits as what its language usually has,
+# and in a language's as what all texts have.  The densest half is steady from some tens of texts on.
+BORROWED_TEXTS = 20
 
 SKETCH_SIZE = 2048
 
@@ -66,8 +67,9 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
 
     Each group's values go into mergeable quantile sketches (combined per task
     before any shuffle, so a hot source is one sketch per task).  Merging the
-    group sketches gives those of the languages and of all texts, which stand
-    in for groups that are too small.
+    group sketches gives those of the languages and of all texts.  A group's
+    limits lie between its own and its language's, the nearer to its own the
+    more texts it has, so no group changes limits at a fixed size.
 
     The limits start from the densest half of a group: the shortest interval
     that holds half of its values.  Junk that makes up less than half of the
@@ -88,18 +90,18 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
             half = F.array_min(F.array(*halves))
             low, high = half["low"] - REACH * half["width"] - margin, half["high"] + REACH * half["width"] + margin
             cols.append(F.struct((low if rate in TWO_SIDED else F.lit(0.0)).alias("low"), high.alias("high")).alias(rate))
-        return level.select(*keys, F.when(F.col("texts") >= LEAST_TEXTS, F.struct(*cols)).alias("limits"))
+        return level.select(*keys, "texts", F.struct(*cols).alias("limits"))
+
+    def blend(texts, own, wider) -> Column:
+        weight = F.col(texts) / (F.col(texts) + F.lit(BORROWED_TEXTS))
+        mixed = lambda rate, side: weight * F.col(own)[rate][side] + (1 - weight) * F.col(wider)[rate][side]
+        return F.struct(*[F.struct(*[mixed(r, side).alias(side) for side in ("low", "high")]).alias(r) for r in RATES])
 
     own = limits(groups, ["lang", "source"])
-    by_language = limits(languages, ["lang"]).withColumnRenamed("limits", "of_language")
-    overall = limits(everyone.withColumn("texts", F.lit(LEAST_TEXTS)), []).withColumnRenamed("limits", "of_all")
+    overall = stage(limits(everyone, []).select(F.col("limits").alias("of_all")), "quality-all")  # one row of numbers
+    by_language = limits(languages, ["lang"]).crossJoin(F.broadcast(overall)).select("lang", blend("texts", "limits", "of_all").alias("of_language"))
     all_levels = join_small(own, stage(by_language, "quality-languages"), ["lang"])
-    fallback = stage(overall, "quality-all").first()  # one row of numbers
-    constant = F.lit(None)
-    if fallback is not None and fallback.of_all is not None:
-        constant = F.struct(*[F.struct(F.lit(fallback.of_all[r].low).alias("low"), F.lit(fallback.of_all[r].high).alias("high"))
-                              .alias(r) for r in RATES])
-    return all_levels.select("lang", "source", F.coalesce("limits", "of_language", constant).alias("limits"))
+    return all_levels.select("lang", "source", blend("texts", "limits", "of_language").alias("limits"))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:

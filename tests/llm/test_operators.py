@@ -221,6 +221,14 @@ def test_much_junk_does_not_widen_quality_limits(spark):
     assert {r.doc_id for r in got if not r.kept} == set(range(0, 600, 3))
 
 
+def test_small_sources_keep_what_is_normal_for_them(spark):
+    rows = [(i, prose(i, 90), "en", "plain") for i in range(600)]
+    rows += [(1000 + i, prose(i, 90).replace(" ", "# "), "en", "tags") for i in range(60)]
+    rows += [(2000, prose(1, 90).replace(" ", "# "), "en", "single")]
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("NOT kept")
+    assert [(r.doc_id, r.broken) for r in got.collect()] == [(2000, ["symbol_rate"])]
+
+
 def test_toxicity_generalises_to_held_out_texts(spark, docs, empty):
     rng = random.Random(9)
     rows = []
