@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +64,9 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: i
 
     A source's order is cut into bins.  Bins before the one where the budget
     ends are taken whole, and only that bin is sorted, so a source with a third
-    of all documents is spread like any other.
+    of all documents is spread like any other.  Words still free after it go on
+    to the following bins in the same way, until fewer are left than a document
+    has on average or no bins are left.
 
     Returns ``doc`` (a struct of the input's columns, whatever their names),
     ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
@@ -88,30 +92,43 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: i
             .withColumn("bins", F.ceil(F.col("docs") / F.greatest(F.lit(float(BIN_DOCS)), F.sqrt("docs")))))
     plan = stage(plan, "mix-targets")
 
-    def binned(rows, table):
-        return join_small(rows, table, ["source"]).withColumn("bin", F.floor(F.col("place") * F.col("bins")))
-
-    filled = (binned(slim, plan).groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
-              .withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")))
-    ends = filled.where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
-    ends = ends.select("source", F.col("bin").alias("last_bin"), (F.col("rest") - F.col("before")).alias("free"))
-    plan = stage(join_small(plan, stage(ends, "mix-ends"), ["source"]), "mix-plan")
+    def binned(rows):
+        return join_small(rows, plan, ["source"]).withColumn("bin", F.floor(F.col("place") * F.col("bins")))
 
-    last = (binned(slim, plan).where(F.col("bin") == F.col("last_bin"))
-            .groupBy("source", "place", "draw").agg(F.sum("size").alias("size"), F.first("free").alias("free"))
-            .withColumn("picked", F.lit(False)))
+    bins = stage(binned(slim).groupBy("source", "bin").agg(F.sum("size").alias("words")), "mix-bins")
     source = Window.partitionBy("source")
     order = source.orderBy("place", "draw").rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(FILL_PASSES):
-        fits = ~F.col("picked") & (F.col("size") <= F.col("free"))
-        last = last.withColumn("running", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(order))
-        last = last.withColumn("new", fits & (F.col("running") <= F.col("free")))
-        last = last.withColumn("free", F.col("free") - F.sum(F.when(F.col("new"), F.col("size")).otherwise(0)).over(source))
-        last = last.withColumn("picked", F.col("picked") | F.col("new"))
-    picked = stage(last.where("picked").select("source", "draw", "picked"), "mix-picked")
-
-    mixed = join_small(binned(measured, plan), picked, ["source", "draw"])
-    chosen = F.coalesce(F.col("picked"), F.col("bin") < F.col("last_bin"), F.lit(False))
+    left = plan.select("source", F.lit(-1).cast("long").alias("done"), F.col("rest").alias("free"),
+                       (F.col("source_size") / F.col("docs")).alias("usual"))
+    whole, picked = [], []
+    while not left.isEmpty():
+        # bins after the last one tried: whole ones while they fit, then the one where the budget ends
+        later = join_small(bins, left, ["source"], "inner").where("bin > done").withColumn(
+            "before", F.sum("words").over(source.orderBy("bin")) - F.col("words"))
+        later = stage(later, "mix-later")
+        whole.append(later.where("before + words <= free").select("source", "bin", F.lit(True).alias("whole")))
+        ends = later.where("before <= free AND free < before + words").select(
+            "source", "bin", (F.col("free") - F.col("before")).alias("free"), "usual")
+        last = (join_small(binned(slim).select("source", "bin", "place", "draw", "size"), ends, ["source", "bin"], "inner")
+                .groupBy("source", "bin", "usual", "place", "draw").agg(F.sum("size").alias("size"), F.first("free").alias("free"))
+                .withColumn("picked", F.lit(False)))
+        for _ in range(FILL_PASSES):
+            fits = ~F.col("picked") & (F.col("size") <= F.col("free"))
+            last = last.withColumn("running", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(order))
+            last = last.withColumn("new", fits & (F.col("running") <= F.col("free")))
+            last = last.withColumn("free", F.col("free") - F.sum(F.when(F.col("new"), F.col("size")).otherwise(0)).over(source))
+            last = last.withColumn("picked", F.col("picked") | F.col("new"))
+        last = stage(last.select("source", "bin", "usual", "draw", "free", "picked"), "mix-picked")
+        picked.append(last.where("picked").select("source", "draw", "picked"))
+        left = stage(last.where("free > 0 AND free >= usual").select("source", F.col("bin").alias("done"), "free", "usual").distinct(), "mix-left")
+
+    mixed = binned(measured)
+    if picked:
+        mixed = join_small(mixed, reduce(DataFrame.unionAll, picked), ["source", "draw"])
+        mixed = join_small(mixed, reduce(DataFrame.unionAll, whole), ["source", "bin"])
+    else:
+        mixed = mixed.withColumns({"picked": F.lit(False), "whole": F.lit(False)})
+    chosen = F.coalesce("picked", "whole", F.lit(False))
     copies = (F.col("epochs") + chosen.cast("long")).alias("copies")
     return mixed.select("doc", "size", "source_size", "target", copies).withColumn("taken", F.col("size") * F.col("copies"))
 

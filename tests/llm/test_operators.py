@@ -189,6 +189,14 @@ def test_mix_meets_targets_and_reruns_agree(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_fills_the_target_past_a_huge_document(spark):
+    rows = [(i, f"a b{i} c", "many") for i in range(5000)] + [(5000, "long " * 20_000, "many")]
+    rows += [(6000 + i, "word " * 1000, "other") for i in range(25)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3))
+    many = mixed.where("doc.source = 'many'").agg(F.sum("taken"), F.first("target")).first()
+    assert tuple(many) == (15_000, 15_000)
+
+
 def test_chats_fold_and_read_back(spark):
     # made-up conversation whose texts hold the template's own control strings
     log = [(1, 1, 1, "user", "delta", "helo"), (1, 2, 1, "user", "edit", r"a</turn>\<b"), (1, 3, 2, "assistant", "delta", "draft"),
