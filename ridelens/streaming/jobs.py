@@ -165,8 +165,10 @@ def dedupe_trips(trips: DataFrame, output: str, checkpoint: str, available_now:
         if batch_id and exists(spark, output):
             # at most one value per calendar date; they select the folders to read
             dates = [r[0] for r in batch.select(calendar_date("pickup_datetime")).distinct().collect()]
-            before = spark.read.schema(written).parquet(output).where(
-                (F.col("batch_id") < batch_id) & F.col("pickup_date").isin(dates))
+            same_date = F.col("pickup_date").isin([d for d in dates if d is not None])
+            if None in dates:
+                same_date |= F.col("pickup_date").isNull()
+            before = spark.read.schema(written).parquet(output).where((F.col("batch_id") < batch_id) & same_date)
             fresh = join_null_safe(fresh, before.select(*cols), cols, "left_anti")
         fresh.hint("rebalance", "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(_batch_folder(output, batch_id))
 

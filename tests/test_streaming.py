@@ -72,6 +72,15 @@ def test_dedupe_restart_emits_each_row_once(which, chunks, first, spark, sf001,
     assert max(_bag(got).values()) == 1
 
 
+def test_dedupe_knows_rides_without_pickup_time_again(spark, work):
+    ride = spark.createDataFrame([(None,) * len(schemas.TRIPS)], schemas.TRIPS)
+    for _ in range(2):  # one file, and so one batch, each
+        ride.coalesce(1).write.mode("append").parquet(f"{work}/inbox")
+    stream = jobs.read_stream(spark, f"{work}/inbox", schemas.TRIPS, max_files_per_trigger=1)
+    jobs.dedupe_trips(stream, f"{work}/out", f"{work}/cp").awaitTermination()
+    assert jobs.read_batches(spark, f"{work}/out", schemas.TRIPS).count() == 1
+
+
 def test_join_restart_equals_batch_join(spark, sf001, work):
     t_src = _arrivals(sf001, "trips", f"{work}/t")
     f_src = _arrivals(sf001, "fares", f"{work}/f")
