@@ -86,9 +86,9 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: i
 
     sizes = slim.groupBy("source").agg(F.count("*").alias("docs"), F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, max_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = (plan.withColumn("epochs", epochs.cast("long"))
-            .withColumn("rest", F.round(F.col("target")).cast("long") - F.col("epochs") * F.col("source_size"))
+    plan = (plan.withColumn("goal", F.round("target").cast("long"))  # epochs and rest both come from whole words
+            .withColumn("epochs", F.when(F.col("source_size") > 0, F.expr("goal div source_size")).otherwise(F.lit(0).cast("long")))
+            .withColumn("rest", F.col("goal") - F.col("epochs") * F.col("source_size"))
             .withColumn("bins", F.ceil(F.col("docs") / F.greatest(F.lit(float(BIN_DOCS)), F.sqrt("docs")))))
     plan = stage(plan, "mix-targets")
 

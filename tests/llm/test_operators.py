@@ -197,6 +197,12 @@ def test_mix_fills_the_target_past_a_huge_document(spark):
     assert tuple(many) == (15_000, 15_000)
 
 
+def test_mix_takes_a_source_whole_when_its_target_rounds_to_it(spark):
+    rows = [(10 * s + i, "word", f"s{s}") for s, n in enumerate((9, 10, 10)) for i in range(n)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,))
+    assert {r[0]: r[1] for r in mixed.groupBy("doc.source").agg(F.sum("taken")).collect()} == {"s0": 10, "s1": 10, "s2": 10}
+
+
 def test_chats_fold_and_read_back(spark):
     # made-up conversation whose texts hold the template's own control strings
     log = [(1, 1, 1, "user", "delta", "helo"), (1, 2, 1, "user", "edit", r"a</turn>\<b"), (1, 3, 2, "assistant", "delta", "draft"),
