@@ -56,6 +56,45 @@ def kept_in_worker(key: int, make):
     return _kept[key]
 
 
+def drop_kept() -> None:
+    """Free what :func:`kept_in_worker` holds, before work that needs the memory itself."""
+    _kept.clear()
+
+
+def one_by_one(batches):
+    """The rows of Arrow batches as dicts, copied one at a time: a row may hold a block of many texts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+
+class WordCache(dict):
+    """What ``compute`` returns for each word, kept for the words used lately.
+
+    When ``LIMIT`` words are held they become the older half.  A word is taken
+    back from there if it comes up before the next such turn; the others go.
+    """
+
+    LIMIT = 500_000
+
+    def __init__(self):
+        super().__init__()
+        self.older = {}
+
+    def compute(self, word: bytes):
+        raise NotImplementedError
+
+    def __missing__(self, word: bytes):
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        if len(self) >= self.LIMIT:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value
+        return value
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress a numeric array; equal high bytes lie together and nearly vanish."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T

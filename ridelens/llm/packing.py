@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ridelens.llm.common import kept_in_worker, text_bytes
+from ridelens.llm.common import WordCache, kept_in_worker, text_bytes
 
 PIECES = ("sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, "
           "token_ids binary")
@@ -30,7 +30,7 @@ GRID = 16
 HORIZON = 64
 
 
-class WordIds(dict):
+class WordIds(WordCache):
     """Token ids of words, as packed little-endian 32-bit integers, filled in on first use.
 
     White space always ends a token, so a text's ids are those of its words in
@@ -40,7 +40,7 @@ class WordIds(dict):
     they are.
     """
 
-    WORDS, PARTS = 250_000, 1_000_000  # entries held at once; then that cache starts anew
+    PARTS = 1_000_000  # parts of words held at once; then they are looked up anew
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     PLAIN = bytes(range(0x21, 0xC4))  # the UTF-8 bytes of printable Latin-1
 
@@ -77,13 +77,10 @@ class WordIds(dict):
         ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
         return ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.WORDS:
-            self.clear()
+    def compute(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         plain = self.plain and not word.translate(None, self.PLAIN) and b"<|" not in word
-        ids = self[word] = self._fast(text) if plain else self._slow(text)
-        return ids
+        return self._fast(text) if plain else self._slow(text)
 
 
 def sentence_ends(tokenizer: Tokenizer) -> np.ndarray:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import kept_in_worker, text_bytes
+from ridelens.llm.common import WordCache, kept_in_worker, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]{}<>|*_-#"
@@ -187,21 +187,16 @@ class ToxicityModel:
         return float(_sigmoid(self.document[0] + self.document[1] * np.log1p((chances ** 2).sum())))
 
 
-class Emissions(dict):
+class Emissions(WordCache):
     """Log odds of words by their features, computed once each."""
 
-    LIMIT = 250_000
-
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
 
-    def __missing__(self, word: bytes) -> float:
-        if len(self) >= self.LIMIT:
-            self.clear()
+    def compute(self, word: bytes) -> float:
         weights = self.model.weights
-        self[word] = odds = self.model.bias + float(sum(weights[f] for f in word_features(word)))
-        return odds
+        return self.model.bias + float(sum(weights[f] for f in word_features(word)))
 
 
 def toxic_spans(text: str, chances: np.ndarray) -> list[tuple[int, int, float]]:
