@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.blocks import answers, corpus_totals, range_count, unpack_all
-from ridelens.llm.common import join_small, pack, stage, text_bytes, unpack
+from ridelens.llm.common import drop_kept, join_small, one_by_one, pack, stage, text_bytes, unpack
 
 # One random 16-bit number per byte value; the hash at a byte then depends on the last 16 bytes.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) & 0xFFFF for i in range(256)], np.uint16)
@@ -67,21 +67,32 @@ def chunk_runs(words: np.ndarray, counts: np.ndarray, min_words: int) -> tuple[n
     their last chunk are added where a longer stretch could end with it, so
     that the runs inside any stretch of enough words cover it whole.
     """
-    chunks = np.arange(len(words))
-    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    least = np.searchsorted(before[1:], before[:-1] + max(min_words, 1))  # where a run from each chunk has enough
-    stop = np.repeat(np.cumsum(counts, dtype=np.int64), counts)  # the end of each chunk's text
-    following = np.minimum(np.append(least[1:], len(words)), stop)
-    number = np.where(least < stop, np.maximum(following - least, 1), 0)
-    first = np.repeat(chunks, number)
-    return first, least[first] + np.arange(len(first)) - np.repeat(np.cumsum(number) - number, number)
+    # 32-bit numbers do: a block holds far fewer words than that
+    before = np.concatenate([[0], np.cumsum(words)]).astype(np.int32)
+    least = np.searchsorted(before[1:], before[:-1] + np.int32(max(min_words, 1))).astype(np.int32)  # where a run from each chunk has enough
+    del before
+    stop = np.repeat(np.cumsum(counts).astype(np.int32), counts)  # the end of each chunk's text
+    number = np.minimum(np.append(least[1:], np.int32(len(words))), stop) - least
+    number = np.where(least < stop, np.maximum(number, 1), 0)
+    del stop
+    first = np.repeat(np.arange(len(words), dtype=np.int32), number)
+    last = np.arange(len(first), dtype=np.int32)
+    last -= np.repeat((np.cumsum(number) - number).astype(np.int32), number)
+    last += least[first]
+    return first, last
 
 
 def run_digests(digests: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """One digest for each run of chunks, the same wherever the run stands."""
-    power = lambda base: np.cumprod(np.array([1] + [base] * len(digests), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digests * power(BASE)[:-1])])
-    return (sums[last + 1] - sums[first]) * power(UNBASE)[first]
+    power = lambda base: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(digests), base, np.uint64)]))
+    sums = power(BASE)
+    sums[1:] = np.cumsum(digests * sums[:-1])
+    sums[0] = 0
+    found = sums[last + 1]
+    found -= sums[first]
+    del sums
+    found *= power(UNBASE)[first]
+    return found
 
 
 class Runs:
@@ -92,7 +103,7 @@ class Runs:
         self.counts = unpack(row["counts"], np.uint32)
         self.words = unpack(row["words"], np.uint32)
         self.opens, self.closes = chunk_runs(self.words, self.counts, min_words)
-        self.owner = np.repeat(np.arange(len(self.counts)), self.counts)[self.opens]
+        self.owner = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)[self.opens]
         self.ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)[self.owner]
         self.firsts = np.full(row["n_keys"], LAST)
         np.minimum.at(self.firsts, self.keys, self.ids)
@@ -100,6 +111,7 @@ class Runs:
 
 def _blocks(batches, min_words: int):
     """Chunk texts and gather them into blocks of distinct digests of their runs."""
+    drop_kept()
     part, number = TaskContext.get().partitionId(), 0
     held, size = [], 0
 
@@ -161,38 +173,40 @@ def repeated_passages(docs: DataFrame, min_words: int = 28) -> DataFrame:
     blocks = stage(texts.mapInArrow(lambda batches: _blocks(batches, min_words), BLOCK), "passage-chunks")
 
     def with_firsts(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.record_batch({"block": pa.array([row["block"]], pa.int64()), "keys": [row["keys"]],
-                                       "first": [pack(Runs(row, min_words).firsts)]})
+        for row in one_by_one(batches):
+            yield pa.record_batch({"block": pa.array([row["block"]], pa.int64()), "keys": [row["keys"]],
+                                   "first": [pack(Runs(row, min_words).firsts)]})
 
     # the ids aren't stored with the block, as they can be worked out from it
     sent = blocks.drop("texts", "steps").mapInArrow(with_firsts, "block long, keys binary, first binary")
     firsts = corpus_totals(sent, "keys", "first", range_count(blocks, "n_keys"), "min")
 
     def passages(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                runs = Runs(row, min_words)
-                keys, owner, opens, closes = runs.keys, runs.owner, runs.opens, runs.closes
-                first = np.minimum(unpack_all(row["firsts"]), runs.firsts)[keys]
-                again = np.ones(len(keys), bool)  # runs that came before in their own document
-                again[np.unique(owner * np.int64(1 << 32) + keys, return_index=True)[1]] = False
-                found = np.flatnonzero((first < runs.ids) | again)
-                if not len(found):
-                    continue
-                # repeated runs that overlap or touch within one document
-                edge = (opens[found[1:]] > closes[found[:-1]] + 1) | (owner[found[1:]] != owner[found[:-1]])
-                heads, tails = found[np.append(True, edge)], found[np.append(edge, True)]
-                a, b, doc, first = opens[heads], closes[tails], owner[heads], first[heads]
-                bounds = np.cumsum(unpack(row["steps"], np.uint32), dtype=np.int64)  # of all texts, one after the other
-                base = np.concatenate([[0], bounds[1::2]])[(np.cumsum(runs.counts, dtype=np.int64) - runs.counts)[doc]]
-                total = np.concatenate([[0], np.cumsum(runs.words, dtype=np.int64)])
-                yield pa.record_batch({
-                    "doc_id": pa.array([row["doc_ids"][i] for i in doc], pa.int64()),
-                    "text_hash": pa.array([row["texts"][i] for i in doc], pa.int64()),
-                    "start": pa.array(bounds[2 * a] - base), "end": pa.array(bounds[2 * b + 1] - base),
-                    "words": pa.array(total[b + 1] - total[a]), "first_doc_id": pa.array(first, mask=first == LAST)})
+        for row in one_by_one(batches):
+            runs = Runs(row, min_words)
+            owner, opens, closes = runs.owner, runs.opens, runs.closes
+            first = np.minimum(unpack_all(row.pop("firsts")), runs.firsts)[runs.keys]
+            repeats = first < runs.ids
+            # runs that came before in their own document
+            order = np.lexsort((runs.keys, owner))
+            same = (owner[order[1:]] == owner[order[:-1]]) & (runs.keys[order[1:]] == runs.keys[order[:-1]])
+            repeats[order[1:][same]] = True
+            del order, same
+            found = np.flatnonzero(repeats)
+            if not len(found):
+                continue
+            # repeated runs that overlap or touch within one document
+            edge = (opens[found[1:]] > closes[found[:-1]] + 1) | (owner[found[1:]] != owner[found[:-1]])
+            heads, tails = found[np.append(True, edge)], found[np.append(edge, True)]
+            a, b, doc, first = opens[heads], closes[tails], owner[heads], first[heads]
+            bounds = np.cumsum(unpack(row["steps"], np.uint32), dtype=np.int64)  # of all texts, one after the other
+            base = np.concatenate([[0], bounds[1::2]])[(np.cumsum(runs.counts, dtype=np.int64) - runs.counts)[doc]]
+            total = np.concatenate([[0], np.cumsum(runs.words, dtype=np.int64)])
+            yield pa.record_batch({
+                "doc_id": pa.array([row["doc_ids"][i] for i in doc], pa.int64()),
+                "text_hash": pa.array([row["texts"][i] for i in doc], pa.int64()),
+                "start": pa.array(bounds[2 * a] - base), "end": pa.array(bounds[2 * b + 1] - base),
+                "words": pa.array(total[b + 1] - total[a]), "first_doc_id": pa.array(first, mask=first == LAST)})
 
     answered = blocks.drop("keys").join(answers(firsts, "firsts"), "block", "left")
     return answered.mapInArrow(passages, REPEATS)
