@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm import chat, language_model, mixing, near_copies, packing, passages, quality, search, toxicity, url_rules
+from ridelens.llm import (chat, language_model, licenses, mixing, near_copies, negatives, packing, passages, quality, search, toxicity,
+                          url_rules)
 
 # Later rules are more specific; the longest that fits decides.
 URL_RULES = (
@@ -124,3 +125,20 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_copies.near_copies(table(spark, folder, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def mine_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled embeddings."""
+    vectors = embeddings.select("vec_id", "label", search.sparse_terms(F.col("embedding")).alias("terms"))
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes, and where it names them."""
+    found = table(spark, folder, "documents").select("doc_id", licenses.license_places().alias("found")).select("doc_id", "found.*")
+    named = F.filter("places", lambda p: p.kind == "name")
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places.label)), ",")
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min("named.start").alias("first_word"),
+        F.array_max("named.start").alias("last_word"), labels(F.col("named")).alias("base_labels"),
+        labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"))
