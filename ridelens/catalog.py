@@ -4,63 +4,66 @@ Every function takes ``(spark, folder)``, where ``folder`` holds
 ``trips.parquet``, ``fares.parquet``, ``licenses.parquet`` and
 ``landing_lines.parquet``.  Jobs that store a table write it under the
 session's shared work folder (``spark.checkpoint.dir``) and return what they
-read back.  With ``spark.ridelens.store`` set they write there, under a fixed
-name, and later jobs find the joined tables, models, register and stream
-progress again.
+read back.  With ``spark.ridelens.store`` set they write there, into a folder
+of its own for each data folder.  Later jobs over the same data then find the
+joined tables, deliveries, models, register and stream progress again; a table
+made from files that have changed since isn't used.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens import schemas
+from ridelens.operators.joins import join_null_safe
 from ridelens.plans import (approx, audits, deliveries, drivers, enrich, exports, forecast, geo, licensing, models,
                            outliers, profiles, quality, reports, revenue, timelines, trends)
-from ridelens.session import STORE, fresh_folder, stored_folder
+from ridelens.session import fresh_folder
 from ridelens.sources import landing, tables
-from ridelens.sources.sinks import (exists, is_folder, publish, read_delimited, stage_table, write_delimited, write_lines,
-                                    write_scalar)
+from ridelens.sources.sinks import exists, is_folder, read_delimited, stage_table, write_delimited, write_lines, write_scalar
+from ridelens.sources.store import DataStore, Load
 from ridelens.streaming import jobs as stream_jobs
 
+# The tables that each joined table is made from.
+RIDES_AND_PAYMENTS, PAYMENTS_AND_LICENSES = ("trips", "fares"), ("fares", "licenses")
+
+
+def _table(spark, folder, name):
+    """A raw table; with a store, deliveries that were loaded are part of it."""
+    store = DataStore.of(spark, folder)
+    return store.table(name) if store else tables.read_table(spark, folder, name)
+
 
-def _stored(spark: SparkSession, name: str, schema) -> DataFrame | None:
-    """A joined table that an earlier job left in the store, if there is one."""
-    if spark.conf.get(STORE, None) and exists(spark, f"{stored_folder(spark, name)}/_SUCCESS"):
-        return _with_loads(spark, spark.read.schema(schema).parquet(stored_folder(spark, name)), name)
-    return None
+def _keep(spark, folder, name, inputs, table):
+    """Store a table made from the folder's tables and return it as stored."""
+    return DataStore(spark, folder).keep(name, inputs, table)
 
 
-def _with_loads(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    """A table with the rows that ``load_delivery`` added to it in the store."""
-    if not spark.conf.get(STORE, None):
-        return table
-    loads = stored_folder(spark, "loads")
-    added = [f"{loads}/v{i + 1}/{name}" for i in range(licensing.latest_version(spark, loads))]
-    added = [path for path in added if exists(spark, path)]
-    return table.unionByName(spark.read.schema(table.schema).parquet(*added)) if added else table
+def _stored_folder(spark, folder, purpose):
+    """Where a job keeps what isn't one table: models, registers, the progress of streams."""
+    return DataStore(spark, folder).path(purpose)
 
 
 def _join_trip_fares(spark, folder):
-    return enrich.join_trip_fares(tables.trips(spark, folder), tables.fares(spark, folder))
+    return enrich.join_trip_fares(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
 
 
 def _join_fare_licenses(spark, folder):
-    fares = _with_loads(spark, tables.fares(spark, folder), "fares")
-    return enrich.join_fare_licenses(fares, tables.licenses(spark, folder))
+    return enrich.join_fare_licenses(_table(spark, folder, "fares"), _table(spark, folder, "licenses"))
 
 
 def trip_fares(spark: SparkSession, folder: str) -> DataFrame:
-    """The unordered ride-payment join, as the reports read it: the stored one, else joined now."""
-    stored = _stored(spark, "trip_fares", schemas.TRIP_FARES)
+    """The unordered ride-payment join, as the reports read it: the stored one if it is up to date, else joined now."""
+    store = DataStore.of(spark, folder)
+    stored = store.find("trip_fares", RIDES_AND_PAYMENTS, schemas.TRIP_FARES) if store else None
     return _join_trip_fares(spark, folder) if stored is None else stored
 
 
 def fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The unordered payment-licence join, as the revenue reports read it: the stored one, else joined now."""
-    stored = _stored(spark, "fare_licenses", schemas.FARE_LICENSES)
+    """The unordered payment-licence join, as the revenue reports read it: the stored one if it is up to date, else joined now."""
+    store = DataStore.of(spark, folder)
+    stored = store.find("fare_licenses", PAYMENTS_AND_LICENSES, schemas.FARE_LICENSES) if store else None
     return _join_fare_licenses(spark, folder) if stored is None else stored
 
 
@@ -72,14 +75,12 @@ def join_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
     The stored table is written as the join produces it; the one global sort is
     applied when reading it back, so the rows are sorted once, not twice.
     """
-    staged = stage_table(_join_trip_fares(spark, folder), stored_folder(spark, "trip_fares"))
-    return enrich.ordered(staged)
+    return enrich.ordered(_keep(spark, folder, "trip_fares", RIDES_AND_PAYMENTS, _join_trip_fares(spark, folder)))
 
 
 def join_fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Join payments to licences, store the table for later jobs, return it read back in order."""
-    staged = stage_table(_join_fare_licenses(spark, folder), stored_folder(spark, "fare_licenses"))
-    return enrich.ordered(staged)
+    return enrich.ordered(_keep(spark, folder, "fare_licenses", PAYMENTS_AND_LICENSES, _join_fare_licenses(spark, folder)))
 
 
 # -- profiles ---------------------------------------------------------------------
@@ -170,57 +171,57 @@ def top_agents_by_number(spark, folder):
 
 def unmatched_trips(spark, folder):
     """Trip keys of rides with no payment record; the inner join drops them silently."""
-    return quality.unmatched_trips(tables.trips(spark, folder), tables.fares(spark, folder))
+    return quality.unmatched_trips(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
 
 
 def unmatched_fares(spark, folder):
     """Trip keys of payment records with no ride record."""
-    return quality.unmatched_fares(tables.trips(spark, folder), tables.fares(spark, folder))
+    return quality.unmatched_fares(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
 
 
 def repeated_trip_keys(spark, folder):
     """Trip keys held by two or more rows of the rides or of the payments."""
-    return quality.repeated_trip_keys(tables.trips(spark, folder), tables.fares(spark, folder))
+    return quality.repeated_trip_keys(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
 
 
 def dedupe_trips(spark, folder):
     """Store the ride records without exact repeats and return the stored table."""
-    return stage_table(quality.dedupe_trips(tables.trips(spark, folder)), stored_folder(spark, "trips_deduped"))
+    return _keep(spark, folder, "trips_deduped", ["trips"], quality.dedupe_trips(_table(spark, folder, "trips")))
 
 
 def trip_time_anomalies(spark, folder):
     """Rides whose dropoff precedes pickup, or whose clock time and meter time differ by over 60 s."""
-    return quality.trip_time_anomalies(tables.trips(spark, folder))
+    return quality.trip_time_anomalies(_table(spark, folder, "trips"))
 
 
 def total_amount_mismatch(spark, folder):
     """Payments whose charged total differs from fare + surcharge + tax + tip + tolls, in exact cents."""
-    return quality.total_amount_mismatch(tables.fares(spark, folder))
+    return quality.total_amount_mismatch(_table(spark, folder, "fares"))
 
 
 def implausible_speed(spark, folder):
     """Rides whose distance over metered time means an average above ``max_mph``."""
-    return quality.implausible_speed(tables.trips(spark, folder))
+    return quality.implausible_speed(_table(spark, folder, "trips"))
 
 
 def passenger_count_out_of_range(spark, folder):
     """Rides per passenger count that is missing or outside ``low``..``high``."""
-    return quality.passenger_count_out_of_range(tables.trips(spark, folder))
+    return quality.passenger_count_out_of_range(_table(spark, folder, "trips"))
 
 
 def coordinates_out_of_area(spark, folder):
     """Per taxi: rides, and rides with a recorded end outside the service area."""
-    return quality.coordinates_out_of_area(tables.trips(spark, folder))
+    return quality.coordinates_out_of_area(_table(spark, folder, "trips"))
 
 
 def medallions_without_license(spark, folder):
     """Taxis seen in rides with no licence record, and how many rides each has."""
-    return quality.medallions_without_license(tables.trips(spark, folder), tables.licenses(spark, folder))
+    return quality.medallions_without_license(_table(spark, folder, "trips"), _table(spark, folder, "licenses"))
 
 
 def daily_quality_scorecard(spark, folder):
     """Per pickup date: rides and counts of the main faults."""
-    return quality.daily_quality_scorecard(tables.trips(spark, folder), tables.fares(spark, folder))
+    return quality.daily_quality_scorecard(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
 
 
 def zero_distance_charged(spark, folder):
@@ -237,7 +238,7 @@ def hourly_trip_profile(spark, folder):
 
 def monthly_revenue_by_payment_type(spark, folder):
     """Per (month, payment type): payments, fares, tips and totals charged, in exact cents."""
-    return trends.monthly_revenue_by_payment_type(tables.fares(spark, folder))
+    return trends.monthly_revenue_by_payment_type(_table(spark, folder, "fares"))
 
 
 def driver_earnings(spark, folder):
@@ -252,17 +253,17 @@ def top_drivers_per_month(spark, folder):
 
 def tip_rate_by_payment_type(spark, folder):
     """Per payment type: payments, how many tipped, and tips as a share of fares."""
-    return trends.tip_rate_by_payment_type(tables.fares(spark, folder))
+    return trends.tip_rate_by_payment_type(_table(spark, folder, "fares"))
 
 
 def revenue_rollup_vendor_payment(spark, folder):
     """Fare revenue per (vendor, payment type), per vendor, and in total."""
-    return trends.revenue_rollup_vendor_payment(tables.fares(spark, folder))
+    return trends.revenue_rollup_vendor_payment(_table(spark, folder, "fares"))
 
 
 def monthly_payment_pivot(spark, folder):
     """One row per month, fare revenue in one column per payment type plus ``other``."""
-    return trends.monthly_payment_pivot(tables.fares(spark, folder))
+    return trends.monthly_payment_pivot(_table(spark, folder, "fares"))
 
 
 def rolling_7day_revenue(spark, folder):
@@ -282,43 +283,43 @@ def fare_per_mile_by_rate_code(spark, folder):
 
 def drivers_per_medallion_day(spark, folder):
     """Per taxi and pickup date: rides and distinct drivers sharing the taxi."""
-    return trends.drivers_per_medallion_day(tables.trips(spark, folder))
+    return trends.drivers_per_medallion_day(_table(spark, folder, "trips"))
 
 
 # -- positions --------------------------------------------------------------------
 
 def pickup_grid_counts(spark, folder):
     """Rides and distinct taxis per pickup cell, over rides with a recorded pickup."""
-    return geo.pickup_grid_counts(tables.trips(spark, folder))
+    return geo.pickup_grid_counts(_table(spark, folder, "trips"))
 
 
 def origin_destination_flows(spark, folder):
     """Rides between pickup and dropoff cells, with mean distance and duration."""
-    return geo.origin_destination_flows(tables.trips(spark, folder))
+    return geo.origin_destination_flows(_table(spark, folder, "trips"))
 
 
 # -- licence register -------------------------------------------------------------
 
 def latest_license_per_medallion(spark, folder):
     """Store the current licence snapshot and return it."""
-    snapshot = licensing.latest_per_medallion(tables.licenses(spark, folder))
-    return stage_table(snapshot, stored_folder(spark, "license_snapshot"))
+    snapshot = licensing.latest_per_medallion(_table(spark, folder, "licenses"))
+    return _keep(spark, folder, "license_snapshot", ["licenses"], snapshot)
 
 
 def license_fleet_summary(spark, folder):
     """Licensed taxis per (vehicle type, model year); a taxi counts in each of its combinations."""
-    return licensing.license_fleet_summary(tables.licenses(spark, folder))
+    return licensing.license_fleet_summary(_table(spark, folder, "licenses"))
 
 
 def agent_name_variants(spark, folder):
     """Agent names stored in several spellings that differ only in case or spacing."""
-    return licensing.agent_name_variants(tables.licenses(spark, folder))
+    return licensing.agent_name_variants(_table(spark, folder, "licenses"))
 
 
 def license_snapshot_upsert(spark, folder):
     """Start a register from the licence table, merge the delivered licence lines into it, return it."""
-    register = stored_folder(spark, "license_register")
-    licensing.upsert_register(spark, register, tables.licenses(spark, folder))
+    register = _stored_folder(spark, folder, "license_register")
+    licensing.upsert_register(spark, register, _table(spark, folder, "licenses"))
     delivered = landing.parse_source(tables.landing_lines(spark, folder), "licenses")
     return licensing.upsert_register(spark, register, delivered)
 
@@ -332,24 +333,24 @@ def approx_fare_quantiles_by_vehicle_type(spark, folder):
 
 def approx_distinct_drivers_per_day(spark, folder):
     """Per pickup date: exact rides and an approximate count of distinct drivers."""
-    return approx.approx_distinct_drivers_per_day(tables.trips(spark, folder))
+    return approx.approx_distinct_drivers_per_day(_table(spark, folder, "trips"))
 
 
 def approx_median_trip_time_by_hour(spark, folder):
     """Per hour of pickup: rides with a metered time and its approximate median."""
-    return approx.approx_median_trip_time_by_hour(tables.trips(spark, folder))
+    return approx.approx_median_trip_time_by_hour(_table(spark, folder, "trips"))
 
 
 def sampled_fare_mean_by_payment_type(spark, folder):
     """Mean fare per payment type estimated from an independent per-row sample."""
-    return approx.sampled_fare_mean_by_payment_type(tables.fares(spark, folder))
+    return approx.sampled_fare_mean_by_payment_type(_table(spark, folder, "fares"))
 
 
 # -- delivered CSV lines ----------------------------------------------------------
 
 def _ingest(spark, folder, source, fail_fast):
     typed = landing.parse_source(tables.landing_lines(spark, folder), source, fail_fast=fail_fast)
-    return stage_table(typed, stored_folder(spark, f"ingested_{source}"))
+    return _keep(spark, folder, f"ingested_{source}", ["landing_lines"], typed)
 
 
 def ingest_trip_lines(spark, folder, fail_fast: bool = False):
@@ -372,8 +373,34 @@ def ingest_license_lines(spark, folder, fail_fast: bool = False):
 
 def quarantine_bad_lines(spark, folder):
     """Store every bad delivered line in a quarantine table and return it."""
-    bad = landing.bad_lines(tables.landing_lines(spark, folder))
-    return stage_table(bad, stored_folder(spark, "quarantine"))
+    return _keep(spark, folder, "bad_lines", ["landing_lines"], landing.bad_lines(tables.landing_lines(spark, folder)))
+
+
+def _delivered_lines(spark, folder, delivery, sources):
+    """The lines of raw CSV files in ``delivery``, or of the delivered lines table."""
+    if not delivery:
+        return tables.landing_lines(spark, folder)
+    return landing.delivered_files(spark, {s: f"{delivery}/{s}.csv" for s in sources if exists(spark, f"{delivery}/{s}.csv")})
+
+
+def _add_delivered(store, load, lines, sources):
+    """Put bad lines that aren't there yet into quarantine and add the new good rows of each source to its table.
+
+    Returns what each table held before and what it gains.
+    """
+    bad = landing.bad_lines(lines)
+    known = store.added("quarantine", bad.schema)
+    if known is not None:
+        bad = join_null_safe(bad, known.select(*landing.BAD_LINE_KEY), landing.BAD_LINE_KEY, "left_anti")
+    load.add("quarantine", bad)
+    held, new = {}, {}
+    for name in sources:
+        delivered = landing.parse_source(lines, name, skip_bad=True).drop("file_name", "line_no").distinct()
+        delivered = stage_table(delivered, fresh_folder(store.spark, f"delivered_{name}"))
+        held[name] = store.table(name)
+        near = held[name] if name == "licenses" else deliveries.near_pickups(held[name], delivered)
+        new[name] = load.add(name, deliveries.new_rows(near, delivered))
+    return held, new
 
 
 def load_delivery(spark, folder, delivery: str | None = None):
@@ -381,37 +408,52 @@ def load_delivery(spark, folder, delivery: str | None = None):
 
     ``delivery`` is a folder with raw ``trips.csv`` and ``fares.csv`` (each a
     file or a folder of files, with headers); without it the delivered lines
-    table is loaded.  Bad lines go to the quarantine table.  A load stores only
-    the rows that it adds to rides, payments and their join, under a number of
-    its own that it gets by one rename: a run that stops leaves nothing behind,
-    and the same delivery again adds nothing.  With a store, later jobs read
-    the joined table with all loads; rerun ``join_fare_licenses`` to renew that one.
+    table is loaded.  Bad lines are added to a quarantine table.  A load stores
+    only the rows that it adds to rides, payments and their join, and daily
+    totals are brought up to date from those rows and the totals before: the
+    old joined table isn't read.  The same delivery again adds nothing.
     """
-    if delivery:
-        found = {s: f"{delivery}/{s}.csv" for s in ("trips", "fares") if exists(spark, f"{delivery}/{s}.csv")}
-        lines = landing.delivered_files(spark, found)
-    else:
-        lines = tables.landing_lines(spark, folder)
-    stage_table(landing.bad_lines(lines), stored_folder(spark, "quarantine"))
-
-    joined = _stored(spark, "trip_fares", schemas.TRIP_FARES)
+    store = DataStore(spark, folder)
+    joined = store.find("trip_fares", RIDES_AND_PAYMENTS, schemas.TRIP_FARES)
     if joined is None:
-        joined = stage_table(_join_trip_fares(spark, folder), stored_folder(spark, "trip_fares"))
-    loads = stored_folder(spark, "loads")
-    version = licensing.latest_version(spark, loads)
-    writing = f"{loads}/_next-{uuid.uuid4().hex}"
-    held, new = {}, {}
-    for name in ("trips", "fares"):
-        held[name] = _with_loads(spark, tables.read_table(spark, folder, name), name)
-        delivered = landing.parse_source(lines, name, skip_bad=True).drop("file_name", "line_no").distinct()
-        delivered = stage_table(delivered, fresh_folder(spark, f"delivered_{name}"))
-        new[name] = stage_table(deliveries.new_rows(held[name], delivered), f"{writing}/{name}")
-    added = stage_table(deliveries.added_trip_fares(held["trips"], held["fares"], new["trips"], new["fares"]),
-                        f"{writing}/trip_fares")
-    if not (new["trips"].isEmpty() and new["fares"].isEmpty()):
-        publish(spark, writing, f"{loads}/v{version + 1}")
-        added = spark.read.schema(schemas.TRIP_FARES).parquet(f"{loads}/v{version + 1}/trip_fares")
-    return deliveries.revenue_after_load(joined, added)
+        joined = store.keep("trip_fares", RIDES_AND_PAYMENTS,
+                            enrich.join_trip_fares(*[store.table(name) for name in RIDES_AND_PAYMENTS]))
+    totals = store.find("daily_totals", RIDES_AND_PAYMENTS, deliveries.DAILY_TOTALS)
+    if totals is None:
+        totals = store.keep("daily_totals", RIDES_AND_PAYMENTS, deliveries.daily_totals(joined))
+    load = Load(store)
+    held, new = _add_delivered(store, load, _delivered_lines(spark, folder, delivery, RIDES_AND_PAYMENTS), RIDES_AND_PAYMENTS)
+    added = deliveries.added_trip_fares(held["trips"], held["fares"], new["trips"], new["fares"])
+    load.extend("trip_fares", RIDES_AND_PAYMENTS, added)
+    after = deliveries.totals_after_load(totals, load.read(f"trip_fares-{store.state(RIDES_AND_PAYMENTS)}", schemas.TRIP_FARES))
+    after = stage_table(after, fresh_folder(spark, "totals_after_load"))
+    load.finish()
+    store.keep("daily_totals", RIDES_AND_PAYMENTS, after.drop("added_trips"))
+    return after.select("date", "num_trips", "added_trips", "total_revenue", "total_tolls").orderBy("date")
+
+
+def refresh_revenue_reports(spark, folder, delivery: str | None = None):
+    """Add delivered payments and licence records, and report revenue by vehicle type, medallion type and agent.
+
+    ``delivery`` is as in :func:`load_delivery`, with ``fares.csv`` and
+    ``licenses.csv``.  Every payment counts once, under the licence in force at
+    its pickup.  Payments with their licence are stored; while no licence
+    record is new, only the new payments are matched and added to them.
+    """
+    store = DataStore(spark, folder)
+    stored = store.find("fares_in_force", PAYMENTS_AND_LICENSES, timelines.FARES_IN_FORCE)
+    load = Load(store)
+    held, new = _add_delivered(store, load, _delivered_lines(spark, folder, delivery, PAYMENTS_AND_LICENSES), PAYMENTS_AND_LICENSES)
+    licenses = held["licenses"].unionByName(new["licenses"])
+    added = stage_table(timelines.fares_with_license_in_force(new["fares"], licenses), fresh_folder(spark, "added_payments"))
+    if stored is not None and new["licenses"].isEmpty():
+        load.extend("fares_in_force", PAYMENTS_AND_LICENSES, added)
+    load.finish()
+    in_force = store.find("fares_in_force", PAYMENTS_AND_LICENSES, timelines.FARES_IN_FORCE)
+    if in_force is None:
+        in_force = store.keep("fares_in_force", PAYMENTS_AND_LICENSES, timelines.fares_with_license_in_force(
+            *[store.table(name) for name in PAYMENTS_AND_LICENSES]))
+    return deliveries.groups_after_load(in_force, added)
 
 
 def landing_file_summary(spark, folder):
@@ -428,17 +470,17 @@ def infer_landing_schema(spark, folder):
 
 def overlapping_trips(spark, folder):
     """Rides whose taxi starts its next ride before this one has ended."""
-    return drivers.overlapping_trips(tables.trips(spark, folder))
+    return drivers.overlapping_trips(_table(spark, folder, "trips"))
 
 
 def driver_shifts(spark, folder):
     """Split each driver's rides into shifts separated by breaks longer than ``break_seconds``."""
-    return drivers.driver_shifts(tables.trips(spark, folder))
+    return drivers.driver_shifts(_table(spark, folder, "trips"))
 
 
 def driver_vehicle_components(spark, folder):
     """Networks of drivers linked by the taxis they share."""
-    return drivers.driver_vehicle_components(tables.trips(spark, folder))
+    return drivers.driver_vehicle_components(_table(spark, folder, "trips"))
 
 
 # -- streaming --------------------------------------------------------------------
@@ -461,7 +503,7 @@ def _table_stream(spark, folder, name, schema):
 
 def streaming_trip_lines_ingest(spark, folder):
     """Stream delivered ride lines into a typed table and a quarantine table; return the typed rows."""
-    root = stored_folder(spark, "stream_trip_lines")
+    root = _stored_folder(spark, folder, "stream_trip_lines")
     lines = _table_stream(spark, folder, "landing_lines", schemas.LANDING_LINES)
     stream_jobs.trip_lines_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
     return stream_jobs.read_batches(spark, f"{root}/trips", stream_jobs.INGESTED_TRIPS)
@@ -476,13 +518,13 @@ def _stream_trip_fares(spark, folder, root):
 
 def streaming_trip_fares_join(spark, folder):
     """Join rides and payments as both arrive; return the joined rows written."""
-    root = stored_folder(spark, "stream_trip_fares")
+    root = _stored_folder(spark, folder, "stream_trip_fares")
     return spark.read.schema(schemas.TRIP_FARES).parquet(_stream_trip_fares(spark, folder, root))
 
 
 def streaming_daily_revenue(spark, folder):
     """Keep daily revenue and tolls up to date from the streamed join; return the newest value per date."""
-    root = stored_folder(spark, "stream_daily_revenue")
+    root = _stored_folder(spark, folder, "stream_daily_revenue")
     joined = stream_jobs.read_stream(spark, _stream_trip_fares(spark, folder, root), schemas.TRIP_FARES,
                                      max_files_per_trigger=FILES_PER_BATCH)
     stream_jobs.daily_revenue_updates(joined, f"{root}/daily", f"{root}/daily_checkpoint").awaitTermination()
@@ -491,7 +533,7 @@ def streaming_daily_revenue(spark, folder):
 
 def streaming_dedupe_trips(spark, folder):
     """Emit each whole ride record once as rides arrive; return what was emitted."""
-    root = stored_folder(spark, "stream_dedupe_trips")
+    root = _stored_folder(spark, folder, "stream_dedupe_trips")
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.dedupe_trips(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return stream_jobs.read_batches(spark, f"{root}/out", schemas.TRIPS)
@@ -499,7 +541,7 @@ def streaming_dedupe_trips(spark, folder):
 
 def streaming_negative_fare_alerts(spark, folder):
     """Append an alert for every arriving payment with a negative fare; return the alerts."""
-    root = stored_folder(spark, "stream_negative_fares")
+    root = _stored_folder(spark, folder, "stream_negative_fares")
     fares = _table_stream(spark, folder, "fares", schemas.FARES)
     stream_jobs.negative_fare_alerts(fares, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.FARES).parquet(f"{root}/out")
@@ -507,7 +549,7 @@ def streaming_negative_fare_alerts(spark, folder):
 
 def streaming_hourly_pickups_watermark(spark, folder):
     """Count pickups per clock hour as rides arrive, each hour written once closed; return the closed hours."""
-    root = stored_folder(spark, "stream_hourly_pickups")
+    root = _stored_folder(spark, folder, "stream_hourly_pickups")
     trips = _table_stream(spark, folder, "trips", schemas.TRIPS)
     stream_jobs.hourly_pickups(trips, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/out")
@@ -536,30 +578,30 @@ def export_fare_licenses_csv(spark, folder):
 
 def run_all_reports(spark, folder):
     """Write both joins and every report to its own folder; return each report's row count."""
-    return reports.run_all_reports(spark, tables.trips(spark, folder), tables.fares(spark, folder),
-                                   tables.licenses(spark, folder), fresh_folder(spark, "reports"))
+    return reports.run_all_reports(spark, _table(spark, folder, "trips"), _table(spark, folder, "fares"),
+                                   _table(spark, folder, "licenses"), fresh_folder(spark, "reports"))
 
 
 # -- learned models ---------------------------------------------------------------
 
 def fare_prediction(spark, folder):
     """Predict the metered fare of November and December rides from distance, time and when."""
-    return models.fare_prediction(trip_fares(spark, folder), stored_folder(spark, "model_fare"))
+    return models.fare_prediction(trip_fares(spark, folder), _stored_folder(spark, folder, "model_fare"))
 
 
 def tip_amount_prediction(spark, folder):
     """Predict the tip of November and December card payments from the fare and the ride."""
-    return models.tip_amount_prediction(trip_fares(spark, folder), stored_folder(spark, "model_tip"))
+    return models.tip_amount_prediction(trip_fares(spark, folder), _stored_folder(spark, folder, "model_tip"))
 
 
 def trip_duration_prediction(spark, folder):
     """Predict the metered duration of November and December rides from distance, place and time."""
-    return models.trip_duration_prediction(tables.trips(spark, folder), stored_folder(spark, "model_duration"))
+    return models.trip_duration_prediction(_table(spark, folder, "trips"), _stored_folder(spark, folder, "model_duration"))
 
 
 def pickup_location_clusters(spark, folder):
     """Cluster recorded pickups inside the service area into ``k`` hot spots; assign each ride."""
-    return models.pickup_location_clusters(tables.trips(spark, folder), stored_folder(spark, "model_hot_spots"))
+    return models.pickup_location_clusters(_table(spark, folder, "trips"), _stored_folder(spark, folder, "model_hot_spots"))
 
 
 def fare_outlier_scores(spark, folder):
@@ -570,39 +612,39 @@ def fare_outlier_scores(spark, folder):
 
 def hourly_demand_forecast(spark, folder):
     """Seasonal forecast: each future hour gets the mean pickups of the same weekday-hour"""
-    return forecast.hourly_demand_forecast(tables.trips(spark, folder))
+    return forecast.hourly_demand_forecast(_table(spark, folder, "trips"))
 
 
 # -- further audits ---------------------------------------------------------------
 
 def invalid_rate_codes(spark, folder):
     """Rides per rate code that is missing or outside the tariffs in use, and how many taxis keyed it."""
-    return quality.invalid_rate_codes(tables.trips(spark, folder))
+    return quality.invalid_rate_codes(_table(spark, folder, "trips"))
 
 
 def surcharge_rule_mismatch(spark, folder):
     """Payments whose recorded surcharge differs from the tariff for their pickup time."""
-    return quality.surcharge_rule_mismatch(tables.fares(spark, folder))
+    return quality.surcharge_rule_mismatch(_table(spark, folder, "fares"))
 
 
 def suspended_medallion_trips(spark, folder):
     """Taxis whose newest licence version is suspended, with their rides in the ride records."""
-    return licensing.suspended_medallion_trips(tables.trips(spark, folder), tables.licenses(spark, folder))
+    return licensing.suspended_medallion_trips(_table(spark, folder, "trips"), _table(spark, folder, "licenses"))
 
 
 # -- records matched by time -------------------------------------------------------
 
 def fares_with_license_in_force(spark, folder):
     """Store each payment with the licence version in force at its pickup, for revenue reports; return it."""
-    matched = timelines.fares_with_license_in_force(tables.fares(spark, folder), tables.licenses(spark, folder))
-    return stage_table(matched, stored_folder(spark, "fares_in_force"))
+    matched = timelines.fares_with_license_in_force(_table(spark, folder, "fares"), _table(spark, folder, "licenses"))
+    return _keep(spark, folder, "fares_in_force", PAYMENTS_AND_LICENSES, matched)
 
 
 def recover_unmatched_payments(spark, folder):
     """Unmatched rides and payments whose pickup times or vendors differ only slightly."""
-    return timelines.recover_unmatched_payments(tables.trips(spark, folder), tables.fares(spark, folder))
+    return timelines.recover_unmatched_payments(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
 
 
 def fleet_occupancy_by_hour(spark, folder):
     """Per clock hour: how many taxis carried passengers, and for how many seconds in all."""
-    return timelines.fleet_occupancy_by_hour(tables.trips(spark, folder))
+    return timelines.fleet_occupancy_by_hour(_table(spark, folder, "trips"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.functions.text import canonical_name
-from ridelens.sources.sinks import exists, publish
+from ridelens.sources.sinks import latest_version, publish
 
 LICENSE_COLS = [n for n, _ in schemas.LICENSE_COLUMNS]
 VERSION = ["last_updated_date", "last_updated_time"]
@@ -119,14 +119,6 @@ def upsert_register(spark, register_path: str, delivered: DataFrame) -> DataFram
     return read_register(spark, register_path)
 
 
-def latest_version(spark, register_path: str) -> int:
-    """Number of the register's newest complete version; 0 if there is none."""
-    version = 0
-    while exists(spark, f"{register_path.rstrip('/')}/v{version + 1}"):
-        version += 1
-    return version
-
-
 def read_register(spark, register_path: str) -> DataFrame:
     """The register as it stands now."""
     path = f"{register_path.rstrip('/')}/v{latest_version(spark, register_path)}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens import schemas
 from ridelens.functions.money import sum_cents
@@ -12,6 +13,7 @@ from ridelens.operators.joins import join_null_safe
 from ridelens.plans import quality
 
 LICENSE_VALUES = ["vehicle_type", "medallion_type", "agent_number", "current_status"]
+FARES_IN_FORCE = T.StructType(schemas.FARES.fields + [T.StructField(c, T.StringType()) for c in ["license_updated", *LICENSE_VALUES]])
 
 
 def fares_with_license_in_force(fares: DataFrame, licenses: DataFrame) -> DataFrame:

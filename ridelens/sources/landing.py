@@ -104,6 +104,10 @@ def parse_source(lines: DataFrame, source: str, fail_fast: bool = False, skip_ba
                            *[parse_value(field(i), kind).alias(name) for i, (name, kind) in enumerate(layout)])
 
 
+# What tells two bad lines apart; raw files have no line ids that last.
+BAD_LINE_KEY = ["source", "file_name", "line_no", "reason", "line"]
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every bad data line of every source, with its reason and the raw line text.
 

@@ -97,6 +97,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the newest of the complete versions ``v1``, ``v2``... in a folder; 0 if there is none."""
+    version = 0
+    while exists(spark, f"{root.rstrip('/')}/v{version + 1}"):
+        version += 1
+    return version
+
+
+def listing(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of writing of a table's files, as text.
+
+    Of files in partition folders, only their number and total size count.
+    """
+    fs, p = _fs(spark, path)
+    files = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p))
+    summary = fs.getContentSummary(p)
+    return f"{files} {summary.getFileCount()} {summary.getLength()}"
+
+
 def publish(spark: SparkSession, written: str, final: str) -> None:
     """Move a completely written folder to its final name in one rename.
 

@@ -74,10 +74,12 @@ def test_forecast_is_the_seasonal_mean(spark, sf001):
     got = catalog.hourly_demand_forecast(spark, sf001).collect()
     pickups = [r[0] for r in catalog.tables.trips(spark, sf001).select("pickup_datetime").collect()]
     per_hour = Counter(p.replace(minute=0, second=0) for p in pickups)
-    last = max(per_hour)
+    first, last = min(per_hour), max(per_hour)
     assert len(got) == 168
     for r in got:
         assert last < r.forecast_hour <= last + timedelta(hours=168)
-        history = [per_hour.get(r.forecast_hour - timedelta(weeks=w), 0) for w in range(1, 9)]
-        assert r.predicted_pickups == pytest.approx(sum(history) / 8)
+        weeks = (r.forecast_hour - first) // timedelta(weeks=1)
+        assert r.weeks_used == weeks > 50
+        history = [per_hour.get(r.forecast_hour - timedelta(weeks=w), 0) for w in range(1, weeks + 1)]
+        assert r.predicted_pickups == pytest.approx(sum(history) / weeks)
         assert r.weekday == r.forecast_hour.isoweekday() and r.hour == r.forecast_hour.hour
