@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.operators.joins import join_null_safe
-from ridelens.plans import (approx, audits, deliveries, drivers, enrich, exports, forecast, geo, licensing, models,
+from ridelens.plans import (adhoc, approx, audits, deliveries, drivers, enrich, exports, forecast, geo, licensing, models,
                            outliers, profiles, quality, reports, revenue, timelines, trends)
 from ridelens.session import fresh_folder
 from ridelens.sources import landing, tables
@@ -371,6 +371,11 @@ def ingest_license_lines(spark, folder, fail_fast: bool = False):
     return _ingest(spark, folder, "licenses", fail_fast)
 
 
+def ingest_inferred_lines(spark, folder, source: str = "trips"):
+    """Delivered lines of one source as rows with the header's names and types inferred from the values."""
+    return landing.read_with_inferred_schema(tables.landing_lines(spark, folder), source)
+
+
 def quarantine_bad_lines(spark, folder):
     """Store every bad delivered line in a quarantine table and return it."""
     return _keep(spark, folder, "bad_lines", ["landing_lines"], landing.bad_lines(tables.landing_lines(spark, folder)))
@@ -576,6 +581,17 @@ def export_fare_licenses_csv(spark, folder):
     return read_delimited(spark, path, schemas.FARE_LICENSES)
 
 
+def report_from_sql(spark, folder, sql: str = adhoc.AGENTS_OF_REPEATED_PICKUPS):
+    """Run SQL over ``trips``, ``fares``, ``licenses``, ``trip_fares`` and ``fare_licenses``; return the last statement's rows.
+
+    Earlier statements can name their results with ``CREATE TEMPORARY VIEW``.
+    Without ``sql``: per agent, the taxis with repeated pickups.
+    """
+    own = adhoc.session_of_its_own(spark)
+    named = {name: _table(own, folder, name) for name in ("trips", "fares", "licenses")}
+    return adhoc.run_statements(own, sql, named | {"trip_fares": trip_fares(own, folder), "fare_licenses": fare_licenses(own, folder)})
+
+
 def run_all_reports(spark, folder):
     """Write both joins and every report to its own folder; return each report's row count."""
     return reports.run_all_reports(spark, _table(spark, folder, "trips"), _table(spark, folder, "fares"),
