@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ridelens import schemas
 from ridelens.operators.joins import join_null_safe
-from ridelens.plans import (adhoc, approx, audits, deliveries, drivers, enrich, exports, forecast, geo, licensing, models,
-                           outliers, profiles, quality, reports, revenue, timelines, trends)
+from ridelens.plans import (adhoc, approx, audits, changes, deliveries, drivers, enrich, exports, forecast, geo, licensing,
+                           models, outliers, profiles, quality, reports, revenue, routes, sharing, timelines, trends, trusted)
 from ridelens.session import fresh_folder
 from ridelens.sources import landing, tables
 from ridelens.sources.sinks import exists, is_folder, read_delimited, stage_table, write_delimited, write_lines, write_scalar
@@ -664,3 +664,36 @@ def recover_unmatched_payments(spark, folder):
 def fleet_occupancy_by_hour(spark, folder):
     """Per clock hour: how many taxis carried passengers, and for how many seconds in all."""
     return timelines.fleet_occupancy_by_hour(_table(spark, folder, "trips"))
+
+
+def shared_ride_partners(spark, folder):
+    """For each ride, the ride of another taxi that it could best have been shared with."""
+    return sharing.shared_ride_partners(_table(spark, folder, "trips"))
+
+
+def trusted_rides(spark, folder):
+    """Store the cleaned ride table, every ride once with its payment, and return it."""
+    return _keep(spark, folder, "trusted_rides", RIDES_AND_PAYMENTS,
+                 trusted.trusted_rides(*[_table(spark, folder, name) for name in RIDES_AND_PAYMENTS]))
+
+
+# -- movement and change -------------------------------------------------------------
+
+def taxi_drift_by_cell(spark, folder):
+    """Per grid cell: pickups, dropoffs and where rides lead taxis in the long run."""
+    return routes.taxi_drift_by_cell(_table(spark, folder, "trips"))
+
+
+def quickest_way_between_cells(spark, folder):
+    """Travel times between cells with few rides, by chaining well-travelled stretches."""
+    return routes.quickest_way_between_cells(_table(spark, folder, "trips"))
+
+
+def tariff_changes(spark, folder):
+    """Periods of one fare per mile for each rate code."""
+    return changes.tariff_changes(trip_fares(spark, folder))
+
+
+def driver_retention(spark, folder):
+    """For each month, how many of its drivers still drive in each later month."""
+    return changes.driver_retention(_table(spark, folder, "trips"))

@@ -34,6 +34,11 @@ def inside_area(lon: str, lat: str) -> Column:
             & F.col(lat).between(MIN_LATITUDE, MAX_LATITUDE))
 
 
+def micro_degrees(col: str) -> Column:
+    """A coordinate as whole millionths of a degree, rounded on its decimal form, so that differences are exact."""
+    return (F.col(col).try_cast("decimal(38,6)") * 1_000_000).cast("bigint")
+
+
 def grid_cell(col: str, cells_per_degree: int = 100) -> Column:
     """floor(coordinate * cells_per_degree), computed on the coordinate rounded to
     six decimals as an exact decimal, so 40.75 lands in cell 4075, not 4074."""
