@@ -19,10 +19,11 @@ from ridelens import schemas
 from ridelens.operators.joins import join_null_safe
 from ridelens.plans import (adhoc, approx, audits, changes, deliveries, drivers, enrich, exports, forecast, geo, licensing,
                            models, outliers, profiles, quality, reports, revenue, routes, sharing, timelines, trends, trusted)
-from ridelens.session import fresh_folder
+from ridelens.session import ROCKSDB_STATE_STORE, fresh_folder
 from ridelens.sources import landing, tables
 from ridelens.sources.sinks import exists, is_folder, read_delimited, stage_table, write_delimited, write_lines, write_scalar
 from ridelens.sources.store import DataStore, Load
+from ridelens.streaming import fatigue
 from ridelens.streaming import jobs as stream_jobs
 
 # The tables that each joined table is made from.
@@ -552,6 +553,19 @@ def streaming_negative_fare_alerts(spark, folder):
     return spark.read.schema(schemas.FARES).parquet(f"{root}/out")
 
 
+def driver_fatigue_alerts(spark, folder):
+    """Follow the meters' feed and warn of drivers over twelve hours at work without a long break; return the alerts that hold.
+
+    The stream runs in a session of its own, with the state store it needs.
+    """
+    root = _stored_folder(spark, folder, "stream_fatigue")
+    own = adhoc.session_of_its_own(spark)
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    feed = _table_stream(own, folder, "meter_feed", schemas.METER_FEED)
+    fatigue.fatigue_alerts(feed, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return fatigue.current_alerts(spark, f"{root}/out")
+
+
 def streaming_hourly_pickups_watermark(spark, folder):
     """Count pickups per clock hour as rides arrive, each hour written once closed; return the closed hours."""
     root = _stored_folder(spark, folder, "stream_hourly_pickups")

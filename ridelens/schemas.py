@@ -42,7 +42,13 @@ LANDING_COLUMNS = [
     ("received_at", TS),
 ]
 
+METER_COLUMNS = [
+    ("message_id", L), ("medallion", S), ("hack_license", S), ("pickup_datetime", TS), ("dropoff_datetime", TS),
+    ("arrived_at", TS),
+]
+
 TRIPS = _struct(TRIP_COLUMNS)
+METER_FEED = _struct(METER_COLUMNS)
 FARES = _struct(FARE_COLUMNS)
 LICENSES = _struct(LICENSE_COLUMNS)
 LANDING_LINES = _struct(LANDING_COLUMNS)

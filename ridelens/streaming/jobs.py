@@ -53,6 +53,14 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
+def start_batches(changes: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the rows that each micro-batch changes to a folder named after it, which a replay overwrites."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+
+    return _start(changes, checkpoint, available_now, mode="update", batch_writer=write_batch)
+
+
 # -- delivered trip lines -----------------------------------------------------------
 
 def trip_lines_ingest(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -119,11 +127,7 @@ def daily_revenue_updates(trip_fares: DataFrame, output: str, checkpoint: str,
               .agg(F.sum(sum_of_parts("fare_amount", "surcharge", "tip_amount")).cast(TOTAL_CENTS)
                    .alias("total_revenue"),
                    sum_cents("tolls_amount").alias("total_tolls")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
-
-    return _start(by_day, checkpoint, available_now, mode="update", batch_writer=write_batch)
+    return start_batches(by_day, output, checkpoint, available_now)
 
 
 DAILY_UPDATE = T.StructType([T.StructField("date", T.DateType()), T.StructField("total_revenue", TOTAL_CENTS),
