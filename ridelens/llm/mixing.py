@@ -65,8 +65,8 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: i
     A source's order is cut into bins.  Bins before the one where the budget
     ends are taken whole, and only that bin is sorted, so a source with a third
     of all documents is spread like any other.  Words still free after it go on
-    to the following bins in the same way, until fewer are left than a document
-    has on average or no bins are left.
+    to the following bins that hold a document small enough, until fewer are left
+    than a document has on average or no such bins are left.
 
     Returns ``doc`` (a struct of the input's columns, whatever their names),
     ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
@@ -95,15 +95,17 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), max_epochs: int = 3, seed: i
     def binned(rows):
         return join_small(rows, plan, ["source"]).withColumn("bin", F.floor(F.col("place") * F.col("bins")))
 
-    bins = stage(binned(slim).groupBy("source", "bin").agg(F.sum("size").alias("words")), "mix-bins")
+    bins = stage(binned(slim).groupBy("source", "bin").agg(F.sum("size").alias("words"),
+                                                              F.min(F.nullif("size", F.lit(0))).alias("least")), "mix-bins")
     source = Window.partitionBy("source")
     order = source.orderBy("place", "draw").rowsBetween(Window.unboundedPreceding, 0)
     left = plan.select("source", F.lit(-1).cast("long").alias("done"), F.col("rest").alias("free"),
                        (F.col("source_size") / F.col("docs")).alias("usual"))
     whole, picked = [], []
     while not left.isEmpty():
-        # bins after the last one tried: whole ones while they fit, then the one where the budget ends
-        later = join_small(bins, left, ["source"], "inner").where("bin > done").withColumn(
+        # bins after the last one tried, but for those whose smallest document is too large: whole ones while they fit,
+        # then the one where the budget ends
+        later = join_small(bins, left, ["source"], "inner").where("bin > done AND coalesce(least, 0) <= free").withColumn(
             "before", F.sum("words").over(source.orderBy("bin")) - F.col("words"))
         later = stage(later, "mix-later")
         whole.append(later.where("before + words <= free").select("source", "bin", F.lit(True).alias("whole")))
