@@ -214,7 +214,8 @@ def keep_one_copy(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataF
     groups = near_copies(docs, shingle, distance)
     spare = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "text_hash")
     spare = stage(spare.distinct(), "spare-copies")
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    kept = hashed.join(spare.withColumnRenamed("doc_id", "_doc_id"),
-                       (hashed["doc_id"] == F.col("_doc_id")) & (hashed["_text_hash"] == F.col("text_hash")), "left_anti")
-    return kept.select(*docs.columns)
+    # the row is packed, so that columns of any name stay as they are
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("doc_id").alias("id"),
+                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    kept = packed.join(spare.withColumnRenamed("doc_id", "id"), ["id", "text_hash"], "left_anti")
+    return kept.select("doc.*")
