@@ -24,6 +24,9 @@ FEATURES = 1 << 18
 SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 8_000
 
+# A longer text is learned from as this many pieces, spread evenly from its start to its end.
+PIECES = 8
+
 # Log-likelihood ratio from which a word or stem counts as a mark of toxic texts.
 EVIDENCE = 30.0
 
@@ -212,6 +215,14 @@ def toxic_spans(text: str, chances: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, float(p)) for a, b, p, _ in spans]
 
 
+def sampled_text(text: str, chars: int) -> Column:
+    """A text of up to ``chars`` characters whole, a longer one as ``PIECES`` pieces of that length together."""
+    width = chars // PIECES
+    step = (F.length(text) - width) / (PIECES - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(width)))
+    return F.when(F.length(text) <= chars, F.col(text)).otherwise(F.array_join(pieces, " "))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
                  sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
     """Fit the model on a bounded sample of labelled documents.
@@ -219,16 +230,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     ``docs`` has ``doc_id, text`` and ``labels`` ``doc_id, toxic`` (0 or 1; other
     rows take no part).  For each label, ``2 * sample_docs`` ids are drawn by
     their hash, so a rerun draws the same, and sent to the tasks that read the
-    texts: no text is shuffled.  Of the texts up to ``sample_chars`` characters
-    at most ``sample_docs`` per label are used.  Without both labels the model
-    calls nothing toxic.
+    texts: no text is shuffled.  Of these at most ``sample_docs`` per label are
+    used, of each at most ``sample_chars`` characters (see :func:`sampled_text`).
+    Without both labels the model calls nothing toxic.
     """
     rows = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     sample = []
     for label in (0, 1):
         drawn = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample_docs)
-        texts = docs.select("doc_id", "text").where(F.length("text") <= sample_chars).join(F.broadcast(drawn), "doc_id")
+        texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
+            "doc_id", sampled_text("text", sample_chars).alias("text"), "toxic")
         sample += texts.orderBy(F.xxhash64("doc_id"), "text").limit(sample_docs).select("text", "toxic").collect()
     prior = np.log(max(counts.get(1, 0), 1) / max(counts.get(0, 0), 1))
     return ToxicityModel().fit([r.text.encode() for r in sample], [r.toxic for r in sample], prior)
