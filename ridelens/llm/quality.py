@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pandas as pd
@@ -13,19 +14,27 @@ from ridelens.llm.common import join_small, stage, text_bytes
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\r\x0b\x0c"
 
-# Rates that the adaptive limits judge, and what each limit has of room besides
-# the spread, for groups in which nearly all texts agree.
-RATES = {
-    "word_length": ("word_chars / n_words", 1.5),
+# Shares that most texts don't have at all are judged by their logarithm; 0 counts as this little.
+LEAST = 1e-6
+NONE = math.log(LEAST)
+
+# What the adaptive limits judge.  Word length is judged as it is, with this much room besides the spread; of each share
+# the number is what passes everywhere unless a group shows otherwise.
+WORD_ROOM = 1.5
+SHARES = {
     "symbol_rate": ("n_symbols / word_chars", 0.02),
     "dup_line_rate": ("n_dup_lines / n_lines", 0.4),
     "repeat_rate": ("n_repeat_words / n_words", 0.3),
 }
-TWO_SIDED = {"word_length"}
+RATES = {"word_length": "word_chars / n_words"} | {name: f"ln(greatest({share}, {LEAST}))" for name, (share, _) in SHARES.items()}
+
+# How many times the width of a group's densest half a text may lie beyond that half: of exponentially spread word
+# lengths, 0.2 % lie further out.  On the scale of logarithms tails are short, and a little room is added.
+REACH, LOG_REACH, LOG_ROOM = 8.0, 1.5, 0.5
 
-# How many times the width of a group's densest half a text may lie beyond that half.  Rates with a
-# long tail need this much: of exponentially spread ones, 0.2 % lie further out.
-REACH = 8.0
+# A share of e times what passes everywhere is normal for a group only if this part of its texts have such shares, one of
+# e squared times only with twice as many, and so on.  With FULL_TRUST more the group's own texts decide alone.
+NEEDED, FULL_TRUST = 0.2, 0.2
 
 # As many texts of its own as this weigh as much in a group's limits as what its language usually has,
 # and in a language's as what all texts have.  The densest half is steady from some tens of texts on.
@@ -33,6 +42,9 @@ BORROWED_TEXTS = 20
 
 SKETCH_SIZE = 2048
 
+# Quantiles read from a sketch.
+STEPS = 200
+
 
 def count_features(text: bytes) -> tuple[int, int, int, int, int, int]:
     """Words, their characters, symbols, lines with a word, repeated lines and words in repeated 3-word windows."""
@@ -73,23 +85,42 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
 
     The limits start from the densest half of a group: the shortest interval
     that holds half of its values.  Junk that makes up less than half of the
-    texts, on whichever side, doesn't move it.
+    texts, on whichever side, doesn't move it.  Most texts have no symbols or
+    repeats at all.  There, the texts that have some are looked at by
+    themselves: how many they are, and where their densest half lies.  Many texts
+    with somewhat more than usual, such as tables or code, are taken as normal
+    for the group; the further out they lie, the more of them it takes.
     """
     sketches = rated.groupBy("lang", "source").agg(
-        F.count("*").alias("texts"), *[F.kll_sketch_agg_double(r, F.lit(SKETCH_SIZE)).alias(r) for r in RATES])
+        F.count("*").alias("texts"), *[F.count_if(F.col(r) > NONE).alias(f"{r}_some") for r in SHARES],
+        *[F.kll_sketch_agg_double(r, F.lit(SKETCH_SIZE)).alias(r) for r in RATES])
     groups = stage(sketches, "quality-sketches")
-    merged = [F.kll_merge_agg_double(r, F.lit(SKETCH_SIZE)).alias(r) for r in RATES]
-    languages = groups.groupBy("lang").agg(F.sum("texts").alias("texts"), *merged)
-    everyone = groups.agg(F.sum("texts").alias("texts"), *merged).where("texts > 0")
+    merged = [F.sum(c).alias(c) for c in ["texts", *[f"{r}_some" for r in SHARES]]] + [
+        F.kll_merge_agg_double(r, F.lit(SKETCH_SIZE)).alias(r) for r in RATES]
+    languages = groups.groupBy("lang").agg(*merged)
+    everyone = groups.agg(*merged).where("texts > 0")
+
+    ranks = F.array(*[F.lit(i / STEPS) for i in range(STEPS + 1)])
+
+    def densest_half(rate: str, above: Column) -> Column:
+        """Width, low and high end of the shortest interval with half of the values ranked above a share of the texts."""
+        at = lambda part: F.element_at(rate, F.ceil(STEPS * (above + (1 - above) * part)).cast("int") + 1)
+        return F.array_min(F.array(*[F.struct((at(p / 100 + 0.5) - at(p / 100)).alias("width"), at(p / 100).alias("low"),
+                                              at(p / 100 + 0.5).alias("high")) for p in range(0, 51, 5)]))
 
     def limits(level: DataFrame, keys) -> DataFrame:
-        cols = []
-        for rate, (_, margin) in RATES.items():
-            at = lambda percent: F.kll_sketch_get_quantile_double(rate, F.lit(percent / 100))
-            halves = [F.struct((at(p + 50) - at(p)).alias("width"), at(p).alias("low"), at(p + 50).alias("high")) for p in range(0, 51, 5)]
-            half = F.array_min(F.array(*halves))
-            low, high = half["low"] - REACH * half["width"] - margin, half["high"] + REACH * half["width"] + margin
-            cols.append(F.struct((low if rate in TWO_SIDED else F.lit(0.0)).alias("low"), high.alias("high")).alias(rate))
+        level = level.withColumns({r: F.kll_sketch_get_quantile_double(r, ranks) for r in RATES})
+        half = densest_half("word_length", F.lit(0.0))
+        room = REACH * half["width"] + WORD_ROOM
+        cols = [F.struct((half["low"] - room).alias("low"), (half["high"] + room).alias("high")).alias("word_length")]
+        for rate, (_, usual) in SHARES.items():
+            some = F.col(f"{rate}_some") / F.col("texts")
+            half = densest_half(rate, 1 - some)
+            beyond = F.greatest(F.lit(0.0), (half["low"] + half["high"]) / 2 - math.log(usual))
+            trust = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (some - NEEDED * beyond) / FULL_TRUST))
+            own = half["high"] + LOG_REACH * half["width"] + LOG_ROOM
+            high = math.log(usual) + trust * (own - math.log(usual))
+            cols.append(F.struct(F.lit(NONE).alias("low"), high.alias("high")).alias(rate))
         return level.select(*keys, "texts", F.struct(*cols).alias("limits"))
 
     def blend(texts, own, wider) -> Column:
@@ -121,10 +152,10 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     counted = docs.select("doc_id", "lang", "source", features(text_bytes()).alias("f")).select("doc_id", "lang", "source", "f.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counted = stage(counted.withColumn("base_failed", failed), "quality-counts")
-    rated = counted.where("NOT base_failed").select("lang", "source", *[F.expr(e).alias(r) for r, (e, _) in RATES.items()])
+    rated = counted.where("NOT base_failed").select("lang", "source", *[F.expr(e).alias(r) for r, e in RATES.items()])
     limits = stage(adaptive_limits(rated), "quality-limits")
     broken = F.array_compact(F.array(*[
-        F.when(~F.expr(e).between(F.col(f"limits.{r}.low"), F.col(f"limits.{r}.high")), F.lit(r)) for r, (e, _) in RATES.items()]))
+        F.when(~F.expr(e).between(F.col(f"limits.{r}.low"), F.col(f"limits.{r}.high")), F.lit(r)) for r, e in RATES.items()]))
     judged = join_small(counted, limits, ["lang", "source"]).withColumn(
         "broken", F.when(F.col("base_failed"), F.array().cast("array<string>")).otherwise(broken))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0)).drop("lang", "source", "limits")

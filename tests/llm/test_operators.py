@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from ridelens.llm.common import stage
 from ridelens.llm import (chat, language_model, mixing, near_copies, packing, passages, quality, search, toxicity,
                           url_rules)
 
@@ -197,6 +198,17 @@ def test_mix_fills_the_target_past_a_huge_document(spark):
     assert tuple(many) == (15_000, 15_000)
 
 
+def test_mix_skips_bins_in_which_nothing_fits(spark, monkeypatch):
+    # made-up source: equal documents and some empty ones, so that less than a document but more than the mean stays free
+    rounds = []
+    monkeypatch.setattr(mixing, "stage", lambda df, purpose: (rounds.append(purpose), stage(df, purpose))[1])
+    rows = [(i, "a b c d e f g h i j" if i % 4 else "", "many") for i in range(20_000)] + [(30_000, "w " * 37_503, "other")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 1))
+    taken = {r[0]: r[1:] for r in mixed.groupBy("doc.source").agg(F.sum("taken"), F.first("target")).collect()}
+    assert 0 <= taken["many"][1] - taken["many"][0] < 10
+    assert rounds.count("mix-later") <= 3
+
+
 def test_mix_takes_a_source_whole_when_its_target_rounds_to_it(spark):
     rows = [(10 * s + i, "word", f"s{s}") for s, n in enumerate((9, 10, 10)) for i in range(n)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,))
@@ -226,6 +238,17 @@ def test_quality_limits_follow_the_source(spark, docs, empty):
     assert quality.judge_quality(docs).count() == docs.count() and quality.judge_quality(empty).count() == 0
 
 
+def test_quality_limits_of_sources_mostly_without_symbols_differ(spark):
+    """Made-up sources: one has tables in 40% of its texts, the other is plain; a text like such a table is odd only there."""
+    table = lambda i: " ".join(w + " |" * (k % 3 == 0) for k, w in enumerate(prose(i, 120).split()))
+    rows = [(i, table(i) if i % 5 < 2 else prose(i, 120), "en", "tables") for i in range(400)]
+    rows += [(400 + i, table(i) if i % 50 == 0 else prose(400 + i, 120), "en", "plain") for i in range(400)]
+    rows += [(900 + i, prose(900 + i, 120).replace(" ", " ### "), "en", "tables") for i in range(10)]
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(kept[i] for i in range(400)) and not any(kept[900 + i] for i in range(10))
+    assert [i for i in range(400) if not kept[400 + i]] == list(range(0, 400, 50))
+
+
 def test_much_junk_does_not_widen_quality_limits(spark):
     # made-up junk: a third of one source is full of symbols, a third of the other is one text over and over
     tagged = lambda i: prose(i, 90).replace(" ", "# ")
@@ -261,6 +284,23 @@ def test_toxicity_generalises_to_held_out_texts(spark, docs, empty):
     assert toxicity.fit_toxicity(empty, table.limit(0)).score(np.zeros(3)) < 0.5
 
 
+def test_toxicity_learns_from_long_texts(spark):
+    """Made-up texts: all toxic ones are longer than a sampled text may be."""
+    rng, rows = random.Random(10), []
+    for i in range(200):
+        toxic = i % 2
+        words = prose(i, 2500 if toxic else 60).split()
+        if toxic:
+            for _ in range(80):
+                words[rng.randrange(len(words))] = "zqxw" + rng.choice(["a", "o", "as", "is", "en"])
+        rows.append((i, " ".join(words), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    assert table.where(f"toxic = 1 AND length(text) <= {toxicity.SAMPLE_CHARS}").count() == 0
+    model = toxicity.fit_toxicity(table.where("doc_id < 120"), table)
+    judged = table.where("doc_id >= 120").select("toxic", (toxicity.toxicity(model)["score"] >= 0.5).alias("called")).collect()
+    assert sum(r.called for r in judged if r.toxic) >= 0.9 * 40 and not any(r.called for r in judged if not r.toxic)
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(2)
     lengths, transitions = np.array([3, 0, 5, 1]), rng.normal(size=(2, 2))
@@ -326,6 +366,9 @@ def test_near_copies_group_and_one_stays(spark, docs, empty):
     got = {r.doc_id: r.component_id for r in near_copies.near_copies(table).collect()}
     assert got == {9: 4, 4: 4, 6: 4, 7: 7, 8: 3, 3: 3}
     assert {r.doc_id for r in near_copies.keep_one_copy(table).collect()} == {4, 7, 3}
+    clashing = table.select("*", *[F.lit(i).alias(n) for i, n in enumerate(["text_hash", "_text_hash", "_doc_id", "id", "doc", "a.b"])])
+    kept = near_copies.keep_one_copy(clashing)
+    assert kept.columns == clashing.columns and {tuple(r[-6:]) for r in kept.collect()} == {(0, 1, 2, 3, 4, 5)}
     words = text.lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]), 42) for i in range(len(words) - 3)]
     want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
