@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,14 +54,20 @@ _kept: dict[int, object] = {}
 def kept_in_worker(key: int, make):
     """What ``make()`` returned for ``key`` in this worker process, which keeps the latest such object for later tasks."""
     if key not in _kept:
-        _kept.clear()
+        drop_kept()
         _kept[key] = make()
     return _kept[key]
 
 
 def drop_kept() -> None:
-    """Free what :func:`kept_in_worker` holds, before work that needs the memory itself."""
+    """Free what :func:`kept_in_worker` holds and give free memory back to the system.
+
+    Workers live on between tasks; what they hold is missing for the next one's.
+    """
     _kept.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the C library keeps freed blocks of some size
+        trim(0)
 
 
 def one_by_one(batches):
@@ -66,6 +75,7 @@ def one_by_one(batches):
     for batch in batches:
         for i in range(batch.num_rows):
             yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+    drop_kept()
 
 
 class WordCache(dict):
@@ -75,7 +85,7 @@ class WordCache(dict):
     back from there if it comes up before the next such turn; the others go.
     """
 
-    LIMIT = 500_000
+    LIMIT = 250_000
 
     def __init__(self):
         super().__init__()

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import stage, text_bytes
+from ridelens.llm.common import drop_kept, stage, text_bytes
 from ridelens.operators.graph import bipartite_components
 
 # Fingerprints in one of the subtrees that tasks compare, on average.
@@ -51,6 +51,7 @@ def fingerprints(text: Column, shingle: int = 4) -> Column:
     """SimHash of a binary text column, as a signed 64-bit integer."""
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
+        drop_kept()
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
     return hashed(text)
 

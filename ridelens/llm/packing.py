@@ -40,7 +40,7 @@ class WordIds(WordCache):
     they are.
     """
 
-    PARTS = 1_000_000  # parts of words held at once; then they are looked up anew
+    PARTS = 250_000  # parts of words held at once; then they are looked up anew
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     PLAIN = bytes(range(0x21, 0xC4))  # the UTF-8 bytes of printable Latin-1
 

@@ -31,7 +31,7 @@ PIECES = 8
 EVIDENCE = 30.0
 
 ROUNDS = 20
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 19
 
 
 def word_features(word: bytes) -> tuple[int, int, int, int]:
