@@ -26,7 +26,7 @@ SHARES = {
     "dup_line_rate": ("n_dup_lines / n_lines", 0.4),
     "repeat_rate": ("n_repeat_words / n_words", 0.3),
 }
-RATES = {"word_length": "word_chars / n_words"} | {name: f"ln(greatest({share}, {LEAST}))" for name, (share, _) in SHARES.items()}
+RATES = {"word_length": "word_chars / n_words"} | {name: share for name, (share, _) in SHARES.items()}
 
 # How many times the width of a group's densest half a text may lie beyond that half: of exponentially spread word
 # lengths, 0.2 % lie further out.  On the scale of logarithms tails are short, and a little room is added.
@@ -75,7 +75,7 @@ def features(text: Column) -> Column:
 
 
 def adaptive_limits(rated: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value of each rate per ``lang`` and ``source``.
+    """Lowest and highest accepted value of each rate per ``lang`` and ``source``; shares are given by their logarithm.
 
     Each group's values go into mergeable quantile sketches (combined per task
     before any shuffle, so a hot source is one sketch per task).  Merging the
@@ -119,8 +119,8 @@ def adaptive_limits(rated: DataFrame) -> DataFrame:
             beyond = F.greatest(F.lit(0.0), (half["low"] + half["high"]) / 2 - math.log(usual))
             trust = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (some - NEEDED * beyond) / FULL_TRUST))
             own = half["high"] + LOG_REACH * half["width"] + LOG_ROOM
-            high = math.log(usual) + trust * (own - math.log(usual))
-            cols.append(F.struct(F.lit(NONE).alias("low"), high.alias("high")).alias(rate))
+            high = F.exp(math.log(usual) + trust * (own - math.log(usual)))
+            cols.append(F.struct(F.lit(0.0).alias("low"), high.alias("high")).alias(rate))
         return level.select(*keys, "texts", F.struct(*cols).alias("limits"))
 
     def blend(texts, own, wider) -> Column:
@@ -152,7 +152,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     counted = docs.select("doc_id", "lang", "source", features(text_bytes()).alias("f")).select("doc_id", "lang", "source", "f.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counted = stage(counted.withColumn("base_failed", failed), "quality-counts")
-    rated = counted.where("NOT base_failed").select("lang", "source", *[F.expr(e).alias(r) for r, e in RATES.items()])
+    scaled = {r: f"ln(greatest({e}, {LEAST}))" if r in SHARES else e for r, e in RATES.items()}
+    rated = counted.where("NOT base_failed").select("lang", "source", *[F.expr(e).alias(r) for r, e in scaled.items()])
     limits = stage(adaptive_limits(rated), "quality-limits")
     broken = F.array_compact(F.array(*[
         F.when(~F.expr(e).between(F.col(f"limits.{r}.low"), F.col(f"limits.{r}.high")), F.lit(r)) for r, e in RATES.items()]))
