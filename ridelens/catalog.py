@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from ridelens import schemas
 from ridelens.operators.joins import join_null_safe
 from ridelens.plans import (adhoc, approx, audits, changes, deliveries, drivers, enrich, exports, forecast, geo, licensing,
-                           models, outliers, profiles, quality, reports, revenue, routes, sharing, timelines, trends, trusted)
+                           models, outliers, profiles, quality, reports, revenue, routes, sharing, shift_routes,
+                           timelines, trends, trusted)
 from ridelens.session import ROCKSDB_STATE_STORE, fresh_folder
 from ridelens.sources import landing, tables
+from ridelens.sources.buckets import BucketedTables
 from ridelens.sources.sinks import exists, is_folder, read_delimited, stage_table, write_delimited, write_lines, write_scalar
 from ridelens.sources.store import DataStore, Load
 from ridelens.streaming import fatigue
@@ -46,8 +48,15 @@ def _stored_folder(spark, folder, purpose):
     return DataStore(spark, folder).path(purpose)
 
 
+def _rides_and_payments(spark, folder):
+    """The two tables for joining on the trip key: in buckets of it where the store has them, else as they are."""
+    store = DataStore.of(spark, folder)
+    stored = BucketedTables(store, RIDES_AND_PAYMENTS, schemas.TRIP_KEY).find() if store else None
+    return stored or [_table(spark, folder, name) for name in RIDES_AND_PAYMENTS]
+
+
 def _join_trip_fares(spark, folder):
-    return enrich.join_trip_fares(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
+    return enrich.join_trip_fares(*_rides_and_payments(spark, folder))
 
 
 def _join_fare_licenses(spark, folder):
@@ -84,6 +93,14 @@ def join_fare_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.ordered(_keep(spark, folder, "fare_licenses", PAYMENTS_AND_LICENSES, _join_fare_licenses(spark, folder)))
 
 
+def bucketed_trip_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Store rides and payments in buckets of the trip key, and join them without moving a row.
+
+    With a store, later joins of the two read the buckets as well.
+    """
+    return enrich.join_trip_fares(*BucketedTables(DataStore(spark, folder), RIDES_AND_PAYMENTS, schemas.TRIP_KEY).keep())
+
+
 # -- profiles ---------------------------------------------------------------------
 
 def fare_distribution(spark, folder):
@@ -172,12 +189,12 @@ def top_agents_by_number(spark, folder):
 
 def unmatched_trips(spark, folder):
     """Trip keys of rides with no payment record; the inner join drops them silently."""
-    return quality.unmatched_trips(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
+    return quality.unmatched_trips(*_rides_and_payments(spark, folder))
 
 
 def unmatched_fares(spark, folder):
     """Trip keys of payment records with no ride record."""
-    return quality.unmatched_fares(_table(spark, folder, "trips"), _table(spark, folder, "fares"))
+    return quality.unmatched_fares(*_rides_and_payments(spark, folder))
 
 
 def repeated_trip_keys(spark, folder):
@@ -703,6 +720,11 @@ def quickest_way_between_cells(spark, folder):
     return routes.quickest_way_between_cells(_table(spark, folder, "trips"))
 
 
+def common_shift_routes(spark, folder):
+    """Zones in which drivers pick up one ride after another, in many shifts alike."""
+    return shift_routes.common_shift_routes(_table(spark, folder, "trips"))
+
+
 def tariff_changes(spark, folder):
     """Periods of one fare per mile for each rate code."""
     return changes.tariff_changes(trip_fares(spark, folder))

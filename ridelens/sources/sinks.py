@@ -116,6 +116,12 @@ def listing(spark: SparkSession, path: str) -> str:
     return f"{files} {summary.getFileCount()} {summary.getLength()}"
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a table's files; 0 if there are none."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def publish(spark: SparkSession, written: str, final: str) -> None:
     """Move a completely written folder to its final name in one rename.
 
