@@ -23,6 +23,7 @@ from ridelens.plans import (adhoc, approx, audits, changes, deliveries, drivers,
 from ridelens.session import ROCKSDB_STATE_STORE, fresh_folder
 from ridelens.sources import landing, tables
 from ridelens.sources.buckets import BucketedTables
+from ridelens.sources.json_lines import read_json_lines
 from ridelens.sources.sinks import exists, is_folder, read_delimited, stage_table, write_delimited, write_lines, write_scalar
 from ridelens.sources.store import DataStore, Load
 from ridelens.streaming import fatigue
@@ -394,6 +395,15 @@ def ingest_inferred_lines(spark, folder, source: str = "trips"):
     return landing.read_with_inferred_schema(tables.landing_lines(spark, folder), source)
 
 
+def ingest_json_lines(spark, folder, delivery: str | None = None, source: str = "trips"):
+    """Store delivered JSON lines as typed rows; what no column can hold stays beside them.
+
+    Reads ``<source>.json``, a file or a folder of files, from ``delivery`` or else from the data folder.
+    """
+    lines = spark.read.option("lineSep", "\n").text(f"{delivery or folder}/{source}.json")
+    return stage_table(read_json_lines(lines, schemas.SCHEMAS[source]), fresh_folder(spark, "ingest_json_lines"))
+
+
 def quarantine_bad_lines(spark, folder):
     """Store every bad delivered line in a quarantine table and return it."""
     return _keep(spark, folder, "bad_lines", ["landing_lines"], landing.bad_lines(tables.landing_lines(spark, folder)))
