@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,11 +11,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import drop_kept, stage, text_bytes
+from ridelens.llm.common import drop_kept, join_small, stage, text_bytes
 from ridelens.operators.graph import bipartite_components
 
-# Fingerprints in one of the subtrees that tasks compare, on average.
-SUBTREE = 1 << 20
+# Fingerprints that are compared in one group, on average; a group of more than twice as many is sliced.
+GROUP = 1 << 18
 
 # Two trie nodes are compared leaf by leaf once neither holds more fingerprints than this.
 LEAF = 8
@@ -79,7 +81,7 @@ class Links:
 
 
 def trie_join(left: np.ndarray, right: np.ndarray, distance: int, depth: int, link) -> None:
-    """Report index pairs of two sorted arrays whose values differ in at most ``distance`` bits.
+    """Report index pairs of two sorted arrays whose first ``depth`` bits are equal and that differ in at most ``distance``.
 
     Each array is the leaves of a binary trie, a node being a range of it.
     Pairs of nodes are walked down together from ``depth``: children with equal
@@ -88,9 +90,11 @@ def trie_join(left: np.ndarray, right: np.ndarray, distance: int, depth: int, li
     size.  ``link(i, j)`` gets arrays of indexes.
     """
     same = left is right
-    differ = bin(int(left[0]) >> (64 - depth) ^ int(right[0]) >> (64 - depth)).count("1") if depth else 0
-    start = np.array([[0], [len(left)], [0], [len(right)], [distance - differ], [depth]], np.int64)
-    stack = [start] if distance >= differ else []
+    above = lambda values: values >> np.uint64(63 - depth) >> np.uint64(1)
+    prefix, a0, members = np.unique(above(left), return_index=True, return_counts=True)
+    b0, b1 = (np.searchsorted(above(right), prefix, side) for side in ("left", "right"))
+    start = np.stack([a0, a0 + members, b0, b1, np.full(len(a0), distance), np.full(len(a0), depth)])
+    stack = [start[:, b1 - b0 > int(same)]]
     while stack:
         nodes = stack.pop()
         if nodes.shape[1] > STEP:
@@ -149,39 +153,72 @@ def group_trees(label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([member, parents]), np.concatenate([center, parents])
 
 
+def pieces(distance: int) -> list[tuple[int, int]]:
+    """Cut 64 bits into ``distance`` + 2 pieces of like width, at least three: the lowest bit and the width of each."""
+    number = max(3, distance + 2)
+    edges = [64 * i // number for i in range(number + 1)]
+    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+
+def bits_first(values: np.ndarray, order) -> np.ndarray:
+    """The values with their pieces put in another order, the first one highest."""
+    moved = np.zeros_like(values)
+    for low, width in order:
+        moved = moved << np.uint64(width) | values >> np.uint64(low) & np.uint64((1 << width) - 1)
+    return moved
+
+
 def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """Links among distinct fingerprints that keep every group connected: ``member, center``.
 
-    The trie is cut at a depth that bounds its subtrees.  Each subtree meets
-    those whose prefix is within the error budget, once per pair.  A pair's
-    task unites what it finds and returns each group as a tree, so a dense
-    group costs a row per member, not per pair, and no center has many members.
+    The bits are cut into two pieces more than may differ, so near fingerprints
+    agree in two pieces at least.  For each two pieces, those that agree in them
+    meet in one task, which walks the trie below these bits.  So a fingerprint
+    is sent as often at every size of the table: 15 times for a distance of 4.
+    Where very many agree, they are sliced, and each two slices meet.  A task
+    unites what it finds and returns each group as a tree, so a dense group
+    costs a row per member, not per pair, and no center has many members.
     """
-    spark = prints.sparkSession
-    total = prints.count()
-    depth = min(16, max(3, (total // SUBTREE).bit_length()))
-    prefix = F.shiftrightunsigned("fingerprint", 64 - depth).cast("int")
-    # prefixes a subtree has to meet: its own with up to `distance` bits flipped
-    flips = [m for m in range(1 << depth) if bin(m).count("1") <= distance]
-    near = F.explode(F.array(*[F.lit(m) for m in flips])).alias("flip")
-    sent = prints.select("fingerprint", prefix.alias("prefix"), near)
-    partner = F.col("prefix").bitwiseXOR(F.col("flip"))
-    sent = sent.select("fingerprint", "prefix", F.least("prefix", partner).alias("low"), F.greatest("prefix", partner).alias("high"))
+    total, cuts = prints.count(), pieces(distance)
+    masks = [((1 << width) - 1) << low for low, width in cuts]
+    chosen = list(combinations(range(len(cuts)), 2))
+    parts = max(4, total // GROUP)
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    part = [F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit(signed(masks[i] | masks[j])).cast("long"))), F.lit(parts)).cast("int")
+            for i, j in chosen]
+    sent = prints.select("fingerprint", F.posexplode(F.array(*part)).alias("pair", "part"))
+    crowded = sent.groupBy("pair", "part").count().where(F.col("count") > 2 * GROUP)
+    crowded = stage(crowded.select("pair", "part", F.ceil(F.col("count") / GROUP).cast("int").alias("slices")), "crowded-groups")
+    sent = join_small(sent, crowded, ["pair", "part"]).withColumn("slices", F.coalesce("slices", F.lit(1)))
+    sent = sent.withColumn("slice", F.pmod(F.xxhash64("fingerprint", F.lit("slice")), "slices").cast("int"))
+    sent = sent.select("*", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"))
+    sent = sent.select("fingerprint", "pair", "part", "slice", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
 
     def compare(rows: pa.Table) -> pa.Table:
+        i, j = chosen[rows["pair"][0].as_py()]
+        order = [cuts[i], cuts[j], *[cut for k, cut in enumerate(cuts) if k not in (i, j)]]
         values = rows["fingerprint"].to_numpy().view(np.uint64)
-        is_low = rows["prefix"].to_numpy() == rows["low"].to_numpy()
-        low, high = np.sort(values[is_low]), np.sort(values[~is_low])
-        everything = np.concatenate([low, high])
-        links = Links(len(everything))
-        if rows["low"][0] == rows["high"][0]:
-            trie_join(low, low, distance, depth, links.add)
-        elif len(low) and len(high):
-            trie_join(low, high, distance, depth, lambda i, j: links.add(i, j + len(low)))
-        member, center = group_trees(links.roots(np.arange(len(everything))))
-        return pa.table({"member": everything[member].view(np.int64), "center": everything[center].view(np.int64)})
-
-    return sent.groupBy("low", "high").applyInArrow(compare, "member long, center long")
+        is_low = rows["slice"].to_numpy() == rows["low"].to_numpy()
+        moved = bits_first(values, order)
+        ranks = [np.flatnonzero(side)[np.argsort(moved[side])] for side in (is_low, ~is_low)]
+        low, high = moved[ranks[0]], moved[ranks[1]]
+        others = ranks[0] if rows["low"][0] == rows["high"][0] else ranks[1]
+        links = Links(len(values))
+
+        def link(a, b):
+            a, b = ranks[0][a], others[b]
+            differ = values[a] ^ values[b]
+            # pairs that agree in earlier pieces too are linked where those meet
+            new = np.all([differ & np.uint64(masks[k]) != 0 for k in range(j) if k != i] or [differ == differ], axis=0)
+            links.add(a[new], b[new])
+
+        trie_join(low, low if others is ranks[0] else high, distance, cuts[i][1] + cuts[j][1], link)
+        member, center = group_trees(links.roots(np.arange(len(values))))
+        return pa.table({"member": values[member].view(np.int64), "center": values[center].view(np.int64)})
+
+    keys = ["pair", "part", "low", "high"]
+    tasks = max(32, len(chosen) * total >> 20)  # set here, as Spark would merge small inputs into few tasks
+    return sent.repartition(tasks, *keys).groupBy(*keys).applyInArrow(compare, "member long, center long")
 
 
 def near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

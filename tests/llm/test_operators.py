@@ -347,6 +347,28 @@ def test_trie_join_equals_all_pairs():
     assert found == set(zip(i.tolist(), j.tolist()))
 
 
+@pytest.mark.parametrize("group, distance", [(1 << 18, 4), (60, 4), (60, 1), (1 << 18, 0)])
+def test_linked_fingerprints_connect_what_all_pairs_do(spark, monkeypatch, group, distance):
+    """Many small groups, and one in which most agree, so that it is sliced."""
+    monkeypatch.setattr(near_copies, "GROUP", group)
+    rng = np.random.default_rng(9)
+    base = np.concatenate([rng.integers(0, 1 << 63, 400, dtype=np.uint64) * np.uint64(2), np.full(500, 0xF0F0 << 48, np.uint64)])
+    values = [base]
+    for flips in (2, 4, 7):
+        values.append(base.copy())
+        for _ in range(flips):
+            values[-1] ^= np.uint64(1) << rng.integers(0, 64, len(base)).astype(np.uint64)
+    values = np.unique(np.concatenate(values))
+    prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
+    index = {int(v): i for i, v in enumerate(values.view(np.int64))}
+    found = near_copies.linked_fingerprints(prints, distance).collect()
+    got, want = near_copies.Links(len(values)), near_copies.Links(len(values))
+    got.add(np.array([index[r.member] for r in found], int), np.array([index[r.center] for r in found], int))
+    want.add(*np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values[None, :]) <= distance, 1)))
+    everything = np.arange(len(values))
+    assert np.array_equal(got.roots(everything), want.roots(everything))
+
+
 def test_group_trees_connect_and_stay_narrow():
     label = np.array([0] * 5000 + [5000] + [5001] * 3)
     label = label[np.random.default_rng(1).permutation(len(label))]
