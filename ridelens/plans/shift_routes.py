@@ -35,7 +35,7 @@ def shift_stops(trips: DataFrame) -> DataFrame:
             .select(*SHIFT, F.col("pickup_datetime").alias("stop"), "next_stop", "zone"))
 
 
-def common_shift_routes(trips: DataFrame, share: float = 0.002, most_stops: int = 5) -> DataFrame:
+def common_shift_routes(trips: DataFrame, share: float = 0.0005, most_stops: int = 5) -> DataFrame:
     """Routes of two to ``most_stops`` stops in a row that at least ``share`` of all shifts hold, and two at least.
 
     A route is as common as its rarest part at most.  So each round lengthens
@@ -90,5 +90,5 @@ WITH p AS (SELECT DISTINCT hack_license, pickup_datetime FROM trips),
 SELECT route, num_stops, CAST(count(DISTINCT (hack_license, shift_start)) AS BIGINT) AS num_shifts,
        CAST(count(DISTINCT hack_license) AS BIGINT) AS num_drivers
 FROM routes GROUP BY route, num_stops
-HAVING num_shifts >= greatest(2, (SELECT ceil(0.002 * count(DISTINCT (hack_license, shift_start))) FROM stops))
+HAVING num_shifts >= greatest(2, (SELECT ceil(0.0005 * count(DISTINCT (hack_license, shift_start))) FROM stops))
 """
