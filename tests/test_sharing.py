@@ -4,9 +4,10 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens import catalog, schemas
-from ridelens.plans.sharing import SHARED_RIDE_PARTNERS_SQL, shared_ride_partners
+from ridelens.plans.sharing import ENDS, SHARED_RIDE_PARTNERS_SQL, _searches, shared_ride_partners
 from tests.compare import assert_rows_match
 
 
@@ -34,3 +35,9 @@ def test_edges_ties_and_crowds(spark):
     got = shared_ride_partners(trips).collect()
     assert_rows_match(got, want)
     assert len(got) > 400 and shared_ride_partners(trips.limit(0)).count() == 0
+
+
+def test_rides_look_in_few_places(spark):
+    rides = spark.range(4000).select(F.col("id").alias("ride"), F.col("id").alias("taxi"), (F.rand(1) * 1e6).cast("long").alias("t"),
+                                     *[(F.rand(i) * 1e6).cast("long").alias(n) for i, n in enumerate(ENDS, 2)])
+    assert _searches(rides, {"t": 600, **dict.fromkeys(ENDS, 10_000)}).count() < 9 * 4000
