@@ -13,7 +13,7 @@ from ridelens.plans.drivers import SHIFT_BREAK_SECONDS
 from ridelens.session import fresh_folder
 from ridelens.sources.sinks import stage_table
 
-SHIFT = ["hack_license", "shift_start"]
+SHIFT = ["driver", "shift_start"]
 
 # Zones are cells of a twentieth of a degree, about five kilometres.
 ZONES_PER_DEGREE = 20
@@ -23,14 +23,19 @@ def shift_stops(trips: DataFrame) -> DataFrame:
     """Where each shift's rides began: one row per shift and second, with the second of the next stop.
 
     Only positions recorded inside the service area count.  Of several in the
-    same second, the most western and then most southern zone stands.
+    same second, the most western and then most southern zone stands.  Drivers
+    are told apart by a 64-bit hash of their licence number, a third of its
+    size, as every later step moves it.
     """
-    shifts = sessions(trips, ["hack_license"], "pickup_datetime", SHIFT_BREAK_SECONDS, name="shift_start")
+    spark = trips.sparkSession
+    trips = trips.where(F.col("hack_license").isNotNull()).withColumn("driver", F.xxhash64("hack_license"))
+    shifts = sessions(trips, ["driver"], "pickup_datetime", SHIFT_BREAK_SECONDS, name="shift_start")
     at = ("pickup_longitude", "pickup_latitude")
-    zone = F.struct(*[grid_cell(c, ZONES_PER_DEGREE).alias(c) for c in at])
-    stops = (trips.where(recorded(*at) & inside_area(*at)).groupBy("hack_license", "pickup_datetime").agg(F.min(zone).alias("zone"))
-             .select("hack_license", "pickup_datetime", F.concat_ws("/", *[F.col(f"zone.{c}") for c in at]).alias("zone"))
-             .join(shifts, ["hack_license", "pickup_datetime"]))
+    zone = F.struct(*[grid_cell(c, ZONES_PER_DEGREE).cast("int").alias(c) for c in at])
+    stops = (trips.where(recorded(*at) & inside_area(*at)).groupBy("driver", "pickup_datetime").agg(F.min(zone).alias("zone"))
+             .select("driver", "pickup_datetime", F.concat_ws("/", *[F.col(f"zone.{c}") for c in at]).alias("zone"))
+             .join(shifts, ["driver", "pickup_datetime"]))
+    stops = stage_table(stops, fresh_folder(spark, "stops"))
     return (stops.join(neighbour_times(stops, SHIFT, "pickup_datetime", next_name="next_stop"), [*SHIFT, "pickup_datetime"])
             .select(*SHIFT, F.col("pickup_datetime").alias("stop"), "next_stop", "zone"))
 
@@ -50,7 +55,7 @@ def common_shift_routes(trips: DataFrame, share: float = 0.0005, most_stops: int
     least = max(2, math.ceil(share * stops.select(*SHIFT).distinct().count()))
     places, found = stops.withColumnRenamed("zone", "route"), []
     for length in range(1, most_stops + 1):
-        per_driver = places.groupBy("route", *SHIFT).agg(F.lit(1)).groupBy("route", "hack_license").agg(F.count(F.lit(1)).alias("shifts"))
+        per_driver = places.groupBy("route", *SHIFT).agg(F.lit(1)).groupBy("route", "driver").agg(F.count(F.lit(1)).alias("shifts"))
         common = (per_driver.groupBy("route").agg(F.sum("shifts").alias("num_shifts"), F.count(F.lit(1)).alias("num_drivers"))
                   .where(F.col("num_shifts") >= least).select("route", F.lit(length).alias("num_stops"), "num_shifts", "num_drivers"))
         found.append(stage_table(common, fresh_folder(spark, "common_routes")))

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from ridelens import catalog, schemas
-from ridelens.plans.shift_routes import COMMON_SHIFT_ROUTES_SQL, common_shift_routes
+from ridelens.plans.shift_routes import COMMON_SHIFT_ROUTES_SQL, common_shift_routes, shift_stops
 from tests.compare import assert_rows_match
 
 
@@ -41,3 +41,10 @@ def test_one_busy_licence_and_repeated_routes(spark):
     assert_rows_match(got, duck.execute(COMMON_SHIFT_ROUTES_SQL).fetchall())
     assert {(r.num_stops, r.num_shifts, r.num_drivers) for r in got} == {(2, 4, 4), (3, 4, 4), (4, 4, 4)}
     assert common_shift_routes(trips.limit(0)).count() == 0
+
+
+def test_stops_carry_no_licence_number(spark, sf001):
+    """Every later step moves the stops, so they hold a short number for the driver and come from stored rows."""
+    stops = shift_stops(catalog.tables.trips(spark, sf001))
+    assert dict(stops.dtypes)["driver"] == "bigint" and "hack_license" not in stops.columns
+    assert all("/stops/" in f for f in stops.inputFiles())
