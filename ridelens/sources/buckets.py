@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from ridelens.sources.sinks import exists, publish, table_bytes
 from ridelens.sources.store import DataStore
 
-# Stored bytes of all tables of a group that share a bucket, on average, and the fewest buckets.
-BUCKET_BYTES, FEWEST_BUCKETS = 256 << 20, 8
+# Stored bytes of all tables of a group that share a bucket, on average, and the fewest buckets.  A task sorts
+# a whole bucket, which takes ten times its stored bytes or more.
+BUCKET_BYTES, FEWEST_BUCKETS = 32 << 20, 8
 
 
 class BucketedTables:

@@ -4,9 +4,11 @@ import shutil
 
 import pytest
 
-from ridelens import catalog
+from ridelens import catalog, schemas
 from ridelens.plans.enrich import JOIN_TRIP_FARES_SQL
 from ridelens.session import STORE
+from ridelens.sources import buckets
+from ridelens.sources.store import DataStore
 from tests.compare import assert_rows_match
 
 
@@ -51,3 +53,9 @@ def test_changed_files_are_not_served_from_old_buckets(stored, sf001, odd, tmp_p
     catalog.bucketed_trip_join(stored, str(folder))
     shutil.copyfile(f"{sf001}/trips.parquet", folder / "trips.parquet")
     assert exchanges(catalog.trip_fares(stored, str(folder))) == 2
+
+
+def test_a_bucket_of_large_tables_fits_a_task(stored, sf001, monkeypatch):
+    monkeypatch.setattr(buckets, "table_bytes", lambda spark, path: 3 << 30 if path.endswith(".parquet") else 0)
+    made = buckets.BucketedTables(DataStore(stored, sf001), ["trips", "fares"], schemas.TRIP_KEY)
+    assert (6 << 30) / made.buckets <= 64 << 20
