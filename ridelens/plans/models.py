@@ -12,18 +12,22 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.geo import inside_area, recorded
 from ridelens.functions.time import hour_of_day, iso_weekday
+from ridelens.session import fresh_folder
 from ridelens.sources.sinks import stage_table
 
 TEST_FROM = "2024-11-01 00:00:00"
 MISSING = -1.0
 
+# Values of a feature that the trees tell apart.
+BINS = 32
+
 
 def _numeric(df: DataFrame, cols) -> DataFrame:
     """Feature columns as doubles, a null becoming a sentinel the trees can split on."""
@@ -41,6 +45,13 @@ def _is_train() -> F.Column:
     return F.col("pickup_datetime") < F.lit(TEST_FROM).cast("timestamp_ntz")
 
 
+def training_rows(binned: DataFrame, features, label: str) -> DataFrame:
+    """Distinct rows of features and label, with the number of equal ones as ``_weight``."""
+    spark = binned.sparkSession
+    rows = binned.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+    return stage_table(rows, fresh_folder(spark, "training_rows"))
+
+
 def fit_and_score(rows: DataFrame, label: str, numeric_features, model_path: str, prediction: str,
                   max_iter: int = 40, max_depth: int = 6, seed: int = 17) -> DataFrame:
     """Fit gradient-boosted trees on the training rows, save, reload and score the test rows.
@@ -49,17 +60,24 @@ def fit_and_score(rows: DataFrame, label: str, numeric_features, model_path: str
     joins behind them run once for the indexer, the trees and the scoring,
     and a lost executor re-reads files instead of re-running them.
     ``vendor_id`` enters as an indexed category (unseen values get their own
-    index).  Returns the test rows with ``prediction`` added.
+    index).  Trees split a feature at a few quantiles only, so numbers are cut
+    into bins at these first.  Rides that are then alike become one weighted
+    row, which the hundreds of passes over the training rows read once.
+    Returns the test rows with ``prediction`` added.
     """
     data = _numeric(_with_time_features(rows), list(numeric_features) + ["pickup_hour", "pickup_weekday"])
     data = stage_table(data, f"{model_path.rstrip('/')}-input")
-    features = [f"_f_{c}" for c in list(numeric_features) + ["pickup_hour", "pickup_weekday"]]
+    bins = [f"_bin_{c}" for c in numeric_features]
+    features = [*bins, "_f_pickup_hour", "_f_pickup_weekday", "_vendor_index"]
     indexer = StringIndexer(inputCol="vendor_id", outputCol="_vendor_index", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=features + ["_vendor_index"], outputCol="_features")
-    trees = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol=prediction,
-                         maxIter=max_iter, maxDepth=max_depth, seed=seed, lossType="absolute")
-    train = data.where(_is_train()).withColumn("_label", F.col(label).cast("double"))
-    Pipeline(stages=[indexer, assembler, trees]).fit(train).write().overwrite().save(model_path)
+    cut = QuantileDiscretizer(inputCols=[f"_f_{c}" for c in numeric_features], outputCols=bins, numBuckets=BINS)
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    trees = GBTRegressor(featuresCol="_features", labelCol="_label", weightCol="_weight", predictionCol=prediction,
+                         maxIter=max_iter, maxDepth=max_depth, maxBins=BINS, seed=seed, lossType="absolute")
+    train = data.where(_is_train())
+    prepared = Pipeline(stages=[indexer, cut]).fit(train)
+    fitted = trees.fit(assembler.transform(training_rows(prepared.transform(train), features, label)))
+    PipelineModel([*prepared.stages, assembler, fitted]).write().overwrite().save(model_path)
     return PipelineModel.load(model_path).transform(data.where(~_is_train()))
 
 
