@@ -25,8 +25,8 @@ from ridelens.sources.sinks import stage_table
 TEST_FROM = "2024-11-01 00:00:00"
 MISSING = -1.0
 
-# Values of a feature that the trees tell apart.
-BINS = 32
+# Values of a feature that the trees tell apart, and training rows that a task holds in memory.
+BINS, ROWS_PER_TASK = 32, 250_000
 
 
 def _numeric(df: DataFrame, cols) -> DataFrame:
@@ -46,10 +46,11 @@ def _is_train() -> F.Column:
 
 
 def training_rows(binned: DataFrame, features, label: str) -> DataFrame:
-    """Distinct rows of features and label, with the number of equal ones as ``_weight``."""
+    """Distinct rows of features and label, with the number of equal ones as ``_weight``, dealt out evenly."""
     spark = binned.sparkSession
     rows = binned.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
-    return stage_table(rows, fresh_folder(spark, "training_rows"))
+    rows = stage_table(rows, fresh_folder(spark, "training_rows"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK)))
 
 
 def fit_and_score(rows: DataFrame, label: str, numeric_features, model_path: str, prediction: str,
