@@ -9,7 +9,6 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
@@ -29,20 +28,37 @@ GRID = 16
 # Tokens gathered before cuts are chosen, in sequences.
 HORIZON = 64
 
+# Text whose parts are looked up together.
+TEXT_BYTES = 1 << 20
 
-class WordIds(WordCache):
-    """Token ids of words, as packed little-endian 32-bit integers, filled in on first use.
 
-    White space always ends a token, so a text's ids are those of its words in
-    a row.  Words repeat a lot; looking them up costs a fraction of encoding
-    the text.  Plain Latin-1 words are cut by the tokenizer's own split rule
-    and their parts looked up as well; all others go through the tokenizer as
-    they are.
+# Kinds of bytes in UTF-8 text, for cutting it into parts.
+SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
+
+
+def byte_kinds() -> np.ndarray:
+    """The kind of each byte; the letters from À to ÿ are bytes 0xC3 and 0x80 to 0xBF."""
+    kinds = np.full(256, OTHER, np.uint8)
+    for kind, held in ((SIGN, range(0x21, 0x7F)), (SPACE, b" \t\n\v\f\r"), (DIGIT, b"0123456789"),
+                       (LETTER, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0xC0), 0xC3])):
+        kinds[list(held)] = kind
+    return kinds
+
+
+class PartIds(WordCache):
+    """Token ids of parts of texts, as packed little-endian 32-bit integers, filled in on first use.
+
+    White space always ends a token, and the tokenizer's own split rule cuts
+    words into runs of letters, digits and runs of signs.  These parts repeat a
+    lot: looking up the distinct ones of many texts at once costs a fraction of
+    encoding the texts.  Words with other characters than ASCII and the letters
+    from À to ÿ, or with what may open a special token, are parts as a whole and
+    go through the tokenizer as they are.
     """
 
-    PARTS = 250_000  # parts of words held at once; then they are looked up anew
-    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    PLAIN = bytes(range(0x21, 0xC4))  # the UTF-8 bytes of printable Latin-1
+    LIMIT = 200_000
+    KINDS = byte_kinds()
+    UNCUT = re.compile(rb"[^\t-\r -~\x80-\xbf\xc3]|\xc3[\x97\xb7]|<\|").search
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -51,36 +67,86 @@ class WordIds(WordCache):
         self.tokenizer.no_padding()
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {i: byte_level.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256)}
-        self.plain = '"use_regex":false' in re.sub(r"\s", "", tokenizer_json) and self._splits_alike()
-        self.parts: dict[str, bytes] = {}
+        self.splits = '"use_regex":false' in re.sub(r"\s", "", tokenizer_json)
+        self.splits = self.splits and self._splits_alike()
         self.sentence_ends = sentence_ends(self.tokenizer)
 
     def _splits_alike(self) -> bool:
-        """Whether the fast way gives this tokenizer's ids on a few telling words."""
-        self.parts = {}
-        return all(self._fast(w) == self._slow(w) for w in
-                   ("Don't", "they'll", "ABC12,", "été", "(x)...", "don’t"[:3], "ß%%a", "a''s", "Ünder_score"))
+        """Whether a few telling words have this tokenizer's ids when cut into parts."""
+        words = ["Don't", "they'll", "ABC12,", "été", "(x)...", "don’t"[:3], "ß%%a", "a''s", "Ünder_score"]
+        alike = all(ids.tobytes() == self._encoded(word) for word, ids in zip(words, self.texts([w.encode() for w in words])))
+        self.clear()
+        return alike
 
-    def _slow(self, word: str) -> bytes:
+    def _encoded(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def _fast(self, word: str) -> bytes:
-        word = word.lower()
-        if word.isalpha():
-            return self.parts.get(word) or self._part(word)
-        return b"".join([self.parts.get(part) or self._part(part) for part in self.SPLIT.findall(word)])
-
-    def _part(self, part: str) -> bytes:
-        if len(self.parts) >= self.PARTS:
-            self.parts.clear()
-        tokens = self.tokenizer.model.tokenize(part.translate(self.letters))
-        ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
-        return ids
-
-    def compute(self, word: bytes) -> bytes:
-        text = word.decode("utf-8")
-        plain = self.plain and not word.translate(None, self.PLAIN) and b"<|" not in word
-        return self._fast(text) if plain else self._slow(text)
+    def compute(self, part: bytes) -> bytes:
+        if part.isspace():
+            return b""
+        if not self.splits or self.UNCUT(part):
+            return self._encoded(part.decode())
+        text = part.decode().lower().translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+
+    def _others(self, text: np.ndarray) -> np.ndarray:
+        """Which bytes keep their word from being cut."""
+        others = self.KINDS[text] == OTHER
+        first, second = text[:-1], text[1:]
+        others[1:] |= (first == 0xC3) & ((second == 0x97) | (second == 0xB7))  # the signs × and ÷
+        others[1:] |= (first == ord("<")) & (second == ord("|"))
+        return others
+
+    def _cut(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the parts of a text start, and the text with A-Z in lower case, except in words that stay whole."""
+        kinds = self.KINDS[text]
+        new = np.ones(len(text), bool)
+        new[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+        # 's, 't, 'm, 'd, 're, 've and 'll are parts, unless another sign stands before
+        at = np.flatnonzero((text[:-2] == ord("'")) & new[:-2])
+        one, two = text[at + 1] | 0x20, text[at + 2] | 0x20
+        for length, hit in ((2, np.isin(one, list(b"stmd"))),
+                            (3, ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l")))):
+            hit = at[hit & (kinds[at + 1] == LETTER)]
+            new[hit + 1] = False
+            new[hit + length] = True
+        lower = (text >= ord("A")) & (text <= ord("Z"))
+        others = self._others(text) if self.splits else np.ones(len(text), bool)
+        if others.any():
+            edges = np.flatnonzero(np.diff(kinds == SPACE, prepend=kinds[0] != SPACE))
+            cut = ~np.repeat(np.logical_or.reduceat(others, edges), np.diff(edges, append=len(text)))
+            new &= cut
+            new[edges] = True
+            lower &= cut
+        return np.flatnonzero(new), text + (lower.view(np.uint8) << 5)
+
+    def texts(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        starts, data = self._cut(np.frombuffer(b"  ".join([*texts, b""]), np.uint8))
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        parts = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        found = [self[part] for part in parts.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        which, sizes = parts.indices.to_numpy(), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ends = np.cumsum(sizes[which])
+        shift = (np.cumsum(sizes) - sizes)[which] - ends + sizes[which]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, sizes[which]) + np.arange(ends[-1])]
+        closes = np.cumsum([len(text) + 2 for text in texts]) - 1
+        return np.split(ids, ends[np.searchsorted(starts, closes, "right") - 1])[:-1]
+
+
+def some_at_once(batches):
+    """Ids and texts of the rows of Arrow batches, in lists of some ``TEXT_BYTES`` of text."""
+    for batch in batches:
+        doc_ids, texts, held = [], [], 0
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            doc_ids.append(doc_id)
+            texts.append(text.as_py())
+            held += len(texts[-1])
+            if held >= TEXT_BYTES:
+                yield doc_ids, texts
+                doc_ids, texts, held = [], [], 0
+        if texts:
+            yield doc_ids, texts
 
 
 def sentence_ends(tokenizer: Tokenizer) -> np.ndarray:
@@ -207,12 +273,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
 
     def pack_partition(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        cache = kept_in_worker(hash(tokenizer_json.value), lambda: WordIds(tokenizer_json.value))
+        cache = kept_in_worker(hash(tokenizer_json.value), lambda: PartIds(tokenizer_json.value))
         packer = Packer(cache.sentence_ends, max_tokens, TaskContext.get().partitionId() << 36)
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packer.add(doc_id, np.frombuffer(b"".join(map(cache.__getitem__, text.as_py().split())) + end, "<u4"))
+        end = np.array([end_id], "<u4")
+        for doc_ids, texts in some_at_once(batches):
+            for doc_id, ids in zip(doc_ids, cache.texts(texts)):
+                packer.add(doc_id, np.append(ids, end))
                 if packer.full():
                     yield packer.flush(last=False)
         if packer.held:

@@ -67,6 +67,20 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_token_ids_come_from_parts_that_are_encoded_once():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        cache = packing.PartIds(f.read())
+    # made up for the test: case, contractions, signs, and words that can't be cut
+    texts = ["Hello hello, HELLO! (hello) hello...", "", " they'll don't ''s x'Re ÉTÉ été× 2024\n", "漢字, <|endoftext|> <|ENDOFTEXT|> H\u0331a a\u00a0b \x1c"]
+    want = [cache.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in cache.texts([text.encode() for text in texts])] == want
+    cache.clear()
+    computed, compute = [], cache.compute
+    cache.compute = lambda part: computed.append(part) or compute(part)
+    cache.texts([texts[0].encode()])
+    assert sorted(p for p in computed if p.strip()) == [b"!", b"(", b")", b",", b"...", b"hello"]
+
+
 def test_cuts_cost_the_least():
     rng = random.Random(5)
     for _ in range(50):
