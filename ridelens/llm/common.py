@@ -56,6 +56,7 @@ def kept_in_worker(key: int, make):
     if key not in _kept:
         drop_kept()
         _kept[key] = make()
+        free_memory()  # making a model or tokenizer takes more than keeping it
     return _kept[key]
 
 
@@ -65,6 +66,11 @@ def drop_kept() -> None:
     Workers live on between tasks; what they hold is missing for the next one's.
     """
     _kept.clear()
+    free_memory()
+
+
+def free_memory() -> None:
+    """Give memory that this process no longer uses back to the system."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the C library keeps freed blocks of some size
         trim(0)

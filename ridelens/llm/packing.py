@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ridelens.llm.common import WordCache, kept_in_worker, text_bytes
+from ridelens.llm.common import WordCache, free_memory, kept_in_worker, text_bytes
 
 PIECES = ("sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, "
           "token_ids binary")
@@ -29,7 +29,7 @@ GRID = 16
 HORIZON = 64
 
 # Text whose parts are looked up together.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
 
 
 # Kinds of bytes in UTF-8 text, for cutting it into parts.
@@ -56,7 +56,7 @@ class PartIds(WordCache):
     go through the tokenizer as they are.
     """
 
-    LIMIT = 200_000
+    LIMIT = 100_000
     KINDS = byte_kinds()
     UNCUT = re.compile(rb"[^\t-\r -~\x80-\xbf\xc3]|\xc3[\x97\xb7]|<\|").search
 
@@ -281,6 +281,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
                 packer.add(doc_id, np.append(ids, end))
                 if packer.full():
                     yield packer.flush(last=False)
+            free_memory()
         if packer.held:
             yield packer.flush(last=True)
 
